@@ -80,7 +80,7 @@ def ewma(values: Column, alpha: float) -> Column:
 def trailing_mean(values: Column, n_weeks: int = TRAILING_WEEKS) -> Column:
     """Mean of the last ``n_weeks`` items of an array (all of them if fewer), summed in week order."""
     k = F.least(F.size(values), F.lit(n_weeks))
-    tail = F.slice(values, -k, k)
+    tail = F.slice(values, -F.greatest(k, F.lit(1)), k)
     total = F.aggregate(tail, F.lit(0.0), lambda acc, x: acc + x)
     return F.when(k > 0, total / k)
 
