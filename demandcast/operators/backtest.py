@@ -129,10 +129,14 @@ def series_errors(pairs: DataFrame) -> DataFrame:
 
 
 def best_model_per_series(pairs: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """The candidate with the smallest total absolute error per series; ties go to the earlier candidate."""
+    """The candidate with the smallest total absolute error per series; ties go to the earlier candidate.
+
+    Errors are compared at 1e-9, so sums that are equal but for floating-point
+    rounding count as ties.
+    """
     order = F.create_map(*[x for i, m in enumerate(models) for x in (F.lit(m.name), F.lit(i))])
     per = series_errors(pairs).withColumn("pos", order[F.col("model")])
     best = per.groupBy(*SERIES_KEYS).agg(
         F.min_by(F.struct("model", "abs_error", "n_rows"),
-                 F.struct("abs_error", "pos")).alias("b"))
+                 F.struct(F.round("abs_error", 9), "pos")).alias("b"))
     return best.select(*SERIES_KEYS, "b.model", "b.abs_error", "b.n_rows")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.operators import validation
+from demandcast.operators import scoring, validation
+from demandcast.plans.forecast import history, pos_transactions
 from demandcast.tables import read_table
 
 
@@ -56,3 +57,26 @@ def forecast_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line parsed by its file's header, with a corrupt flag."""
     return validation.parse_submissions(_lines(spark, data_dir))
+
+
+def _valid_rows(lines: DataFrame, figures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    valid = validation.passing(figures)
+    rows = validation.parsed_lines(lines).join(valid, "submission_id", "left_semi").select(
+        "submission_id", "semana", "pdv", "produto", "quantidade")
+    return rows, valid
+
+
+def submission_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage of the series with 2022 history by each valid submission."""
+    lines, figures = _figures(spark, data_dir)
+    rows, valid = _valid_rows(lines, figures)
+    expected = history(spark, data_dir).select("pdv", "produto").distinct()
+    return scoring.coverage(rows, valid, expected)
+
+
+def submission_holdout_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid submission scored against the actual sales of the forecast weeks."""
+    lines, figures = _figures(spark, data_dir)
+    rows, valid = _valid_rows(lines, figures)
+    actuals = scoring.horizon_actuals(pos_transactions(spark, data_dir))
+    return scoring.holdout_scores(rows, valid, actuals)
