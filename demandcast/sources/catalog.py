@@ -94,23 +94,31 @@ def require_transactions(resolved: DataFrame) -> list[str]:
     return sorted(r["path"] for r in rows)
 
 
-def _footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    for batch in batches:
-        names, types = [], []
-        for path in batch["path"]:
-            try:
-                fs, inner = pafs.FileSystem.from_uri(path)
-                schema = pq.read_schema(inner, filesystem=fs)
-                names.append(list(schema.names))
-                date_field = schema.field("transaction_date") if "transaction_date" in schema.names else None
-                types.append(str(date_field.type) if date_field is not None else None)
-            except Exception:
-                names.append(None)
-                types.append(None)
-        yield pd.DataFrame({"path": batch["path"], "columns": names, "date_type": types})
+def _footer_reader():
+    """A ``mapInPandas`` function reading each listed file's Parquet footer.
+
+    Built as a closure so that it travels to the executors by value and needs
+    only pandas and pyarrow there.
+    """
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        for batch in batches:
+            names, types = [], []
+            for path in batch["path"]:
+                try:
+                    fs, inner = pafs.FileSystem.from_uri(path)
+                    schema = pq.read_schema(inner, filesystem=fs)
+                    names.append(list(schema.names))
+                    field = schema.field("transaction_date") if "transaction_date" in schema.names else None
+                    types.append(str(field.type) if field is not None else None)
+                except (OSError, ValueError):
+                    names.append(None)
+                    types.append(None)
+            yield pd.DataFrame({"path": batch["path"], "columns": names, "date_type": types})
+
+    return read
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +129,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{PARQUET_SUFFIX}")
              .load(folder).select("path"))
-    return files.mapInPandas(_footers, "path string, columns array<string>, date_type string")
+    return files.mapInPandas(_footer_reader(), "path string, columns array<string>, date_type string")
 
 
 def typed_transaction_files(spark: SparkSession, folder: str) -> list[str]:
