@@ -13,9 +13,13 @@ INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
 
 
+# Characters counted as surrounding white space.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def strip(text: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def is_blank(text: Column) -> Column:
@@ -29,7 +33,8 @@ def parse_integer(text: Column) -> Column:
     signed 64-bit range are not integers.
     """
     core = strip(text)
-    digits = F.regexp_replace(core, r"\.0*$", "")
+    # The pattern allows only zeros after a '.', so the integer is the part before it.
+    digits = F.substring_index(core, ".", 1)
     return F.when(core.rlike(INTEGER_TEXT), digits.try_cast("long"))
 
 

@@ -40,6 +40,8 @@ CHECKS = ["header", "integers", "nulls", "step_range", "sign", "duplicate_keys"]
 MAX_WEEKS = 4
 SAMPLE_SIZE = 5
 SAMPLE_SEED = 42
+# A field that is empty or only white space, anywhere on a ';'-separated line.
+BLANK_FIELD = r"(^|;)\s*(;|$)"
 
 
 def _field(fields: Column, position: int) -> Column:
@@ -47,20 +49,31 @@ def _field(fields: Column, position: int) -> Column:
 
 
 def parsed_lines(lines: DataFrame, max_weeks: int = MAX_WEEKS) -> DataFrame:
-    """Data lines with their fields parsed in the expected header order and per-check flags."""
-    fields = F.split(F.col("line"), SEPARATOR, -1)
-    data = lines.where(F.col("line_no") >= 1).select("submission_id", "line_no", fields.alias("fields"))
-    semana, pdv, produto, quantidade = (parse_integer(_field(F.col("fields"), i)) for i in range(1, 5))
-    out = data.select(
-        "submission_id", "line_no",
-        semana.alias("semana"), pdv.alias("pdv"), produto.alias("produto"), quantidade.alias("quantidade"),
-        ((F.size("fields") != 4)
-         | F.exists("fields", lambda f: ~is_blank(f) & parse_integer(f).isNull())).alias("bad_integer"),
-        F.exists("fields", lambda f: is_blank(f)).alias("has_empty"))
-    return out.withColumns({
-        "bad_step": F.col("semana").isNotNull() & ~F.col("semana").between(1, max_weeks),
-        "bad_sign": F.col("quantidade").isNotNull() & (F.col("quantidade") < 0),
-    })
+    """Data lines with their fields parsed in the expected header order and per-check flags.
+
+    Written with plain column expressions (no per-field lambdas), so the whole
+    projection runs in generated code: a line with other than four fields is
+    already an integer violation, so only the first four fields need parsing,
+    and a blank field anywhere is found by one pattern on the line.
+    """
+    data = lines.where(F.col("line_no") >= 1).select(
+        "submission_id", "line_no", "line", F.split(F.col("line"), SEPARATOR, -1).alias("fields"))
+    raw = {name: _field(F.col("fields"), i + 1) for i, name in enumerate(HEADER_FIELDS)}
+    parsed = data.select(
+        "submission_id", "line_no", F.size("fields").alias("n_fields"),
+        F.col("line").rlike(BLANK_FIELD).alias("has_empty"),
+        *[raw[n].alias(f"raw_{n}") for n in HEADER_FIELDS],
+        *[parse_integer(raw[n]).alias(n) for n in HEADER_FIELDS])
+    bad_field = F.lit(False)
+    for n in HEADER_FIELDS:
+        bad_field = bad_field | (F.col(f"raw_{n}").isNotNull() & ~is_blank(F.col(f"raw_{n}"))
+                                 & F.col(n).isNull())
+    return parsed.select(
+        "submission_id", "line_no", *HEADER_FIELDS,
+        ((F.col("n_fields") != 4) | bad_field).alias("bad_integer"),
+        "has_empty",
+        (F.col("semana").isNotNull() & ~F.col("semana").between(1, max_weeks)).alias("bad_step"),
+        (F.col("quantidade").isNotNull() & (F.col("quantidade") < 0)).alias("bad_sign"))
 
 
 def _count_if(condition: Column) -> Column:

@@ -46,6 +46,10 @@ def validate_files(spark: SparkSession, path: str, max_weeks: int = validation.M
     if lines is None:
         return spark.createDataFrame([(path, False, ["file"])],
                                      "path string, passed boolean, failed_checks array<string>")
+    # The files are read once into the shared run folder; every check then scans that copy.
+    copy = f"{work_dir(spark, 'validate_files')}/lines"
+    lines.write.parquet(copy)
+    lines = spark.read.parquet(copy)
     files = lines.select("submission_id", "path").distinct()
     figures = validation.submission_figures(lines.drop("path"), max_weeks)
     return validation.verdicts(figures).join(files, "submission_id").select("path", "passed", "failed_checks")

@@ -103,6 +103,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame | None:
     files = list_files(spark, path)
     if files is None:
         return None
-    files = files.repartition(F.col("path"))
+    # An explicit partition count spreads the files over the cluster's task slots.
+    files = files.repartition(spark.sparkContext.defaultParallelism, F.col("path"))
     lines = files.mapInPandas(_line_reader(), "path string, line_no int, line string")
     return lines.select(F.xxhash64("path").alias("submission_id"), "path", "line_no", "line")
