@@ -82,6 +82,7 @@ JOBS = {
     "transactions_ingest": jobs.transactions_ingest,
     "weekly_sales_all_feeds": jobs.weekly_sales_all_feeds,
     "submission_validation_run": jobs.submission_validation_run,
+    "transactions_quarantine": jobs.transactions_quarantine,
 }
 
 

@@ -208,3 +208,10 @@ def submission_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     validation.samples(lines, figures).write.mode("overwrite").parquet(f"{out}/sample")
     validation.verdicts(figures).write.mode("overwrite").parquet(f"{out}/verdicts")
     return spark.read.parquet(f"{out}/verdicts")
+
+
+def transactions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of both feeds that the ingest quarantines, with their raw date text and reason."""
+    pos = spark.read.schema(POS_SCHEMA).parquet(table_path(data_dir, "pos_transactions"))
+    text = spark.read.schema(TEXT_FEED_SCHEMA).parquet(table_path(data_dir, "txn_text_feed"))
+    return quarantined_rows(classify_feeds(pos, text))
