@@ -77,9 +77,10 @@ def holdout_scores(rows: DataFrame, submissions: DataFrame, actuals: DataFrame)
         F.sum(F.abs(y - f) - F.abs(y)).alias("d_abs"),
         F.sum((y - f) * (y - f) - y * y).alias("d_sq"),
         F.sum(F.when(y > 0, F.abs(f - y) / (y + F.lit(EPS)) - F.abs(y) / (y + F.lit(EPS)))).alias("d_rel"))
-    totals = base.select(F.struct("*").alias("t")).scalar()
-    b = {c: totals[c] for c in ["n", "abs_y", "sq_y", "rel_y", "n_pos"]}
-    out = submissions.join(corrections, "submission_id", "left")
+    # The actual totals are one row, attached to every submission as one scalar subquery.
+    out = submissions.join(corrections, "submission_id", "left").select(
+        "*", base.select(F.struct("*")).scalar().alias("t"))
+    b = {c: F.col(f"t.{c}") for c in ["n", "abs_y", "sq_y", "rel_y", "n_pos"]}
     zero = F.lit(0.0)
     abs_err = F.coalesce(b["abs_y"], zero) + F.coalesce("d_abs", zero)
     sq_err = F.coalesce(b["sq_y"], zero) + F.coalesce("d_sq", zero)

@@ -48,19 +48,19 @@ def _field(fields: Column, position: int) -> Column:
     return F.try_element_at(fields, F.lit(position))
 
 
-def parsed_lines(lines: DataFrame, max_weeks: int = MAX_WEEKS) -> DataFrame:
-    """Data lines with their fields parsed in the expected header order and per-check flags.
+def parse_lines(lines: DataFrame, max_weeks: int = MAX_WEEKS) -> DataFrame:
+    """Every line (header included) with its fields parsed in the expected order and per-check flags.
 
     Written with plain column expressions (no per-field lambdas), so the whole
     projection runs in generated code: a line with other than four fields is
     already an integer violation, so only the first four fields need parsing,
     and a blank field anywhere is found by one pattern on the line.
     """
-    data = lines.where(F.col("line_no") >= 1).select(
-        "submission_id", "line_no", "line", F.split(F.col("line"), SEPARATOR, -1).alias("fields"))
+    data = lines.select("submission_id", "line_no", "line",
+                        F.split(F.col("line"), SEPARATOR, -1).alias("fields"))
     raw = {name: _field(F.col("fields"), i + 1) for i, name in enumerate(HEADER_FIELDS)}
     parsed = data.select(
-        "submission_id", "line_no", F.size("fields").alias("n_fields"),
+        "submission_id", "line_no", "line", F.size("fields").alias("n_fields"),
         F.col("line").rlike(BLANK_FIELD).alias("has_empty"),
         *[raw[n].alias(f"raw_{n}") for n in HEADER_FIELDS],
         *[parse_integer(raw[n]).alias(n) for n in HEADER_FIELDS])
@@ -69,38 +69,52 @@ def parsed_lines(lines: DataFrame, max_weeks: int = MAX_WEEKS) -> DataFrame:
         bad_field = bad_field | (F.col(f"raw_{n}").isNotNull() & ~is_blank(F.col(f"raw_{n}"))
                                  & F.col(n).isNull())
     return parsed.select(
-        "submission_id", "line_no", *HEADER_FIELDS,
+        "submission_id", "line_no", "line", *HEADER_FIELDS,
         ((F.col("n_fields") != 4) | bad_field).alias("bad_integer"),
         "has_empty",
         (F.col("semana").isNotNull() & ~F.col("semana").between(1, max_weeks)).alias("bad_step"),
         (F.col("quantidade").isNotNull() & (F.col("quantidade") < 0)).alias("bad_sign"))
 
 
+def parsed_lines(lines: DataFrame, max_weeks: int = MAX_WEEKS) -> DataFrame:
+    """Data lines (line 0 is the header) parsed with their per-check flags."""
+    return parse_lines(lines.where(F.col("line_no") >= 1), max_weeks).drop("line")
+
+
 def _count_if(condition: Column) -> Column:
     return F.sum(F.when(condition, 1).otherwise(0)).cast("long")
 
 
 def submission_figures(lines: DataFrame, max_weeks: int = MAX_WEEKS) -> DataFrame:
-    """One row per submission: header verdict, per-check counts and the profile figures."""
-    header = lines.groupBy("submission_id").agg(
-        F.coalesce(F.max(F.when(F.col("line_no") == 0, F.col("line") == F.lit(HEADER))), F.lit(False))
-        .alias("header_ok"))
-    parsed = parsed_lines(lines, max_weeks)
+    """One row per submission: header verdict, per-check counts and the profile figures.
+
+    The header verdict and the line checks come from one aggregation over one
+    scan; the duplicate count groups by the full forecast key in a second one.
+    """
+    parsed = parse_lines(lines, max_weeks)
+    is_data = F.col("line_no") >= 1
+
+    def count_data(flag: str) -> Column:
+        return _count_if(is_data & F.col(flag))
+
     counts = parsed.groupBy("submission_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        _count_if(F.col("bad_integer")).alias("integers"),
-        _count_if(F.col("has_empty")).alias("nulls"),
-        _count_if(F.col("bad_step")).alias("step_range"),
-        _count_if(F.col("bad_sign")).alias("sign"),
-        F.min("semana").alias("min_semana"), F.max("semana").alias("max_semana"))
-    keyed = parsed.where(F.col("semana").isNotNull() & F.col("pdv").isNotNull() & F.col("produto").isNotNull())
+        F.coalesce(F.max(F.when(F.col("line_no") == 0, F.col("line") == F.lit(HEADER))), F.lit(False))
+        .alias("header_ok"),
+        _count_if(is_data).alias("n_rows"),
+        count_data("bad_integer").alias("integers"),
+        count_data("has_empty").alias("nulls"),
+        count_data("bad_step").alias("step_range"),
+        count_data("bad_sign").alias("sign"),
+        F.min(F.when(is_data, F.col("semana"))).alias("min_semana"),
+        F.max(F.when(is_data, F.col("semana"))).alias("max_semana"))
+    keyed = parsed.where(is_data & F.col("semana").isNotNull() & F.col("pdv").isNotNull()
+                         & F.col("produto").isNotNull())
     dups = (keyed.groupBy("submission_id", "semana", "pdv", "produto").count()
             .groupBy("submission_id").agg(F.sum(F.col("count") - 1).cast("long").alias("duplicate_keys")))
-    figures = header.join(counts, "submission_id", "left").join(dups, "submission_id", "left")
+    figures = counts.join(dups, "submission_id", "left")
     zero = F.lit(0).cast("long")
     return figures.select(
-        "submission_id", "header_ok",
-        F.coalesce("n_rows", zero).alias("n_rows"),
+        "submission_id", "header_ok", "n_rows",
         *[F.when(F.col("header_ok"), F.coalesce(c, zero)).alias(c)
           for c in ["integers", "nulls", "step_range", "sign", "duplicate_keys"]],
         "min_semana", "max_semana")
