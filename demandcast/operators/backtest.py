@@ -32,14 +32,15 @@ from demandcast.operators.weekly import SERIES_KEYS, WEEK_KEYS
 
 
 def fold_series(weekly: DataFrame, horizon: int = HORIZON, n_folds: int = N_FOLDS,
-                min_train_weeks: int = MIN_TRAIN_WEEKS) -> DataFrame:
+                min_train_weeks: int = MIN_TRAIN_WEEKS, iso_years: Sequence[int] | None = None) -> DataFrame:
     """One row per (fold, series) with ``train`` (week-ordered quantities) and ``test`` (structs).
 
     Columns: ``fold, origin_idx, n_test_weeks, pdv, produto, train, test``; ``test``
     items carry ``idx, ano_iso, semana_iso, q``.
     """
-    axis = observed_weeks(weekly)
+    axis = observed_weeks(weekly, iso_years)
     folds = fold_array(axis, horizon, n_folds, min_train_weeks)
+    # The axis has one row per ISO week, so broadcasting it is bounded by the calendar.
     indexed = weekly.join(F.broadcast(axis), WEEK_KEYS)
     hist = indexed.groupBy(*SERIES_KEYS).agg(
         F.array_sort(F.collect_list(F.struct("idx", "ano_iso", "semana_iso",

@@ -18,6 +18,8 @@ fold loop runs on the driver and no table is joined to every fold.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +35,15 @@ def check_params(horizon: int, n_folds: int, min_train_weeks: int) -> None:
         raise ValueError("horizon and n_folds must be at least 1, min_train_weeks at least 0")
 
 
-def observed_weeks(weekly: DataFrame) -> DataFrame:
-    """``(ano_iso, semana_iso, idx)``: distinct weeks of the weekly table, indexed from 0."""
+def observed_weeks(weekly: DataFrame, iso_years: Sequence[int] | None = None) -> DataFrame:
+    """``(ano_iso, semana_iso, idx)``: distinct weeks of the weekly table, indexed from 0.
+
+    ``iso_years`` optionally keeps only weeks of those ISO years (off by default:
+    late December can belong to the next ISO year).
+    """
     weeks = weekly.select(*WEEK_KEYS).distinct()
+    if iso_years is not None:
+        weeks = weeks.where(F.col("ano_iso").isin(list(iso_years)))
     # At most one row per ISO week, so a single window partition is small.
     order = Window.orderBy(*WEEK_KEYS)
     return weeks.select(*WEEK_KEYS, (F.row_number().over(order) - 1).cast("int").alias("idx"))

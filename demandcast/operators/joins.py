@@ -22,3 +22,17 @@ def join_per_key(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     if n_rows <= max_broadcast_rows:
         return big.join(F.broadcast(small), list(on), how)
     return big.join(small, list(on), how)
+
+
+def duplicate_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys occurring on two or more rows, with ``copies``; nulls compare equal."""
+    return frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+
+
+def require_unique(frame: DataFrame, keys: Sequence[str], name: str = "table") -> DataFrame:
+    """Fail when a key repeats, so ``frame`` can serve as a one-to-one join side; returns it unchanged."""
+    repeated = duplicate_keys(frame, keys).limit(1).collect()
+    if repeated:
+        shown = ", ".join(f"{k}={repeated[0][k]}" for k in keys)
+        raise ValueError(f"{name} repeats the key ({shown}) {repeated[0]['copies']} times")
+    return frame

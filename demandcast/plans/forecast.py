@@ -88,17 +88,20 @@ def forecast_with_dims(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each dimension is first reduced to one row per key (a store with several
     versions keeps one of them), so the joins can neither multiply nor drop
-    forecast rows.  The reduced dimensions are one row per store or product;
-    the planner broadcasts them when their measured size allows and otherwise
-    shuffles on the series key.
+    forecast rows.  The attributes are joined to the levels, one row per
+    series, before the levels are expanded to the horizon steps.  The planner
+    broadcasts a reduced dimension when its measured size allows and otherwise
+    shuffles on the key.
     """
-    fc = forecast_ewma(spark, data_dir)
+    levels = models.level_ewma(history(spark, data_dir), 0.5)
     stores = read_table(spark, data_dir, "pdv_dim").groupBy("pdv").agg(
         F.min_by(F.struct("premise", "categoria_pdv", "zipcode"),
                  F.struct("premise", "categoria_pdv", "zipcode")).alias("s"))
     products = read_table(spark, data_dir, "product_dim").groupBy(
         F.col("internal_product_id").alias("produto")).agg(
         F.min_by(F.struct("category", "description"), F.struct("category", "description")).alias("p"))
-    out = fc.join(stores, "pdv", "left").join(products, "produto", "left")
-    return out.select("semana", "pdv", "produto", "quantidade", "s.premise", "s.categoria_pdv", "s.zipcode",
-                      "p.category", "p.description")
+    enriched = levels.join(stores, "pdv", "left").join(products, "produto", "left")
+    return enriched.select(
+        F.explode(F.sequence(F.lit(1), F.lit(horizon_steps()))).alias("semana"), "pdv", "produto",
+        to_units(F.col("q_hat")).alias("quantidade"), "s.premise", "s.categoria_pdv", "s.zipcode",
+        "p.category", "p.description")

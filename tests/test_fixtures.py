@@ -259,3 +259,16 @@ def test_dimensions(spark):
     assert dimensions.product_dimension(products).columns == ["internal_product_id", "category", "description"]
     with pytest.raises(ValueError, match="attr1"):
         dimensions.product_dimension(products, ["internal_product_id", "attr1"])
+
+
+def test_iso_year_filter_and_unique_keys(spark):
+    from demandcast.operators.joins import require_unique
+
+    rows = [(1, 1, 2021, 52, 1.0, 0.0), (1, 1, 2022, 1, 2.0, 0.0), (1, 1, 2022, 2, 3.0, 0.0)]
+    wk = spark.createDataFrame(rows, "pdv long, produto long, ano_iso int, semana_iso int, "
+                                     "quantidade double, faturamento double")
+    assert folds.observed_weeks(wk).count() == 3
+    assert [tuple(r) for r in folds.observed_weeks(wk, [2022]).orderBy("idx").collect()] == [(2022, 1, 0), (2022, 2, 1)]
+    assert require_unique(wk, ["pdv", "produto", "ano_iso", "semana_iso"]) is wk
+    with pytest.raises(ValueError, match="2 times"):
+        require_unique(wk.unionByName(wk.limit(1)), ["pdv", "produto", "ano_iso", "semana_iso"], "weekly")

@@ -122,3 +122,16 @@ def test_approximate_weekly_figures(spark, data_root):
             target = -(-p * n // 1)
             positions = [i + 1 for i, v in enumerate(values) if v == got]
             assert positions and min(abs(pos - target) for pos in positions) <= 0.01 * n + 1
+
+
+def test_forecast_with_dims_keeps_forecast_rows(spark, odd_dir):
+    enriched = forecast.forecast_with_dims(spark, odd_dir)
+    plain = forecast.forecast_ewma(spark, odd_dir)
+    assert_same_rows(enriched.select(*plain.columns).toPandas(), plain.toPandas())
+    stores = read_table(spark, odd_dir, "pdv_dim")
+    with_store = enriched.where(F.col("pdv").isin([r.pdv for r in stores.select("pdv").distinct().collect()]))
+    matched = with_store.join(stores, ["pdv", "premise", "categoria_pdv", "zipcode"], "left_semi")
+    assert matched.count() == with_store.where(
+        F.col("premise").isNotNull() & F.col("categoria_pdv").isNotNull() & F.col("zipcode").isNotNull()).count()
+    unknown = enriched.join(stores, "pdv", "left_anti")
+    assert unknown.where(F.col("premise").isNotNull()).count() == 0
