@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, one ``<job>.sql`` file each.
+"""Expected-result SQL for the jobs, one ``<job>.sql`` file each.
 
 Each file states in plain SQL (DuckDB dialect, over views named like the
 tables) what the job of the same name returns.  The tests run both and

@@ -1,4 +1,4 @@
-"""Comparing job results with reference results, ignoring row order."""
+"""Comparing job results with expected results, ignoring row order."""
 
 from __future__ import annotations
 

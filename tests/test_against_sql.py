@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL (DuckDB over the same tables)."""
+"""Every job with expected-result SQL returns the same rows as that SQL (DuckDB over the same tables)."""
 
 import os
 

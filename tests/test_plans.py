@@ -44,3 +44,8 @@ def test_backtest_shuffles_weekly_rows_once(spark, sf0001):
 def test_top_n_per_series_limits_before_the_shuffle(spark, sf0001):
     plan = plan_of(forecast.last_n_weeks(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_sample_limits_each_submission_before_the_shuffle(spark, sf0001):
+    plan = plan_of(validation.forecast_sample(spark, sf0001))
+    assert "WindowGroupLimit" in plan
