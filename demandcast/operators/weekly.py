@@ -7,7 +7,9 @@ most one row per (product, week) per task across the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import in_calendar_year, iso_week, iso_year
@@ -19,13 +21,15 @@ WEEKLY_KEYS = SERIES_KEYS + WEEK_KEYS
 WEEKLY_COLUMNS = WEEKLY_KEYS + ["quantidade", "faturamento"]
 
 
-def weekly_sales(transactions: DataFrame, year: int | None = 2022) -> DataFrame:
+def weekly_sales(transactions: DataFrame, year: int | None = 2022,
+                 extra_keys: Sequence[Column] = ()) -> DataFrame:
     """Sum transactions into ``(pdv, produto, ano_iso, semana_iso, quantidade, faturamento)``.
 
     ``transactions`` has the five canonical columns.  Rows outside the calendar
     ``year`` (when given), or with a null date, store or product, are left out.
     Negative, zero and fractional quantities and repeated rows count as they are;
-    a sum over only null values is 0.
+    a sum over only null values is 0.  ``extra_keys`` are grouped on too and then
+    dropped; they must not split a week (a stream adds its event-time window).
     """
     rows = transactions.where(F.col("transaction_date").isNotNull()
                               & F.col("internal_store_id").isNotNull()
@@ -37,10 +41,11 @@ def weekly_sales(transactions: DataFrame, year: int | None = 2022) -> DataFrame:
         F.col("internal_product_id").alias("produto"),
         iso_year(F.col("transaction_date")).alias("ano_iso"),
         iso_week(F.col("transaction_date")).alias("semana_iso"),
-        "quantity", "net_value")
-    return keyed.groupBy(*WEEKLY_KEYS).agg(
+        "quantity", "net_value", *[k.alias(f"_k{i}") for i, k in enumerate(extra_keys)])
+    extra = [f"_k{i}" for i in range(len(extra_keys))]
+    return keyed.groupBy(*WEEKLY_KEYS, *extra).agg(
         sum_or_zero(F.col("quantity")).alias("quantidade"),
-        sum_or_zero(F.col("net_value")).alias("faturamento"))
+        sum_or_zero(F.col("net_value")).alias("faturamento")).drop(*extra)
 
 
 def merge_weekly(*tables: DataFrame) -> DataFrame:

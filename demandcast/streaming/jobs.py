@@ -55,16 +55,25 @@ def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
 
 def weekly_sales_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                         year: int = HISTORY_YEAR, max_files: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, allowed_lateness: str | None = None) -> StreamingQuery:
     """Keep the weekly sales table current from transaction files, late rows included.
 
-    The weekly sums are a streaming aggregation without a watermark, so a row
-    arriving any time after its sale still updates its week; each micro-batch
-    upserts the weeks it changed.
+    By default the weekly sums are a streaming aggregation without a watermark,
+    so a row arriving any time after its sale still updates its week; each
+    micro-batch upserts the weeks it changed.  With ``allowed_lateness`` (for
+    example ``"90 days"``) the aggregation also groups on the Monday-aligned
+    event-time week and keeps a watermark, so the state of weeks older than
+    the lateness bound is dropped; rows later than that bound are then ignored.
     """
     rows = select_transactions(_read_stream(spark, source, POS_SCHEMA, max_files))
-    return _finish(_start(weekly_sales(rows, year), table_path, checkpoint, "update", available_now),
-                   available_now)
+    extra = []
+    if allowed_lateness:
+        rows = rows.withColumn("event_time", F.col("transaction_date").cast("timestamp"))
+        rows = rows.withWatermark("event_time", allowed_lateness)
+        # 1970-01-01 is a Thursday, so a four-day offset starts the windows on Mondays.
+        extra = [F.window("event_time", "7 days", "7 days", "4 days")]
+    weekly = weekly_sales(rows, year, extra_keys=extra)
+    return _finish(_start(weekly, table_path, checkpoint, "update", available_now), available_now)
 
 
 def weekly_loads_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
