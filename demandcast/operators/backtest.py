@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.metrics import METRIC_NAMES, metric_columns
 from demandcast.functions.numeric import to_units
 from demandcast.operators.folds import HORIZON, MIN_TRAIN_WEEKS, N_FOLDS, fold_array, observed_weeks
-from demandcast.operators.models import DEFAULT_MODELS, Model, series_history
+from demandcast.operators.models import DEFAULT_MODELS, Model
 from demandcast.operators.weekly import SERIES_KEYS, WEEK_KEYS
 
 
