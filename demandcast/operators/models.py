@@ -104,8 +104,10 @@ def quantities(history: Column) -> Column:
 
 def levels(weekly: DataFrame, model: Model) -> DataFrame:
     """``(pdv, produto, q_hat)``: the model's level for every series with a weekly row."""
-    hist = series_history(weekly)
-    return hist.select(*SERIES_KEYS, model.level(quantities(F.col("h"))).alias("q_hat"))
+    # The quantity array is its own column, so it is built once per series however
+    # often the level expression refers to it.
+    values = series_history(weekly).select(*SERIES_KEYS, quantities(F.col("h")).alias("xs"))
+    return values.select(*SERIES_KEYS, model.level(F.col("xs")).alias("q_hat"))
 
 
 def level_ewma(weekly: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:

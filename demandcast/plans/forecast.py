@@ -75,12 +75,12 @@ def forecast_model_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both levels come from one pass over each series' history array.
     """
-    hist = models.series_history(history(spark, data_dir))
-    values = models.quantities(F.col("h"))
-    naive4 = to_units(models.naive(4).level(values))
-    ewma = to_units(models.ewma_model(0.5).level(values))
-    return hist.select("pdv", "produto", naive4.alias("naive4"), ewma.alias("ewma"),
-                       (ewma - naive4).alias("diff"))
+    hist = models.series_history(history(spark, data_dir)).select(
+        "pdv", "produto", models.quantities(F.col("h")).alias("xs"))
+    units = hist.select("pdv", "produto",
+                        to_units(models.naive(4).level(F.col("xs"))).alias("naive4"),
+                        to_units(models.ewma_model(0.5).level(F.col("xs"))).alias("ewma"))
+    return units.select("pdv", "produto", "naive4", "ewma", (F.col("ewma") - F.col("naive4")).alias("diff"))
 
 
 def forecast_with_dims(spark: SparkSession, data_dir: str) -> DataFrame:
