@@ -28,10 +28,14 @@ LINE_CHUNK = 100_000
 
 def write_forecast_csv(forecast: DataFrame, path: str, single_file: bool = False,
                        sep: str = FORECAST_SEPARATOR) -> None:
-    """Write a forecast as delimited text with a header, replacing what ``path`` held."""
+    """Write a forecast as delimited text with a header, replacing what ``path`` held.
+
+    ``single_file`` writes one part sorted by step, store and product (one task
+    writes it, so keep it for deliveries that must be a single file).
+    """
     out = forecast.select(*[F.col(c).cast("long" if c != "semana" else "int") for c in FORECAST_COLUMNS])
     if single_file:
-        out = out.coalesce(1)
+        out = out.orderBy(*FORECAST_COLUMNS[:3]).coalesce(1)
     (out.write.mode("overwrite").option("header", True).option("sep", sep).option("encoding", "UTF-8")
      .option("maxRecordsPerFile", MAX_LINES_PER_FILE).csv(path))
 

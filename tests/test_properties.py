@@ -135,3 +135,15 @@ def test_forecast_with_dims_keeps_forecast_rows(spark, odd_dir):
         F.col("premise").isNotNull() & F.col("categoria_pdv").isNotNull() & F.col("zipcode").isNotNull()).count()
     unknown = enriched.join(stores, "pdv", "left_anti")
     assert unknown.where(F.col("premise").isNotNull()).count() == 0
+
+
+def test_single_file_delivery_is_one_sorted_part(spark, sf0001, tmp_path):
+    out = tmp_path / "single"
+    fc = forecast.forecast_ewma(spark, sf0001)
+    write_forecast_csv(fc, str(out), single_file=True)
+    parts = sorted(out.glob("part-*"))
+    assert len(parts) == 1
+    lines = parts[0].read_text(encoding="utf-8").splitlines()
+    assert lines[0] == "semana;pdv;produto;quantidade"
+    keys = [tuple(int(x) for x in line.split(";")[:3]) for line in lines[1:]]
+    assert keys == sorted(keys) and len(keys) == fc.count()
