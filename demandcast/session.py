@@ -7,9 +7,10 @@ few pandas-backed steps.  On a cluster, pass the cluster's own master and keep
 its settings; nothing here assumes local mode.
 
 ``work_dir`` names a shared folder for job outputs, stream checkpoints and
-lineage cuts.  It is derived from the cluster's ``spark.checkpoint.dir``; only
-when that setting is missing (a local test session) a fresh local folder is
-created and registered as the checkpoint folder.
+lineage cuts.  It is derived from the cluster's ``spark.checkpoint.dir``.  Only
+a local session may run without that setting: it then gets a fresh local
+folder, registered as its checkpoint folder.  A cluster session without it is
+an error, since a machine-local folder is not visible to the executors.
 """
 
 from __future__ import annotations
@@ -54,6 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="demandcast-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
