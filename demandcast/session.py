@@ -58,7 +58,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="demandcast-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root
