@@ -32,7 +32,8 @@ LEVEL_KEYS = ["pdv", "produto"]
 
 
 def _read_stream(spark: SparkSession, folder: str, schema, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    """Files landing anywhere under ``folder`` (nested batch or date folders included)."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)

@@ -26,3 +26,44 @@ def test_compaction_keeps_the_resolved_table(spark, tmp_path):
     after = read_latest(spark, table, ["k"], ["v"]).toPandas()
     assert_same_rows(after[after.k != 3].reset_index(drop=True), before)
     assert sorted(after.k) == [1, 2, 3]
+
+
+def _land(spark, rows, folder):
+    from demandcast.sources.transactions import POS_SCHEMA
+
+    spark.createDataFrame(rows, POS_SCHEMA).coalesce(1).write.parquet(folder)
+
+
+def _row(day, store, product, qty, loaded):
+    import datetime as dt
+
+    return (dt.date(2022, 1, day), store, product, 1, qty, qty, qty, dt.datetime(2022, 2, loaded))
+
+
+def test_ewma_stream_revises_level_for_late_rows(spark, tmp_path):
+    from demandcast.streaming import jobs
+
+    base = str(tmp_path)
+    # Weeks: 3-9 Jan is W01, 10-16 Jan W02, 17-23 Jan W03.
+    _land(spark, [_row(3, 1, 1, 10.0, 1), _row(17, 1, 1, 30.0, 1), _row(10, 2, 1, 4.0, 1)], f"{base}/in/a")
+    jobs.ewma_level_stream(spark, f"{base}/in", f"{base}/t", f"{base}/c")
+    first = {r.pdv: r.q_hat for r in jobs.read_level_table(spark, f"{base}/t").collect()}
+    assert first == {1: 20.0, 2: 4.0}
+    # A late row for W02 lands after a restart: the level is recomputed in week order.
+    _land(spark, [_row(11, 1, 1, 20.0, 5), _row(12, 2, 1, None, 5)], f"{base}/in/b")
+    jobs.ewma_level_stream(spark, f"{base}/in", f"{base}/t", f"{base}/c")
+    second = {r.pdv: r.q_hat for r in jobs.read_level_table(spark, f"{base}/t").collect()}
+    assert second == {1: 0.5 * (0.5 * 10.0 + 0.5 * 20.0) + 0.5 * 30.0, 2: 4.0}
+
+
+def test_weekly_stream_restart_counts_each_file_once(spark, tmp_path):
+    from demandcast.streaming import jobs
+
+    base = str(tmp_path)
+    _land(spark, [_row(3, 1, 1, 1.0, 1), _row(4, 1, 1, 2.0, 1), _row(3, None, 1, 5.0, 1)], f"{base}/in/a")
+    jobs.weekly_sales_stream(spark, f"{base}/in", f"{base}/t", f"{base}/c")
+    jobs.weekly_sales_stream(spark, f"{base}/in", f"{base}/t", f"{base}/c")
+    _land(spark, [_row(5, 1, 1, 4.0, 3), _row(3, 1, 1, 1.0, 3)], f"{base}/in/b")
+    jobs.weekly_sales_stream(spark, f"{base}/in", f"{base}/t", f"{base}/c")
+    got = [tuple(r) for r in jobs.read_weekly_table(spark, f"{base}/t").collect()]
+    assert got == [(1, 1, 2022, 1, 8.0, 8.0)]
