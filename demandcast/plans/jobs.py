@@ -15,12 +15,13 @@ from demandcast.functions import calendar
 from demandcast.operators import backtest, models, validation
 from demandcast.operators.ingest import classify_feeds, kept_rows, quarantined_rows
 from demandcast.operators.weekly import weekly_sales
+from demandcast.plans.forecast import forecast_ewma, history
 from demandcast.session import work_dir
 from demandcast.sources.catalog import typed_transaction_files
 from demandcast.sources.delimited import (numbered_lines, read_forecast_csv, read_report_csv,
                                           write_forecast_csv, write_report_csv)
 from demandcast.sources.transactions import POS_SCHEMA, TEXT_FEED_SCHEMA, TRANSACTION_COLUMNS, read_transactions
-from demandcast.tables import table_path
+from demandcast.tables import read_table, table_path
 
 SCORES_SCHEMA = ("fold int, model string, wmape double, mape double, mae double, rmse double, "
                  "n_rows bigint")
@@ -161,8 +162,6 @@ def forecast_both_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The EWMA forecast written as delivery text and read back (header checked, IDs exact)."""
-    from demandcast.plans.forecast import forecast_ewma
-
     out = f"{work_dir(spark, 'forecast_csv_roundtrip')}/predictions"
     write_forecast_csv(forecast_ewma(spark, data_dir), out)
     require_valid(spark, out, max_weeks=4)
@@ -171,8 +170,6 @@ def forecast_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold scores and model summary written as two comma-separated reports; the fold report read back."""
-    from demandcast.plans.forecast import history
-
     out = work_dir(spark, "report_csv_roundtrip")
     write_report_csv(backtest.scores(backtest.aligned(history(spark, data_dir))), f"{out}/folds")
     fold_scores = read_report_csv(spark, f"{out}/folds", SCORES_SCHEMA)
@@ -196,8 +193,6 @@ def weekly_sales_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per submission; the per-check report, profiles and samples are written beside it."""
-    from demandcast.tables import read_table
-
     out = work_dir(spark, "submission_validation_run")
     lines = read_table(spark, data_dir, "submission_lines").select("submission_id", "line_no", "line")
     figures_path = f"{out}/figures"

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from demandcast.operators import backtest, models, validation, weekly
@@ -83,7 +84,7 @@ def test_own_submissions_pass_validation(spark, sf0001):
     fc = forecast.forecast_naive4(spark, sf0001)
     header = spark.createDataFrame([(0, 0, "semana;pdv;produto;quantidade")], "submission_id long, line_no int, line string")
     body = fc.select(F.lit(0).cast("long").alias("submission_id"),
-                     (F.row_number().over(__import__("pyspark.sql").sql.Window.orderBy("semana", "pdv", "produto"))).cast("int").alias("line_no"),
+                     F.row_number().over(Window.orderBy("semana", "pdv", "produto")).cast("int").alias("line_no"),
                      F.concat_ws(";", "semana", "pdv", "produto", "quantidade").alias("line"))
     figures = validation.submission_figures(header.unionByName(body))
     assert validation.verdicts(figures).collect()[0].passed
