@@ -1,10 +1,13 @@
 """Command line: run a batch job on a data folder.
 
     python -m demandcast JOB DATA_DIR [--out PATH] [--show N] [--master URL]
+    python -m demandcast validate PATH [--weeks 4] [--sep ';']
 
 ``DATA_DIR`` holds ``<table>.parquet`` for the tables the job reads.  With
 ``--out`` the result is written as Parquet; otherwise the first ``--show`` rows
-are printed.  ``python -m demandcast --list`` lists the jobs.
+are printed.  ``validate`` checks a forecast file (or folder of parts) and
+exits with status 1 when a file fails.  ``python -m demandcast --list`` lists
+the jobs.
 """
 
 from __future__ import annotations
@@ -94,7 +97,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--weeks", type=int, default=4)
+    parser.add_argument("--sep", default=";")
     args = parser.parse_args(argv)
+    if args.job == "validate" and args.data_dir:
+        spark = build_session(master=args.master)
+        verdicts = jobs.validate_files(spark, args.data_dir, args.weeks, args.sep).collect()
+        for row in verdicts:
+            print(f"{row['path']}: {'OK' if row['passed'] else 'FAILED ' + ', '.join(row['failed_checks'])}")
+        return 0 if all(r["passed"] for r in verdicts) else 1
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))
         return 0

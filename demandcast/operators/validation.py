@@ -27,6 +27,8 @@ spread over many tasks.  The duplicate count groups by the full forecast key.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,15 +42,19 @@ CHECKS = ["header", "integers", "nulls", "step_range", "sign", "duplicate_keys"]
 MAX_WEEKS = 4
 SAMPLE_SIZE = 5
 SAMPLE_SEED = 42
-# A field that is empty or only white space, anywhere on a ';'-separated line.
-BLANK_FIELD = r"(^|;)\s*(;|$)"
+
+
+def _blank_field(sep: str) -> str:
+    """Pattern of a field that is empty or only white space, anywhere on a line."""
+    s = re.escape(sep)
+    return rf"(^|{s})\s*({s}|$)"
 
 
 def _field(fields: Column, position: int) -> Column:
     return F.try_element_at(fields, F.lit(position))
 
 
-def parse_lines(lines: DataFrame, max_weeks: int = MAX_WEEKS) -> DataFrame:
+def parse_lines(lines: DataFrame, max_weeks: int = MAX_WEEKS, sep: str = SEPARATOR) -> DataFrame:
     """Every line (header included) with its fields parsed in the expected order and per-check flags.
 
     Written with plain column expressions (no per-field lambdas), so the whole
@@ -57,11 +63,11 @@ def parse_lines(lines: DataFrame, max_weeks: int = MAX_WEEKS) -> DataFrame:
     and a blank field anywhere is found by one pattern on the line.
     """
     data = lines.select("submission_id", "line_no", "line",
-                        F.split(F.col("line"), SEPARATOR, -1).alias("fields"))
+                        F.split(F.col("line"), re.escape(sep), -1).alias("fields"))
     raw = {name: _field(F.col("fields"), i + 1) for i, name in enumerate(HEADER_FIELDS)}
     parsed = data.select(
         "submission_id", "line_no", "line", F.size("fields").alias("n_fields"),
-        F.col("line").rlike(BLANK_FIELD).alias("has_empty"),
+        F.col("line").rlike(_blank_field(sep)).alias("has_empty"),
         *[raw[n].alias(f"raw_{n}") for n in HEADER_FIELDS],
         *[parse_integer(raw[n]).alias(n) for n in HEADER_FIELDS])
     bad_field = F.lit(False)
@@ -76,29 +82,30 @@ def parse_lines(lines: DataFrame, max_weeks: int = MAX_WEEKS) -> DataFrame:
         (F.col("quantidade").isNotNull() & (F.col("quantidade") < 0)).alias("bad_sign"))
 
 
-def parsed_lines(lines: DataFrame, max_weeks: int = MAX_WEEKS) -> DataFrame:
+def parsed_lines(lines: DataFrame, max_weeks: int = MAX_WEEKS, sep: str = SEPARATOR) -> DataFrame:
     """Data lines (line 0 is the header) parsed with their per-check flags."""
-    return parse_lines(lines.where(F.col("line_no") >= 1), max_weeks).drop("line")
+    return parse_lines(lines.where(F.col("line_no") >= 1), max_weeks, sep).drop("line")
 
 
 def _count_if(condition: Column) -> Column:
     return F.sum(F.when(condition, 1).otherwise(0)).cast("long")
 
 
-def submission_figures(lines: DataFrame, max_weeks: int = MAX_WEEKS) -> DataFrame:
+def submission_figures(lines: DataFrame, max_weeks: int = MAX_WEEKS, sep: str = SEPARATOR) -> DataFrame:
     """One row per submission: header verdict, per-check counts and the profile figures.
 
     The header verdict and the line checks come from one aggregation over one
     scan; the duplicate count groups by the full forecast key in a second one.
     """
-    parsed = parse_lines(lines, max_weeks)
+    parsed = parse_lines(lines, max_weeks, sep)
     is_data = F.col("line_no") >= 1
 
     def count_data(flag: str) -> Column:
         return _count_if(is_data & F.col(flag))
 
     counts = parsed.groupBy("submission_id").agg(
-        F.coalesce(F.max(F.when(F.col("line_no") == 0, F.col("line") == F.lit(HEADER))), F.lit(False))
+        F.coalesce(F.max(F.when(F.col("line_no") == 0, F.col("line") == F.lit(sep.join(HEADER_FIELDS)))),
+                   F.lit(False))
         .alias("header_ok"),
         _count_if(is_data).alias("n_rows"),
         count_data("bad_integer").alias("integers"),

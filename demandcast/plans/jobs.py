@@ -38,8 +38,9 @@ def history_from_folder(spark: SparkSession, input_dir: str, year: int = calenda
     return weekly_sales(read_transactions(spark, *typed_transaction_files(spark, input_dir)), year)
 
 
-def validate_files(spark: SparkSession, path: str, max_weeks: int = validation.MAX_WEEKS) -> DataFrame:
-    """``(path, passed, failed_checks)`` per text file under ``path``.
+def validate_files(spark: SparkSession, path: str, max_weeks: int = validation.MAX_WEEKS,
+                   sep: str = validation.SEPARATOR) -> DataFrame:
+    """``(path, passed, failed_checks)`` per text file under ``path`` (a file or a folder of parts).
 
     A missing or unreadable location is a failed result with the check ``file``.
     """
@@ -52,7 +53,7 @@ def validate_files(spark: SparkSession, path: str, max_weeks: int = validation.M
     lines.write.parquet(copy)
     lines = spark.read.parquet(copy)
     files = lines.select("submission_id", "path").distinct()
-    figures = validation.submission_figures(lines.drop("path"), max_weeks)
+    figures = validation.submission_figures(lines.drop("path"), max_weeks, sep)
     return validation.verdicts(figures).join(files, "submission_id").select("path", "passed", "failed_checks")
 
 

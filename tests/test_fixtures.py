@@ -272,3 +272,11 @@ def test_iso_year_filter_and_unique_keys(spark):
     assert require_unique(wk, ["pdv", "produto", "ano_iso", "semana_iso"]) is wk
     with pytest.raises(ValueError, match="2 times"):
         require_unique(wk.unionByName(wk.limit(1)), ["pdv", "produto", "ano_iso", "semana_iso"], "weekly")
+
+
+def test_validation_with_another_separator(spark):
+    lines = _submissions(spark, [["semana,pdv,produto,quantidade", "1,1,10,2", "2,1,10,"],
+                                 ["semana;pdv;produto;quantidade", "1;1;10;2"]])
+    figures = validation.submission_figures(lines, 4, sep=",")
+    got = {r.submission_id: list(r.failed_checks) for r in validation.verdicts(figures).collect()}
+    assert got == {0: ["nulls"], 1: ["header"]}
