@@ -16,6 +16,7 @@ D = dt.date
 
 
 def test_weekly_sales_iso_weeks_and_calendar_year(spark):
+    # Transactions made up for the test.
     rows = [
         (D(2021, 12, 31), 1, 10, 9.0, 90.0),   # previous calendar year: dropped
         (D(2022, 1, 1), 1, 10, 1.0, 10.0),     # belongs to 2021-W52
@@ -168,6 +169,7 @@ def _submissions(spark, files):
 
 
 HEADER = "semana;pdv;produto;quantidade"
+# Forecast files made up for the test, most of them deliberately faulty.
 VALIDATION_CASES = [
     ([HEADER, "1;1;10;0", "4;2;10;7"], []),
     ([HEADER, "1;9007199254740993;10;1"], []),

@@ -35,6 +35,7 @@ def _land(spark, rows, folder):
 
 
 def _row(day, store, product, qty, loaded):
+    """A transaction made up for the test: a January 2022 sale loaded in February."""
     import datetime as dt
 
     return (dt.date(2022, 1, day), store, product, 1, qty, qty, qty, dt.datetime(2022, 2, loaded))
