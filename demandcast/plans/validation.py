@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandcast.operators import scoring, validation
 from demandcast.operators.joins import join_per_key
 from demandcast.plans.forecast import history, pos_transactions
+from demandcast.session import work_dir
 from demandcast.tables import read_table
 
 
@@ -15,8 +16,15 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _figures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The lines and the per-submission figures, written once to the run folder.
+
+    The figures have one row per submission and feed several joins and
+    reports; writing them keeps the line scan and its aggregations to one run.
+    """
     lines = _lines(spark, data_dir)
-    return lines, validation.submission_figures(lines, validation.MAX_WEEKS)
+    path = f"{work_dir(spark, 'submission_figures')}/figures"
+    validation.submission_figures(lines, validation.MAX_WEEKS).write.parquet(path)
+    return lines, spark.read.parquet(path)
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
