@@ -148,3 +148,17 @@ def test_single_file_delivery_is_one_sorted_part(spark, sf0001, tmp_path):
     assert lines[0] == "semana;pdv;produto;quantidade"
     keys = [tuple(int(x) for x in line.split(";")[:3]) for line in lines[1:]]
     assert keys == sorted(keys) and len(keys) == fc.count()
+
+
+def test_ingest_keeps_or_quarantines_every_row(spark, odd_dir, tmp_path):
+    from demandcast.operators.ingest import quarantined_rows
+    from demandcast.plans.jobs import run_ingest
+
+    out = str(tmp_path / "ingest")
+    pos_path, text_path = table_path(odd_dir, "pos_transactions"), table_path(odd_dir, "txn_text_feed")
+    kept = run_ingest(spark, pos_path, text_path, out).count()
+    quarantined = quarantined_rows(spark.read.parquet(out)).toPandas()
+    total = spark.read.parquet(pos_path).count() + spark.read.parquet(text_path).count()
+    assert kept + len(quarantined) == total
+    assert set(quarantined.reason) <= {"missing_date", "bad_date", "null_store", "null_product"}
+    assert quarantined.reason.notna().all()
