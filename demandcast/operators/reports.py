@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.operators.joins import join_per_key
 from demandcast.operators.weekly import SERIES_KEYS, WEEK_KEYS
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -16,9 +17,14 @@ def product_categories(products: DataFrame) -> DataFrame:
         F.min("category").alias("category"))
 
 
-def with_category(weekly: DataFrame, products: DataFrame) -> DataFrame:
-    """Weekly rows labelled with their product's category (null when unknown)."""
-    return weekly.join(product_categories(products), "produto", "left")
+def with_category(frame: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows labelled with their product's category (null when unknown).
+
+    The category table has one row per product and is broadcast after a size
+    check, so a product with a large share of the rows is not shuffled into
+    one task.
+    """
+    return join_per_key(frame, product_categories(products), ["produto"], "left")
 
 
 def series_profile(weekly: DataFrame, axis: DataFrame) -> DataFrame:

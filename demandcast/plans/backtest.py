@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.metrics import metric_columns
-from demandcast.operators import backtest, folds, models
+from demandcast.operators import backtest, folds, models, reports
 from demandcast.operators.weekly import merge_weekly
 from demandcast.plans.forecast import history
 from demandcast.tables import read_table
@@ -73,9 +73,7 @@ def backtest_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     join cannot multiply pairs.
     """
     pairs = backtest.aligned(history(spark, data_dir))
-    categories = read_table(spark, data_dir, "product_dim").groupBy(
-        F.col("internal_product_id").alias("produto")).agg(F.min("category").alias("category"))
-    labelled = pairs.join(categories, "produto", "left")
+    labelled = reports.with_category(pairs, read_table(spark, data_dir, "product_dim"))
     return labelled.groupBy("model", "category").agg(*metric_columns(F.col("y"), F.col("yhat")))
 
 
