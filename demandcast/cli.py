@@ -17,6 +17,7 @@ import sys
 
 from demandcast.plans import backtest, forecast, inputs, jobs, quality, reports, validation
 from demandcast.session import build_session
+from demandcast.sources.outputs import check_replaceable
 
 JOBS = {
     "transactions_in_year": forecast.transactions_in_year,
@@ -114,6 +115,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     result = JOBS[args.job](spark, args.data_dir)
     if args.out:
+        check_replaceable(spark, args.out)
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)

@@ -8,6 +8,7 @@ from demandcast.operators import quality
 from demandcast.operators.weekly import merge_weekly
 from demandcast.session import work_dir
 from demandcast.sources import catalog, dimensions
+from demandcast.sources.outputs import check_replaceable
 from demandcast.tables import read_table
 
 
@@ -36,6 +37,7 @@ def weekly_merge(spark: SparkSession, data_dir: str, out_path: str | None = None
     """Merge the weekly reports of every load into one weekly table, written as Parquet."""
     merged = merge_weekly(read_table(spark, data_dir, "weekly_loads"))
     out_path = out_path or f"{work_dir(spark, 'weekly_merge')}/weekly"
+    check_replaceable(spark, out_path)
     merged.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 

@@ -18,6 +18,7 @@ from demandcast.operators.weekly import weekly_sales
 from demandcast.plans.forecast import forecast_ewma, history
 from demandcast.session import work_dir
 from demandcast.sources.catalog import typed_transaction_files
+from demandcast.sources.outputs import check_replaceable
 from demandcast.sources.delimited import (numbered_lines, read_forecast_csv, read_report_csv,
                                           write_forecast_csv, write_report_csv)
 from demandcast.sources.transactions import POS_SCHEMA, TEXT_FEED_SCHEMA, TRANSACTION_COLUMNS, read_transactions
@@ -67,6 +68,7 @@ def run_weekly_sales_build(spark: SparkSession, input_path: str, out_path: str,
                            year: int = calendar.HISTORY_YEAR) -> DataFrame:
     """Scan the five transaction columns, sum 2022 weekly sales and write them as Parquet."""
     weekly = weekly_sales(read_transactions(spark, input_path), year)
+    check_replaceable(spark, out_path)
     weekly.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
@@ -121,6 +123,7 @@ def run_forecast_both(spark: SparkSession, input_dir: str, out_dir: str, n_weeks
     for frame in results[1:]:
         out = out.unionByName(frame)
     summary_path = f"{out_dir}/summary"
+    check_replaceable(spark, summary_path)
     out.write.mode("overwrite").parquet(summary_path)
     return spark.read.parquet(summary_path)
 
@@ -129,6 +132,7 @@ def run_ingest(spark: SparkSession, pos_path: str, text_path: str, out_dir: str)
     """Ingest both feeds into kept and quarantined rows, written in one pass; returns the kept rows."""
     pos = spark.read.schema(POS_SCHEMA).parquet(pos_path)
     text = spark.read.schema(TEXT_FEED_SCHEMA).parquet(text_path)
+    check_replaceable(spark, out_dir)
     classify_feeds(pos, text).write.mode("overwrite").partitionBy("status").parquet(out_dir)
     return kept_rows(spark.read.parquet(out_dir))
 
@@ -197,12 +201,12 @@ def submission_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "submission_validation_run")
     lines = read_table(spark, data_dir, "submission_lines").select("submission_id", "line_no", "line")
     figures_path = f"{out}/figures"
-    validation.submission_figures(lines).write.mode("overwrite").parquet(figures_path)
+    validation.submission_figures(lines).write.parquet(figures_path)
     figures = spark.read.parquet(figures_path)
-    validation.check_report(figures).write.mode("overwrite").parquet(f"{out}/report")
-    validation.profiles(lines, figures).write.mode("overwrite").parquet(f"{out}/profile")
-    validation.samples(lines, figures).write.mode("overwrite").parquet(f"{out}/sample")
-    validation.verdicts(figures).write.mode("overwrite").parquet(f"{out}/verdicts")
+    validation.check_report(figures).write.parquet(f"{out}/report")
+    validation.profiles(lines, figures).write.parquet(f"{out}/profile")
+    validation.samples(lines, figures).write.parquet(f"{out}/sample")
+    validation.verdicts(figures).write.parquet(f"{out}/verdicts")
     return spark.read.parquet(f"{out}/verdicts")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from demandcast.functions.text import parse_integer
+from demandcast.sources.outputs import check_replaceable
 
 FORECAST_COLUMNS = ["semana", "pdv", "produto", "quantidade"]
 FORECAST_SEPARATOR = ";"
@@ -35,6 +36,7 @@ def write_forecast_csv(forecast: DataFrame, path: str, single_file: bool = False
     ``single_file`` writes one part sorted by step, store and product (one task
     writes it, so keep it for deliveries that must be a single file).
     """
+    check_replaceable(forecast.sparkSession, path)
     out = forecast.select(*[F.col(c).cast("long" if c != "semana" else "int") for c in FORECAST_COLUMNS])
     if single_file:
         out = out.orderBy(*FORECAST_COLUMNS[:3]).coalesce(1)
@@ -55,6 +57,7 @@ def read_forecast_csv(spark: SparkSession, path: str, sep: str = FORECAST_SEPARA
 
 def write_report_csv(frame: DataFrame, path: str) -> None:
     """Write a small report as comma-separated text with a header, as one part."""
+    check_replaceable(frame.sparkSession, path)
     frame.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 

@@ -162,3 +162,19 @@ def test_ingest_keeps_or_quarantines_every_row(spark, odd_dir, tmp_path):
     assert kept + len(quarantined) == total
     assert set(quarantined.reason) <= {"missing_date", "bad_date", "null_store", "null_product"}
     assert quarantined.reason.notna().all()
+
+
+def test_outputs_replace_only_finished_spark_outputs(spark, sf0001, tmp_path):
+    from demandcast.sources.outputs import check_replaceable
+
+    foreign = tmp_path / "notes"
+    foreign.mkdir()
+    (foreign / "keep.txt").write_text("not a job output")
+    fc = forecast.forecast_ewma(spark, sf0001)
+    with pytest.raises(FileExistsError):
+        write_forecast_csv(fc, str(foreign))
+    assert (foreign / "keep.txt").exists()
+    out = str(tmp_path / "predictions")
+    check_replaceable(spark, out)
+    write_forecast_csv(fc, out)
+    write_forecast_csv(fc, out)
