@@ -282,3 +282,27 @@ def test_validation_with_another_separator(spark):
     figures = validation.submission_figures(lines, 4, sep=",")
     got = {r.submission_id: list(r.failed_checks) for r in validation.verdicts(figures).collect()}
     assert got == {0: ["nulls"], 1: ["header"]}
+
+
+def test_catalog_of_a_real_folder(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Files made up for the test: a typed feed, a text-dated feed, dimensions and look-alikes.
+    spark.createDataFrame([(D(2022, 1, 3), 1, 10, 1.0, 1.0)], TRANSACTIONS_SCHEMA).write.parquet(
+        str(folder / "pos.parquet"))
+    spark.createDataFrame([("2022-01-03", 1, 10, 1.0, 1.0)], "transaction_date string, internal_store_id long, "
+                          "internal_product_id long, quantity double, net_value double").write.parquet(
+        str(tmp_path / "text_dir"))
+    text_part = next((tmp_path / "text_dir").glob("part-*.parquet"))
+    (folder / "text.parquet").write_bytes(text_part.read_bytes())
+    pos_part = next((folder / "pos.parquet").glob("part-*.parquet"))
+    (folder / "pos_file.parquet").write_bytes(pos_part.read_bytes())
+    spark.createDataFrame([(1, "01234")], "pdv long, zipcode string").coalesce(1).write.parquet(str(tmp_path / "dim"))
+    (folder / "stores.parquet").write_bytes(next((tmp_path / "dim").glob("part-*.parquet")).read_bytes())
+    (folder / "notes.csv").write_text("a,b\n")
+    (folder / "broken.parquet").write_text("not parquet")
+    kinds = {r.path.rsplit("/", 1)[-1]: r.kind for r in catalog.classify(catalog.list_folder(spark, str(folder))).collect()}
+    assert kinds == {"text.parquet": "transacoes", "pos_file.parquet": "transacoes", "stores.parquet": "dim_pdv",
+                     "broken.parquet": "desconhecido"}
+    typed = catalog.typed_transaction_files(spark, str(folder))
+    assert [p.rsplit("/", 1)[-1] for p in typed] == ["pos_file.parquet"]
