@@ -15,33 +15,37 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "submission_lines").select("submission_id", "line_no", "line")
 
 
-def _figures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The lines and the per-submission figures, written once to the run folder.
+def _figures(spark: SparkSession, data_dir: str, reused: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The lines and the per-submission figures.
 
-    The figures have one row per submission and feed several joins and
-    reports; writing them keeps the line scan and its aggregations to one run.
+    The figures have one row per submission.  Jobs that use them more than once
+    (joins plus reports) get them written once to the run folder, which keeps
+    the line scan and its aggregations to one run; single-use jobs plan them inline.
     """
     lines = _lines(spark, data_dir)
+    figures = validation.submission_figures(lines, validation.MAX_WEEKS)
+    if not reused:
+        return lines, figures
     path = f"{work_dir(spark, 'submission_figures')}/figures"
-    validation.submission_figures(lines, validation.MAX_WEEKS).write.parquet(path)
+    figures.write.parquet(path)
     return lines, spark.read.parquet(path)
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation count of each format check per submission (max 4 steps)."""
-    _, figures = _figures(spark, data_dir)
+    _, figures = _figures(spark, data_dir, reused=False)
     return validation.check_report(figures)
 
 
 def submission_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail per submission with the failing checks in order."""
-    _, figures = _figures(spark, data_dir)
+    _, figures = _figures(spark, data_dir, reused=False)
     return validation.verdicts(figures)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast keys repeated within a submission whose header passes."""
-    lines, figures = _figures(spark, data_dir)
+    lines, figures = _figures(spark, data_dir, reused=False)
     return validation.duplicate_keys(lines, figures)
 
 
