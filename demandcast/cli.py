@@ -29,6 +29,7 @@ JOBS = {
     "forecast_naive4": forecast.forecast_naive4,
     "forecast_model_diff": forecast.forecast_model_diff,
     "forecast_with_dims": forecast.forecast_with_dims,
+    "forecast_holdout_score": forecast.forecast_holdout_score,
     "observed_weeks": backtest.observed_weeks,
     "rolling_origins": backtest.rolling_origins,
     "fold_calendar": backtest.fold_calendar,

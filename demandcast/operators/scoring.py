@@ -64,8 +64,10 @@ def horizon_actuals(transactions: DataFrame, start: dt.date = dt.date(2023, 1, 1
     return keyed.groupBy("semana", *SERIES_KEYS).agg(sum_or_zero(F.col("quantity")).alias("y"))
 
 
-def holdout_scores(rows: DataFrame, submissions: DataFrame, actuals: DataFrame) -> DataFrame:
-    """Per submission, the four metrics over every actual paired with its forecast (0 when absent)."""
+def holdout_scores(rows: DataFrame, submissions: DataFrame, actuals: DataFrame,
+                   key: str = "submission_id") -> DataFrame:
+    """Per submission (or other ``key``), the four metrics over every actual paired with its
+    forecast (0 when absent)."""
     y = F.col("y")
     base = actuals.agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.abs(y)).alias("abs_y"), F.sum(y * y).alias("sq_y"),
@@ -73,12 +75,12 @@ def holdout_scores(rows: DataFrame, submissions: DataFrame, actuals: DataFrame)
         F.count(F.when(y > 0, 1)).alias("n_pos"))
     matched = rows.join(actuals, ["semana", *SERIES_KEYS])
     f = F.col("quantidade").cast("double")
-    corrections = matched.groupBy("submission_id").agg(
+    corrections = matched.groupBy(key).agg(
         F.sum(F.abs(y - f) - F.abs(y)).alias("d_abs"),
         F.sum((y - f) * (y - f) - y * y).alias("d_sq"),
         F.sum(F.when(y > 0, F.abs(f - y) / (y + F.lit(EPS)) - F.abs(y) / (y + F.lit(EPS)))).alias("d_rel"))
     # The actual totals are one row, attached to every submission as one scalar subquery.
-    out = submissions.join(corrections, "submission_id", "left").select(
+    out = submissions.join(corrections, key, "left").select(
         "*", base.select(F.struct("*")).scalar().alias("t"))
     b = {c: F.col(f"t.{c}") for c in ["n", "abs_y", "sq_y", "rel_y", "n_pos"]}
     zero = F.lit(0.0)
@@ -87,7 +89,7 @@ def holdout_scores(rows: DataFrame, submissions: DataFrame, actuals: DataFrame)
     rel_err = F.coalesce(b["rel_y"], zero) + F.coalesce("d_rel", zero)
     n = b["n"].cast("double")
     return out.select(
-        "submission_id",
+        key,
         (abs_err / (F.coalesce(b["abs_y"], zero) + F.lit(EPS))).alias("wmape"),
         F.when(b["n_pos"] > 0, rel_err / b["n_pos"].cast("double")).alias("mape"),
         F.when(n > 0, abs_err / n).alias("mae"),

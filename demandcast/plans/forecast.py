@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions import calendar
 from demandcast.functions.numeric import to_units
-from demandcast.operators import models, weekly
+from demandcast.operators import models, scoring, weekly
 from demandcast.sources.transactions import read_transactions
 from demandcast.sources.transactions import transactions_in_year as in_year
 from demandcast.tables import read_table, table_path
@@ -105,3 +105,24 @@ def forecast_with_dims(spark: SparkSession, data_dir: str) -> DataFrame:
         F.explode(F.sequence(F.lit(1), F.lit(horizon_steps()))).alias("semana"), "pdv", "produto",
         to_units(F.col("q_hat")).alias("quantidade"), "s.premise", "s.categoria_pdv", "s.zipcode",
         "p.category", "p.description")
+
+
+def forecast_holdout_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' January forecasts, fitted on 2022, scored against the actual January weeks.
+
+    Every actual sale of a horizon week is paired with the model's units for
+    that series (0 for a series without history); the four metrics per model.
+    Both models' units come from one pass over each series' history array.
+    """
+    candidates = (models.naive(4), models.ewma_model(0.5))
+    hist = models.series_history(history(spark, data_dir)).select(
+        "pdv", "produto", models.quantities(F.col("h")).alias("xs"))
+    per_model = F.array(*[F.struct(F.lit(m.name).alias("model"), to_units(m.level(F.col("xs"))).alias("q"))
+                          for m in candidates])
+    units = hist.select("pdv", "produto", F.explode(per_model).alias("m"))
+    rows = units.select(F.col("m.model").alias("model"), "pdv", "produto",
+                        F.explode(F.sequence(F.lit(1), F.lit(horizon_steps()))).alias("semana"),
+                        F.col("m.q").alias("quantidade"))
+    names = spark.createDataFrame([(m.name,) for m in candidates], "model string")
+    actuals = scoring.horizon_actuals(pos_transactions(spark, data_dir), n_weeks=horizon_steps())
+    return scoring.holdout_scores(rows, names, actuals, key="model")
