@@ -24,11 +24,14 @@ from demandcast.functions.calendar import HISTORY_YEAR, in_calendar_year, iso_we
 from demandcast.operators.ingest import classify_pos, classify_text
 from demandcast.operators.weekly import WEEKLY_COLUMNS, WEEKLY_KEYS, merge_weekly, weekly_sales
 from demandcast.sources.transactions import POS_SCHEMA, TEXT_FEED_SCHEMA, select_transactions
-from demandcast.streaming.upserts import read_latest, write_batch
+from demandcast.streaming.upserts import batch_writer, read_latest, write_batch
 
 WEEKLY_LOADS_SCHEMA = ("load_id bigint, pdv bigint, produto bigint, ano_iso int, semana_iso int, "
                        "quantidade double, faturamento double, loaded_at timestamp_ntz")
 LEVEL_KEYS = ["pdv", "produto"]
+WEEKLY_VALUES = WEEKLY_COLUMNS[len(WEEKLY_KEYS):]
+# Batches between snapshots of an upserted table.
+COMPACT_EVERY = 20
 
 
 def _read_stream(spark: SparkSession, folder: str, schema, max_files: int | None) -> DataFrame:
@@ -39,9 +42,10 @@ def _read_stream(spark: SparkSession, folder: str, schema, max_files: int | None
     return reader.parquet(folder)
 
 
-def _start(frame: DataFrame, table_path: str, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
+def _start(frame: DataFrame, table_path: str, checkpoint: str, mode: str, available_now: bool,
+           keys: list[str], values: list[str], compact_every: int | None) -> StreamingQuery:
     writer = (frame.writeStream.outputMode(mode)
-              .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, table_path))
+              .foreachBatch(batch_writer(table_path, keys, values, compact_every))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -56,7 +60,8 @@ def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
 
 def weekly_sales_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                         year: int = HISTORY_YEAR, max_files: int | None = None,
-                        available_now: bool = True, allowed_lateness: str | None = None) -> StreamingQuery:
+                        available_now: bool = True, allowed_lateness: str | None = None,
+                        compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep the weekly sales table current from transaction files, late rows included.
 
     By default the weekly sums are a streaming aggregation without a watermark,
@@ -74,19 +79,22 @@ def weekly_sales_stream(spark: SparkSession, source: str, table_path: str, check
         # 1970-01-01 is a Thursday, so a four-day offset starts the windows on Mondays.
         extra = [F.window("event_time", "7 days", "7 days", "4 days")]
     weekly = weekly_sales(rows, year, extra_keys=extra)
-    return _finish(_start(weekly, table_path, checkpoint, "update", available_now), available_now)
+    return _finish(_start(weekly, table_path, checkpoint, "update", available_now, WEEKLY_KEYS,
+                          WEEKLY_VALUES, compact_every), available_now)
 
 
 def weekly_loads_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                        max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                        max_files: int | None = None, available_now: bool = True,
+                        compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Merge weekly reports into the weekly table as each load lands."""
     loads = _read_stream(spark, source, WEEKLY_LOADS_SCHEMA, max_files)
-    return _finish(_start(merge_weekly(loads), table_path, checkpoint, "update", available_now), available_now)
+    return _finish(_start(merge_weekly(loads), table_path, checkpoint, "update", available_now, WEEKLY_KEYS,
+                          WEEKLY_VALUES, compact_every), available_now)
 
 
 def read_weekly_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current weekly table written by a weekly stream."""
-    return read_latest(spark, table_path, WEEKLY_KEYS, WEEKLY_COLUMNS[len(WEEKLY_KEYS):]).select(*WEEKLY_COLUMNS)
+    return read_latest(spark, table_path, WEEKLY_KEYS, WEEKLY_VALUES).select(*WEEKLY_COLUMNS)
 
 
 def _level_updater(alpha: float):
@@ -118,7 +126,7 @@ def _level_updater(alpha: float):
 
 def ewma_level_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                       alpha: float = 0.5, year: int = HISTORY_YEAR, max_files: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep each series' EWMA level current as transactions land, late rows revising it."""
     rows = select_transactions(_read_stream(spark, source, POS_SCHEMA, max_files))
     rows = rows.where(in_calendar_year(F.col("transaction_date"), year)
@@ -131,7 +139,8 @@ def ewma_level_stream(spark: SparkSession, source: str, table_path: str, checkpo
     levels = keyed.groupBy(*LEVEL_KEYS).applyInPandasWithState(
         _level_updater(alpha), "pdv long, produto long, q_hat double",
         "weeks array<int>, sums array<double>", "update", "NoTimeout")
-    return _finish(_start(levels, table_path, checkpoint, "update", available_now), available_now)
+    return _finish(_start(levels, table_path, checkpoint, "update", available_now, LEVEL_KEYS, ["q_hat"],
+                          compact_every), available_now)
 
 
 def read_level_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Upsert-by-key tables fed by streaming micro-batches.
 
-``write_batch`` stores one micro-batch's changed rows under ``batch_id=<n>``;
+``write_batch`` stores one micro-batch's changed rows under ``changes/batch_id=<n>``;
 rerunning the same batch overwrites exactly that partition.  ``read_latest``
 resolves the current table: per key, the values of the highest batch id.
-``compact`` writes that resolved table as a new snapshot, after which readers
-only need the batches that follow it.
+
+``compact`` writes the resolved table as ``snapshots/upto=<n>`` (n = the last
+batch it covers).  Readers then take the newest snapshot and only the batches
+after it, both selected by partition pruning, so reading stays proportional to
+the table plus recent changes however many batches have run.  Nothing is
+deleted; older snapshots and batches can be removed by retention outside the job.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch_id"
+UPTO = "upto"
 
 
 def write_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
@@ -25,23 +30,40 @@ def write_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
      .partitionBy(BATCH).parquet(f"{table_path}/changes"))
 
 
-def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str],
-                values: Sequence[str]) -> DataFrame:
-    """The current table: for every key, the values written by the latest batch."""
+def _resolved(spark: SparkSession, table_path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the latest ``values`` and the batch that wrote them."""
     changes = spark.read.parquet(f"{table_path}/changes")
     try:
-        snapshot = spark.read.parquet(f"{table_path}/snapshot")
-        upto = snapshot.agg(F.max(BATCH)).scalar()
-        changes = changes.where(F.col(BATCH) > upto).unionByName(snapshot)
+        snapshots = spark.read.parquet(f"{table_path}/snapshots")
+        newest = snapshots.agg(F.max(UPTO)).scalar()
+        snapshot = snapshots.where(F.col(UPTO) == newest).drop(UPTO)
+        changes = changes.where(F.col(BATCH) > newest).unionByName(snapshot)
     except AnalysisException:
         pass
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in [*values, BATCH]])
+
+
+def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str],
+                values: Sequence[str]) -> DataFrame:
+    """The current table: for every key, the values written by the latest batch."""
+    return _resolved(spark, table_path, keys, values).drop(BATCH)
 
 
 def compact(spark: SparkSession, table_path: str, keys: Sequence[str], values: Sequence[str],
-            snapshot_path: str) -> None:
-    """Write the resolved table (with its batch id) to a new snapshot folder."""
-    changes = spark.read.parquet(f"{table_path}/changes")
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("v"))
-    latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in [*values, BATCH]]).write.parquet(snapshot_path)
+            upto: int) -> None:
+    """Write the table resolved through batch ``upto`` as a new snapshot partition."""
+    resolved = _resolved(spark, table_path, keys, values).where(F.col(BATCH) <= upto)
+    (resolved.withColumn(UPTO, F.lit(int(upto)).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(UPTO).parquet(f"{table_path}/snapshots"))
+
+
+def batch_writer(table_path: str, keys: Sequence[str] | None = None, values: Sequence[str] | None = None,
+                 compact_every: int | None = None):
+    """A ``foreachBatch`` function: store the batch, and compact every ``compact_every`` batches."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, table_path)
+        if compact_every and keys and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table_path, keys, values or [], batch_id)
+    return write

@@ -21,11 +21,15 @@ def test_compaction_keeps_the_resolved_table(spark, tmp_path):
     write_batch(spark.createDataFrame([(1, 1.0), (2, 2.0)], SCHEMA), 0, table)
     write_batch(spark.createDataFrame([(2, 7.0)], SCHEMA), 1, table)
     before = read_latest(spark, table, ["k"], ["v"]).toPandas()
-    compact(spark, table, ["k"], ["v"], f"{table}/snapshot")
-    write_batch(spark.createDataFrame([(3, 3.0)], SCHEMA), 2, table)
+    compact(spark, table, ["k"], ["v"], 1)
+    write_batch(spark.createDataFrame([(3, 3.0), (1, 9.0)], SCHEMA), 2, table)
     after = read_latest(spark, table, ["k"], ["v"]).toPandas()
-    assert_same_rows(after[after.k != 3].reset_index(drop=True), before)
-    assert sorted(after.k) == [1, 2, 3]
+    assert sorted(map(tuple, after.itertuples(index=False))) == [(1, 9.0), (2, 7.0), (3, 3.0)]
+    compact(spark, table, ["k"], ["v"], 2)
+    again = read_latest(spark, table, ["k"], ["v"]).toPandas()
+    assert_same_rows(again, after)
+    assert spark.read.parquet(f"{table}/snapshots").select("upto").distinct().count() == 2
+    assert sorted(map(tuple, before.itertuples(index=False))) == [(1, 1.0), (2, 7.0)]
 
 
 def _land(spark, rows, folder):
@@ -62,9 +66,10 @@ def test_weekly_stream_restart_counts_each_file_once(spark, tmp_path):
 
     base = str(tmp_path)
     _land(spark, [_row(3, 1, 1, 1.0, 1), _row(4, 1, 1, 2.0, 1), _row(3, None, 1, 5.0, 1)], f"{base}/in/a")
-    jobs.weekly_sales_stream(spark, f"{base}/in", f"{base}/t", f"{base}/c")
-    jobs.weekly_sales_stream(spark, f"{base}/in", f"{base}/t", f"{base}/c")
+    run = dict(compact_every=1)
+    jobs.weekly_sales_stream(spark, f"{base}/in", f"{base}/t", f"{base}/c", **run)
+    jobs.weekly_sales_stream(spark, f"{base}/in", f"{base}/t", f"{base}/c", **run)
     _land(spark, [_row(5, 1, 1, 4.0, 3), _row(3, 1, 1, 1.0, 3)], f"{base}/in/b")
-    jobs.weekly_sales_stream(spark, f"{base}/in", f"{base}/t", f"{base}/c")
+    jobs.weekly_sales_stream(spark, f"{base}/in", f"{base}/t", f"{base}/c", **run)
     got = [tuple(r) for r in jobs.read_weekly_table(spark, f"{base}/t").collect()]
     assert got == [(1, 1, 2022, 1, 8.0, 8.0)]
