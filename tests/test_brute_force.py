@@ -98,3 +98,24 @@ def test_levels_match_plain_python(spark):
         assert all(ewma[s] == python_levels(series, alpha)[0] for s, series in expected.items())
     naive = {r.pdv: r.q_hat for r in models.level_naive(wk).collect()}
     assert all(naive[s] == python_levels(series, 0.5)[1] for s, series in expected.items())
+
+
+def numpy_origins(n_weeks, horizon, n_folds, m=16):
+    import numpy as np
+
+    end = max(n_weeks - horizon, m + 1)
+    return [int(o) for o in np.linspace(m, end - 1, num=min(n_folds, max(1, end - m)), dtype=int)]
+
+
+def test_fold_origins_match_linspace(spark):
+    from pyspark.sql import functions as F
+
+    from demandcast.operators.folds import _fold_structs
+
+    counts = spark.range(1, 81).select(F.col("id").cast("int").alias("n"))
+    for horizon in range(1, 7):
+        for n_folds in range(1, 9):
+            got = {r.n: [f.origin_idx for f in r.folds] for r in counts.select(
+                "n", _fold_structs(F.col("n"), horizon, n_folds, 16).alias("folds")).collect()}
+            for n in range(1, 81):
+                assert got[n] == numpy_origins(n, horizon, n_folds), (n, horizon, n_folds)
