@@ -119,3 +119,49 @@ def test_fold_origins_match_linspace(spark):
                 "n", _fold_structs(F.col("n"), horizon, n_folds, 16).alias("folds")).collect()}
             for n in range(1, 81):
                 assert got[n] == numpy_origins(n, horizon, n_folds), (n, horizon, n_folds)
+
+
+def python_checks(lines, max_weeks=4):
+    """Violation counts of the six checks for one file (header first), or None past a bad header."""
+    header_ok = bool(lines) and lines[0] == "semana;pdv;produto;quantidade"
+    if not header_ok:
+        return {"header": 1}
+    counts = {"header": 0, "integers": 0, "nulls": 0, "step_range": 0, "sign": 0}
+    keys = {}
+    for line in lines[1:]:
+        fields = line.split(";")
+        values = [python_integer(f) for f in fields]
+        blank = [f.strip(WHITE) == "" for f in fields]
+        counts["integers"] += len(fields) != 4 or any(not b and v is None for b, v in zip(blank, values))
+        counts["nulls"] += any(blank)
+        if values[0] is not None and not 1 <= values[0] <= max_weeks:
+            counts["step_range"] += 1
+        if len(values) >= 4 and values[3] is not None and values[3] < 0:
+            counts["sign"] += 1
+        if len(values) >= 3 and None not in values[:3]:
+            keys[tuple(values[:3])] = keys.get(tuple(values[:3]), 0) + 1
+    counts["duplicate_keys"] = sum(c - 1 for c in keys.values())
+    return counts
+
+
+def test_validation_checks_match_plain_python(spark):
+    from demandcast.operators import validation
+
+    rng = random.Random(17)
+    # Submission files made up for the test, many of them deliberately faulty.
+    fields = ["1", "2", "4", "5", "0", "-1", "01", "3.0", "2.5", "", " ", "x", "9" * 20, "7", "10"]
+    files = []
+    for _ in range(80):
+        header = rng.choice(["semana;pdv;produto;quantidade"] * 4 + ["semana,pdv,produto,quantidade",
+                                                                     "pdv;semana;produto;quantidade"])
+        body = [";".join(rng.choice(fields) for _ in range(rng.choice([4, 4, 4, 3, 5])))
+                for _ in range(rng.randint(0, 12))]
+        files.append([header] + body)
+    rows = [(sid, i, line) for sid, lines in enumerate(files) for i, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, "submission_id long, line_no int, line string")
+    report = validation.check_report(validation.submission_figures(lines)).collect()
+    got = {}
+    for r in report:
+        if r.violations is not None:
+            got.setdefault(r.submission_id, {})[r.check_name] = r.violations
+    assert got == {sid: python_checks(lines) for sid, lines in enumerate(files)}
