@@ -165,3 +165,50 @@ def test_validation_checks_match_plain_python(spark):
         if r.violations is not None:
             got.setdefault(r.submission_id, {})[r.check_name] = r.violations
     assert got == {sid: python_checks(lines) for sid, lines in enumerate(files)}
+
+
+def pandas_backtest(weekly, horizon=4, n_folds=6, m=16, alpha=0.5):
+    """Fold scores computed fold by fold with pandas, the single-machine way."""
+    import numpy as np
+    import pandas as pd
+
+    weeks = sorted(set(zip(weekly.ano_iso, weekly.semana_iso)))
+    index = {w: i for i, w in enumerate(weeks)}
+    weekly = weekly.assign(idx=[index[w] for w in zip(weekly.ano_iso, weekly.semana_iso)])
+    rows = []
+    for fold, origin in enumerate(numpy_origins(len(weeks), horizon, n_folds, m), start=1):
+        train = weekly[weekly.idx <= origin].sort_values("idx")
+        test = weekly[(weekly.idx > origin) & (weekly.idx <= origin + horizon)]
+        for name, level in (("naive4", lambda xs: sum(xs[-4:]) / len(xs[-4:])),
+                            ("ewma_a0.5", lambda xs: python_levels(list(enumerate(xs)), alpha)[0])):
+            fc = {k: max(int(np.rint(level(list(g.quantidade)))), 0)
+                  for k, g in train.groupby(["pdv", "produto"])}
+            y = test.quantidade.to_numpy()
+            f = np.array([fc.get(k, 0) for k in zip(test.pdv, test.produto)], dtype=float)
+            if len(y) == 0:
+                continue
+            pos = y > 0
+            rows.append({"fold": fold, "model": name,
+                         "wmape": np.abs(y - f).sum() / (np.abs(y).sum() + 1e-8),
+                         "mape": np.mean(np.abs((f[pos] - y[pos]) / (y[pos] + 1e-8))) if pos.any() else None,
+                         "mae": np.mean(np.abs(y - f)), "rmse": float(np.sqrt(np.mean((y - f) ** 2))),
+                         "n_rows": len(y)})
+    return pd.DataFrame(rows)
+
+
+def test_backtest_matches_fold_by_fold_pandas(spark):
+    from demandcast.operators import backtest
+    from tests.compare import assert_same_rows
+
+    rng = random.Random(23)
+    rows = []
+    # Weekly sales made up for the test: sparse series, gaps, returns and a week nobody sells in.
+    for s in range(60):
+        for w in rng.sample([w for w in range(1, 53) if w != 30], rng.randint(1, 30)):
+            rows.append((s % 7, s, 2022, w, rng.choice([0.0, -2.0, 1.5, float(rng.randint(1, 30))]), 0.0))
+    wk = spark.createDataFrame(rows, "pdv long, produto long, ano_iso int, semana_iso int, "
+                                     "quantidade double, faturamento double")
+    got = backtest.scores(backtest.aligned(wk)).toPandas()
+    want = pandas_backtest(wk.toPandas())
+    cols = ["fold", "model", "wmape", "mape", "mae", "rmse", "n_rows"]
+    assert_same_rows(got[cols], want[cols])
