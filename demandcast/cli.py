@@ -2,11 +2,15 @@
 
     python -m demandcast JOB DATA_DIR [--out PATH] [--show N] [--master URL]
     python -m demandcast validate PATH [--weeks 4] [--sep ';']
+    python -m demandcast forecast DATA_DIR --out PATH [--weeks 4] [--model ewma|naive4] [--alpha 0.5]
+    python -m demandcast backtest DATA_DIR --out DIR [--horizon 4] [--folds 6] [--alpha 0.5]
 
 ``DATA_DIR`` holds ``<table>.parquet`` for the tables the job reads.  With
 ``--out`` the result is written as Parquet; otherwise the first ``--show`` rows
 are printed.  ``validate`` checks a forecast file (or folder of parts) and
-exits with status 1 when a file fails.  ``python -m demandcast --list`` lists
+exits with status 1 when a file fails.  ``forecast`` writes the delivery file
+for the transaction input found in ``DATA_DIR``; ``backtest`` writes the fold
+report and the ranked summary to ``DIR`` and prints the summary.  ``python -m demandcast --list`` lists
 the jobs.
 """
 
@@ -15,6 +19,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from demandcast.operators import models
 from demandcast.plans import backtest, forecast, inputs, jobs, quality, reports, validation
 from demandcast.session import build_session
 from demandcast.sources.outputs import check_replaceable
@@ -101,7 +106,23 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true")
     parser.add_argument("--weeks", type=int, default=4)
     parser.add_argument("--sep", default=";")
+    parser.add_argument("--model", choices=["ewma", "naive4"], default="ewma")
+    parser.add_argument("--alpha", type=float, default=0.5)
+    parser.add_argument("--horizon", type=int, default=4)
+    parser.add_argument("--folds", type=int, default=6)
     args = parser.parse_args(argv)
+    if args.job in ("forecast", "backtest") and args.data_dir:
+        if not args.out:
+            parser.error(f"{args.job} needs --out")
+        spark = build_session(master=args.master)
+        if args.job == "forecast":
+            model = models.ewma_model(args.alpha) if args.model == "ewma" else models.naive(4)
+            written = jobs.run_forecast(spark, args.data_dir, args.out, model, n_weeks=args.weeks)
+            print(f"{args.out}: {written.count()} rows")
+        else:
+            jobs.run_backtest(spark, args.data_dir, args.out, horizon=args.horizon, n_folds=args.folds,
+                              alpha=args.alpha).orderBy("rank").show(truncate=False)
+        return 0
     if args.job == "validate" and args.data_dir:
         spark = build_session(master=args.master)
         verdicts = jobs.validate_files(spark, args.data_dir, args.weeks, args.sep).collect()
