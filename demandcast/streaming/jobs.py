@@ -74,7 +74,8 @@ def weekly_sales_stream(spark: SparkSession, source: str, table_path: str, check
     rows = select_transactions(_read_stream(spark, source, POS_SCHEMA, max_files))
     extra = []
     if allowed_lateness:
-        rows = rows.withColumn("event_time", F.col("transaction_date").cast("timestamp"))
+        # Midnight UTC of the sale date, whatever the session time zone, so windows align with ISO weeks.
+        rows = rows.withColumn("event_time", F.timestamp_seconds(F.unix_date("transaction_date") * 86400))
         rows = rows.withWatermark("event_time", allowed_lateness)
         # 1970-01-01 is a Thursday, so a four-day offset starts the windows on Mondays.
         extra = [F.window("event_time", "7 days", "7 days", "4 days")]
