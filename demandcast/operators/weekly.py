@@ -64,3 +64,18 @@ def merge_weekly(*tables: DataFrame) -> DataFrame:
     return stacked.groupBy(*WEEKLY_KEYS).agg(
         sum_or_zero(F.col("quantidade")).alias("quantidade"),
         sum_or_zero(F.col("faturamento")).alias("faturamento"))
+
+
+def save_bucketed(weekly: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Write the weekly table bucketed and sorted by series, registered as ``table`` at ``path``.
+
+    Jobs that group or join the table by store and product (levels, forecasts,
+    backtests) then read co-located buckets and skip that shuffle.  With a
+    shared metastore the table outlives the session; ``path`` holds the data.
+    """
+    from demandcast.sources.outputs import check_replaceable
+
+    check_replaceable(weekly.sparkSession, path)
+    (weekly.select(*WEEKLY_COLUMNS).write.mode("overwrite").bucketBy(buckets, *SERIES_KEYS)
+     .sortBy(*WEEKLY_KEYS).option("path", path).saveAsTable(table))
+    return weekly.sparkSession.table(table)

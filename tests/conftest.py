@@ -9,7 +9,8 @@ from demandcast.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", app_name="demandcast-tests", shuffle_partitions=8,
-                            extra_conf={"spark.driver.memory": "8g"})
+                            extra_conf={"spark.driver.memory": "8g",
+                                        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="demandcast-wh-")})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="demandcast-tests-"))
     session.sparkContext.setLogLevel("ERROR")

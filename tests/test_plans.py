@@ -49,3 +49,15 @@ def test_top_n_per_series_limits_before_the_shuffle(spark, sf0001):
 def test_sample_limits_each_submission_before_the_shuffle(spark, sf0001):
     plan = plan_of(validation.forecast_sample(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_bucketed_weekly_table_skips_the_series_shuffle(spark, sf0001, tmp_path):
+    from demandcast.operators import models, weekly
+    from tests.compare import assert_same_rows
+
+    table = weekly.save_bucketed(forecast.history(spark, sf0001), "weekly_bucketed_test",
+                                 str(tmp_path / "weekly"), 8)
+    levels = models.level_ewma(table)
+    assert "Exchange" not in plan_of(levels)
+    assert_same_rows(levels.toPandas(), models.level_ewma(forecast.history(spark, sf0001)).toPandas())
+    spark.sql("DROP TABLE weekly_bucketed_test")
