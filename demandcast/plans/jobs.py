@@ -2,8 +2,9 @@
 
 Each ``run_*`` function takes explicit input and output locations; the
 ``(spark, data_dir)`` jobs below them pick a fresh run folder under the
-session's shared checkpoint folder.  Writes use overwrite mode, so a rerun on
-the same output path replaces the previous result.
+session's shared checkpoint folder.  A rerun on the same output path replaces
+the previous result; a path is only replaced when it is absent or a finished
+Spark output (see ``demandcast.sources.outputs``).
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from demandcast.operators.weekly import weekly_sales
 from demandcast.plans.forecast import forecast_ewma, history
 from demandcast.session import work_dir
 from demandcast.sources.catalog import typed_transaction_files
-from demandcast.sources.outputs import check_replaceable
 from demandcast.sources.delimited import (numbered_lines, read_forecast_csv, read_report_csv,
                                           write_forecast_csv, write_report_csv)
+from demandcast.sources.outputs import check_replaceable
 from demandcast.sources.transactions import POS_SCHEMA, TEXT_FEED_SCHEMA, TRANSACTION_COLUMNS, read_transactions
 from demandcast.tables import read_table, table_path
 
@@ -58,8 +59,10 @@ def validate_files(spark: SparkSession, path: str, max_weeks: int = validation.M
     return validation.verdicts(figures).join(files, "submission_id").select("path", "passed", "failed_checks")
 
 
-def require_valid(spark: SparkSession, path: str, max_weeks: int = validation.MAX_WEEKS) -> None:
-    failing = validate_files(spark, path, max_weeks).where(~F.col("passed")).limit(1).collect()
+def require_valid(spark: SparkSession, path: str, max_weeks: int = validation.MAX_WEEKS,
+                  sep: str = validation.SEPARATOR) -> None:
+    """Raise ``ValidationFailed`` naming the first file under ``path`` that fails a check."""
+    failing = validate_files(spark, path, max_weeks, sep).where(~F.col("passed")).limit(1).collect()
     if failing:
         raise ValidationFailed(f"{failing[0]['path']} fails {', '.join(failing[0]['failed_checks'])}")
 
