@@ -306,3 +306,15 @@ def test_catalog_of_a_real_folder(spark, tmp_path):
                      "broken.parquet": "desconhecido"}
     typed = catalog.typed_transaction_files(spark, str(folder))
     assert [p.rsplit("/", 1)[-1] for p in typed] == ["pos_file.parquet"]
+
+
+def test_forecast_input_needs_a_typed_date(spark, tmp_path):
+    folder = tmp_path / "only_text"
+    folder.mkdir()
+    # A text-dated transaction export made up for the test.
+    spark.createDataFrame([("2022-01-03", 1, 10, 1.0, 1.0)], "transaction_date string, internal_store_id long, "
+                          "internal_product_id long, quantity double, net_value double").coalesce(1).write.parquet(
+        str(tmp_path / "text_dir"))
+    (folder / "text.parquet").write_bytes(next((tmp_path / "text_dir").glob("part-*.parquet")).read_bytes())
+    with pytest.raises(FileNotFoundError, match="typed sale date"):
+        catalog.typed_transaction_files(spark, str(folder))
