@@ -66,22 +66,34 @@ def table_size(n_bytes: int) -> int:
     return max(BLOCK_BYTES, 1 << int(n_bytes).bit_length())
 
 
-def split(texts: Sequence[bytes]) -> Words:
-    """The words of UTF-8 ``texts``; A-Z is lower-cased."""
-    data = LOWER[np.frombuffer(b" ".join(texts) + b" ", np.uint8)]
-    inside = IN_WORD[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+def edges(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of True begin and end; the last value must be False."""
+    turns = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     if inside[0]:
-        edges = np.concatenate(([0], edges))
-    starts, ends = edges[::2], edges[1::2]
+        turns = np.concatenate(([0], turns))
+    return turns[::2], turns[1::2]
+
+
+def joined(texts: Sequence[bytes]) -> np.ndarray:
+    """The lower-cased bytes of all texts, each followed by a space."""
+    return LOWER[np.frombuffer(b" ".join(texts) + b" ", np.uint8)]
+
+
+def spans(texts: Sequence[bytes], data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Words:
+    """Byte ranges of ``data``, which is ``joined(texts)``, as words."""
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     bounds = np.concatenate(([0], np.searchsorted(starts, text_ends)))
-    up = powers(table_size(len(data)))[0]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(table_size(len(data)))[0][: len(data)], out=sums[1:])
     return Words(data, starts, ends, bounds, sums)
 
 
+def split(texts: Sequence[bytes]) -> Words:
+    """The words of UTF-8 ``texts``; A-Z is lower-cased."""
+    data = joined(texts)
+    return spans(texts, data, *edges(IN_WORD[data]))
+
+
 def blocks(texts: Sequence[bytes], size: int = BLOCK_BYTES - 1) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` that hold about ``size`` bytes each; a longer text stands alone."""
     first, held = 0, 0
