@@ -167,10 +167,12 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS,
     worded = known.where("size > 0")
     sets = worded.groupBy("set_key").agg(F.min("doc_id").alias("same_id"))
     members = stored(worded.select("doc_id", "set_key").join(sets, "set_key").select("doc_id", "same_id"), "set-members")
-    single = worded.join(members.where("doc_id = same_id").select("doc_id"), "doc_id", "left_semi")
+    single = worded.select("doc_id", "size", "bands").join(members.where("doc_id = same_id").select("doc_id"), "doc_id", "left_semi")
     in_bands = single.select("doc_id", "size", F.posexplode("bands").alias("band", "key"))
     shared = in_bands.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").select("band", "key")
     buckets = stored(in_bands.join(shared, ["band", "key"]).select(F.xxhash64("band", "key").alias("bucket"), "doc_id", "size"), "buckets")
+    # The sets are wide: they move once, and only those of documents that share a bucket are used again.
+    compared = stored(known.select("doc_id", "elements").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "compared-sets")
     links, roots = None, None
     for number in range(rounds):
         # The first leader is the same in all bands of a group, so most pairs coincide.
@@ -182,7 +184,7 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS,
         pairs = held.join(leaders.select("bucket", "l"), "bucket").where(
             (F.col("root") != F.col("l.root")) & (F.least("size", "l.size") >= threshold * F.greatest("size", "l.size")))
         pairs = pairs.select(F.least("doc_id", "l.doc_id").alias("a"), F.greatest("doc_id", "l.doc_id").alias("b")).distinct()
-        found = stored(similar(pairs, single, threshold), "similar")
+        found = stored(similar(pairs, compared, threshold), "similar")
         if number and found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
