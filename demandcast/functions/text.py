@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 # a '.' followed only by zeros ('3.0'), surrounding white space ignored.
 INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 
-# A text date: 'YYYY-MM-DD', optionally followed by a space and a time.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+# A text date: 'YYYY-MM-DD', optionally followed by a space and a time of day.
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$"
 
 
 # Characters counted as surrounding white space.

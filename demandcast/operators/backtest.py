@@ -111,7 +111,7 @@ def cold_starts(weekly: DataFrame, horizon: int = HORIZON, n_folds: int = N_FOLD
 def unscored(weekly: DataFrame, models: Sequence[Model] = DEFAULT_MODELS, horizon: int = HORIZON,
              n_folds: int = N_FOLDS, min_train_weeks: int = MIN_TRAIN_WEEKS) -> DataFrame:
     """Per fold and model: forecast rows, the ones without an actual, and their units."""
-    fs = fold_series(weekly, horizon, n_folds, min_train_weeks).where(F.size("train") > 0)
+    fs = fold_series(weekly, horizon, n_folds, min_train_weeks).where((F.size("train") > 0) & (F.col("n_test_weeks") > 0))
     per = fs.select("fold", "n_test_weeks", (F.col("n_test_weeks") - F.size("test")).alias("gap"),
                     F.explode(_model_forecasts(models)).alias("m"))
     return per.groupBy(F.col("fold").cast("int").alias("fold"), F.col("m.model").alias("model")).agg(

@@ -1,4 +1,4 @@
-"""Joins against a per-key side whose size is checked before it is broadcast."""
+"""Checks that a table can serve as the unique side of a join."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def join_per_key(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` to ``small`` (one row per key), broadcasting ``small`` only when it is small.
-
-    The row count of ``small`` is measured first.  Within the bound, ``small`` is
-    broadcast, so a key holding a large share of ``big`` never lands in one task.
-    Beyond it, the join shuffles and adaptive execution splits skewed partitions.
-    """
-    n_rows = small.count()
-    if n_rows <= max_broadcast_rows:
-        return big.join(F.broadcast(small), list(on), how)
-    return big.join(small, list(on), how)
-
 
 def duplicate_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys occurring on two or more rows, with ``copies``; nulls compare equal."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.operators.joins import join_per_key
 from demandcast.operators.weekly import SERIES_KEYS, WEEK_KEYS
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -24,7 +23,7 @@ def with_category(frame: DataFrame, products: DataFrame) -> DataFrame:
     check, so a product with a large share of the rows is not shuffled into
     one task.
     """
-    return join_per_key(frame, product_categories(products), ["produto"], "left")
+    return frame.join(product_categories(products), ["produto"], "left")
 
 
 def series_profile(weekly: DataFrame, axis: DataFrame) -> DataFrame:

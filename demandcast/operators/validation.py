@@ -33,7 +33,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.text import is_blank, parse_integer
-from demandcast.operators.joins import join_per_key
 
 HEADER_FIELDS = ["semana", "pdv", "produto", "quantidade"]
 HEADER = ";".join(HEADER_FIELDS)
@@ -205,7 +204,7 @@ def _equals(name: str):
     return lambda h: h == F.lit(name)
 
 
-def parse_submissions(lines: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def parse_submissions(lines: DataFrame) -> DataFrame:
     """Every data line as typed fields bound by the file's own header, with a ``corrupt`` flag.
 
     A header naming each expected column exactly once binds fields by its
@@ -227,8 +226,7 @@ def parse_submissions(lines: DataFrame, max_broadcast_rows: int | None = None) -
         *[positions[n].alias(f"p_{n}") for n in HEADER_FIELDS])
     data = lines.where(F.col("line_no") >= 1).select(
         "submission_id", "line_no", F.split(F.col("line"), SEPARATOR, -1).alias("fields"))
-    joined = join_per_key(data, headers, ["submission_id"], "left",
-                          **({"max_broadcast_rows": max_broadcast_rows} if max_broadcast_rows else {}))
+    joined = data.join(headers, ["submission_id"], "left")
     usable_col = F.coalesce(F.col("usable"), F.lit(False))
     bound = {n: F.try_element_at(F.col("fields"), F.col(f"p_{n}")) for n in HEADER_FIELDS}
     values = {n: F.when(usable_col, parse_integer(bound[n])) for n in HEADER_FIELDS}

@@ -6,7 +6,7 @@ WITH feeds AS (
   UNION ALL
   SELECT transaction_date,
          CASE WHEN regexp_full_match(trim(transaction_date, E' \t\n\r\x0b\x0c'),
-                                     '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?')
+                                     '[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?')
               THEN try_cast(substr(trim(transaction_date, E' \t\n\r\x0b\x0c'), 1, 10) AS DATE) END,
          internal_store_id, internal_product_id, quantity, net_value, 'text'
   FROM txn_text_feed

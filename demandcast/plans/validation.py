@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.operators import scoring, validation
-from demandcast.operators.joins import join_per_key
 from demandcast.plans.forecast import history, pos_transactions
 from demandcast.session import work_dir
 from demandcast.tables import read_table
@@ -73,14 +72,9 @@ def submission_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid_rows(lines: DataFrame, figures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed rows of the passing submissions, and their ids.
-
-    The id list has one row per submission; it is broadcast after a size check,
-    so a submission holding a large share of all lines is never shuffled into
-    one task by this join.
-    """
+    """Parsed rows of the passing submissions, and their ids (one row per submission)."""
     valid = validation.passing(figures)
-    rows = join_per_key(validation.parsed_lines(lines), valid, ["submission_id"], "left_semi").select(
+    rows = validation.parsed_lines(lines).join(valid, ["submission_id"], "left_semi").select(
         "submission_id", "semana", "pdv", "produto", "quantidade")
     return rows, valid
 

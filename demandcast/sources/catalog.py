@@ -122,14 +122,22 @@ def _footer_reader():
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, columns, date_type)`` for the Parquet files directly in a folder.
+    """``(path, columns, date_type)`` for the Parquet tables directly in a folder.
 
-    Only the file listing is read by Spark; each footer is read by an executor.
-    ``date_type`` is the Arrow type of ``transaction_date`` when the file has one.
+    A table is one file, or a folder of part files that Spark has written; such a folder
+    is one row.  Only the file listing is read by Spark; each footer is read by an executor.
+    ``date_type`` is the Arrow type of ``transaction_date`` when the table has one.
     """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = system.makeQualified(root).toString().rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{PARQUET_SUFFIX}")
-             .load(folder).select("path"))
-    return files.mapInPandas(_footer_reader(), "path string, columns array<string>, date_type string")
+             .option("recursiveFileLookup", "true").load(folder).select("path"))
+    footers = files.mapInPandas(_footer_reader(), "path string, columns array<string>, date_type string")
+    inner = F.substr("path", F.lit(len(prefix) + 1))
+    table = F.concat(F.lit(prefix), F.substring_index(inner, "/", 1))
+    first = F.min_by(F.struct("columns", "date_type"), F.struct(F.col("columns").isNull(), F.col("path"))).alias("f")
+    return footers.groupBy(table.alias("path")).agg(first).select("path", "f.columns", "f.date_type")
 
 
 def typed_transaction_files(spark: SparkSession, folder: str) -> list[str]:

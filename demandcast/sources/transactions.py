@@ -7,6 +7,8 @@ with explicit column lists so the Parquet scan prunes everything else.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,10 +76,15 @@ def select_transactions(raw: DataFrame) -> DataFrame:
 
 
 def read_transactions(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read one or more transaction files (every file of the kind) as five typed columns."""
+    """Read one or more transaction tables as five typed columns; their date types may differ."""
     if not paths:
         raise FileNotFoundError("no transaction input found")
-    return select_transactions(spark.read.parquet(*paths))
+    alike: dict[str, list[str]] = {}
+    for path in paths:
+        schema = spark.read.parquet(path).schema
+        kind = schema["transaction_date"].dataType.simpleString() if "transaction_date" in schema.names else ""
+        alike.setdefault(kind, []).append(path)
+    return reduce(DataFrame.unionByName, [select_transactions(spark.read.parquet(*group)) for group in alike.values()])
 
 
 def transactions_in_year(transactions: DataFrame, year: int = 2022) -> DataFrame:

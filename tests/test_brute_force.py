@@ -100,14 +100,14 @@ def test_levels_match_plain_python(spark):
     assert all(naive[s] == python_levels(series, 0.5)[1] for s, series in expected.items())
 
 
-def numpy_origins(n_weeks, horizon, n_folds, m=16):
-    import numpy as np
-
-    end = max(n_weeks - horizon, m + 1)
-    return [int(o) for o in np.linspace(m, end - 1, num=min(n_folds, max(1, end - m)), dtype=int)]
+def even_origins(n_weeks, horizon, n_folds, first=16):
+    """Origins in whole steps: from the first allowed week to the last with a full test window."""
+    span = max(n_weeks - horizon - 1 - first, 0)
+    gaps = min(n_folds - 1, span)
+    return [first + fold * span // gaps for fold in range(gaps + 1)] if gaps else [first]
 
 
-def test_fold_origins_match_linspace(spark):
+def test_fold_origins_are_evenly_spaced(spark):
     from pyspark.sql import functions as F
 
     from demandcast.operators.folds import _fold_structs
@@ -118,7 +118,7 @@ def test_fold_origins_match_linspace(spark):
             got = {r.n: [f.origin_idx for f in r.folds] for r in counts.select(
                 "n", _fold_structs(F.col("n"), horizon, n_folds, 16).alias("folds")).collect()}
             for n in range(1, 81):
-                assert got[n] == numpy_origins(n, horizon, n_folds), (n, horizon, n_folds)
+                assert got[n] == even_origins(n, horizon, n_folds), (n, horizon, n_folds)
 
 
 def python_checks(lines, max_weeks=4):
@@ -176,7 +176,7 @@ def pandas_backtest(weekly, horizon=4, n_folds=6, m=16, alpha=0.5):
     index = {w: i for i, w in enumerate(weeks)}
     weekly = weekly.assign(idx=[index[w] for w in zip(weekly.ano_iso, weekly.semana_iso)])
     rows = []
-    for fold, origin in enumerate(numpy_origins(len(weeks), horizon, n_folds, m), start=1):
+    for fold, origin in enumerate(even_origins(len(weeks), horizon, n_folds, m), start=1):
         train = weekly[weekly.idx <= origin].sort_values("idx")
         test = weekly[(weekly.idx > origin) & (weekly.idx <= origin + horizon)]
         for name, level in (("naive4", lambda xs: sum(xs[-4:]) / len(xs[-4:])),

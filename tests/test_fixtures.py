@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from demandcast.functions import calendar
 from demandcast.functions.metrics import metric_columns
 from demandcast.operators import backtest, folds, models, validation, weekly
-from demandcast.sources import catalog, dimensions
+from demandcast.sources import catalog, dimensions, transactions
 from demandcast.sources.transactions import TRANSACTIONS_SCHEMA
 
 D = dt.date
@@ -288,7 +288,7 @@ def test_catalog_of_a_real_folder(spark, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
     # Files made up for the test: a typed feed, a text-dated feed, dimensions and look-alikes.
-    spark.createDataFrame([(D(2022, 1, 3), 1, 10, 1.0, 1.0)], TRANSACTIONS_SCHEMA).write.parquet(
+    spark.createDataFrame([(D(2022, 1, 3), 1, 10, 1.0, 1.0)], TRANSACTIONS_SCHEMA).coalesce(1).write.parquet(
         str(folder / "pos.parquet"))
     spark.createDataFrame([("2022-01-03", 1, 10, 1.0, 1.0)], "transaction_date string, internal_store_id long, "
                           "internal_product_id long, quantity double, net_value double").write.parquet(
@@ -302,10 +302,21 @@ def test_catalog_of_a_real_folder(spark, tmp_path):
     (folder / "notes.csv").write_text("a,b\n")
     (folder / "broken.parquet").write_text("not parquet")
     kinds = {r.path.rsplit("/", 1)[-1]: r.kind for r in catalog.classify(catalog.list_folder(spark, str(folder))).collect()}
-    assert kinds == {"text.parquet": "transacoes", "pos_file.parquet": "transacoes", "stores.parquet": "dim_pdv",
+    assert kinds == {"text.parquet": "transacoes", "pos_file.parquet": "transacoes", "pos.parquet": "transacoes", "stores.parquet": "dim_pdv",
                      "broken.parquet": "desconhecido"}
     typed = catalog.typed_transaction_files(spark, str(folder))
-    assert [p.rsplit("/", 1)[-1] for p in typed] == ["pos_file.parquet"]
+    assert [p.rsplit("/", 1)[-1] for p in typed] == ["pos.parquet", "pos_file.parquet"]
+    assert transactions.read_transactions(spark, *typed).count() == 2
+
+
+def test_inputs_may_differ_in_date_type(spark, tmp_path):
+    row = "SELECT {} AS transaction_date, 1L AS internal_store_id, 2L AS internal_product_id, 1D AS quantity, 1D AS net_value"
+    paths = []
+    for name, value in (("a", "date'2022-01-03'"), ("b", "timestamp_ntz'2022-01-04 10:00:00'")):
+        paths.append(str(tmp_path / f"{name}.parquet"))
+        spark.sql(row.format(value)).write.parquet(paths[-1])
+    dates = [r.transaction_date for r in transactions.read_transactions(spark, *paths).orderBy("transaction_date").collect()]
+    assert dates == [D(2022, 1, 3), D(2022, 1, 4)]
 
 
 def test_forecast_input_needs_a_typed_date(spark, tmp_path):

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.functions.text import parse_integer, parse_text_date
 
@@ -24,3 +25,9 @@ def test_parse_integer(spark, text, value):
 def test_parse_text_date(spark, text, value):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(parse_text_date(df.t).alias("v")).collect()[0].v == value
+
+
+def test_impossible_times_are_no_dates(spark):
+    texts = ["2022-03-04 99:99", "2022-03-04 23:59:60", "2022-03-04 24:00", "2022-03-04 23:59", "2022-03-04 7:05:09.5"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_text_date(F.col("t")).alias("d")).collect()
+    assert [r.d is not None for r in rows] == [False, False, False, True, True]
