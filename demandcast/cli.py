@@ -8,7 +8,7 @@
 ``DATA_DIR`` holds ``<table>.parquet`` for the tables the job reads.  With
 ``--out`` the result is written as Parquet; otherwise the first ``--show`` rows
 are printed.  ``validate`` checks a forecast file (or folder of parts) and
-exits with status 1 when a file fails.  ``forecast`` writes the delivery file
+exits with status 1 when it fails.  ``forecast`` writes the delivery file
 for the transaction input found in ``DATA_DIR``; ``backtest`` writes the fold
 report and the ranked summary to ``DIR`` and prints the summary.  ``python -m demandcast --list`` lists
 the jobs.
@@ -17,6 +17,7 @@ the jobs.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from demandcast.operators import models
@@ -24,76 +25,15 @@ from demandcast.plans import backtest, forecast, inputs, jobs, quality, reports,
 from demandcast.session import build_session
 from demandcast.sources.outputs import check_replaceable
 
-JOBS = {
-    "transactions_in_year": forecast.transactions_in_year,
-    "weekly_sales": forecast.weekly_sales,
-    "level_ewma": forecast.level_ewma,
-    "forecast_ewma": forecast.forecast_ewma,
-    "last_n_weeks": forecast.last_n_weeks,
-    "level_naive4": forecast.level_naive4,
-    "forecast_naive4": forecast.forecast_naive4,
-    "forecast_model_diff": forecast.forecast_model_diff,
-    "forecast_with_dims": forecast.forecast_with_dims,
-    "forecast_holdout_score": forecast.forecast_holdout_score,
-    "observed_weeks": backtest.observed_weeks,
-    "rolling_origins": backtest.rolling_origins,
-    "fold_calendar": backtest.fold_calendar,
-    "filter_weeks": backtest.filter_weeks,
-    "backtest_aligned": backtest.backtest_aligned,
-    "backtest_scores": backtest.backtest_scores,
-    "backtest_leaderboard": backtest.backtest_leaderboard,
-    "error_metrics": backtest.error_metrics,
-    "backtest_by_step": backtest.backtest_by_step,
-    "backtest_by_store": backtest.backtest_by_store,
-    "backtest_by_category": backtest.backtest_by_category,
-    "backtest_series_errors": backtest.backtest_series_errors,
-    "backtest_alpha_grid": backtest.backtest_alpha_grid,
-    "best_model_per_series": backtest.best_model_per_series,
-    "cold_start_report": backtest.cold_start_report,
-    "unscored_forecasts": backtest.unscored_forecasts,
-    "backtest_weekly_table": backtest.backtest_weekly_table,
-    "validation_report": validation.validation_report,
-    "submission_verdicts": validation.submission_verdicts,
-    "duplicate_keys": validation.duplicate_keys,
-    "forecast_profile": validation.forecast_profile,
-    "forecast_profile_approx": validation.forecast_profile_approx,
-    "forecast_sample": validation.forecast_sample,
-    "submission_parse": validation.submission_parse,
-    "submission_coverage": validation.submission_coverage,
-    "submission_holdout_score": validation.submission_holdout_score,
-    "catalog": inputs.catalog_files,
-    "resolve_inputs": inputs.resolve_inputs,
-    "dim_store": inputs.dim_store,
-    "dim_product": inputs.dim_product,
-    "weekly_merge": inputs.weekly_merge,
-    "weekly_key_duplicates": inputs.weekly_key_duplicates,
-    "transactions_quality_report": quality.transactions_quality_report,
-    "duplicate_transactions": quality.duplicate_transactions,
-    "orphan_keys": quality.orphan_keys,
-    "dim_store_conflicts": quality.dim_store_conflicts,
-    "late_arrivals_by_week": quality.late_arrivals_by_week,
-    "returns_by_store_week": quality.returns_by_store_week,
-    "series_profile": reports.series_profile,
-    "series_length_histogram": reports.series_length_histogram,
-    "top_series": reports.top_series,
-    "store_weekly_totals": reports.store_weekly_totals,
-    "total_weekly_sales": reports.total_weekly_sales,
-    "category_weekly_sales": reports.category_weekly_sales,
-    "weekly_unit_price": reports.weekly_unit_price,
-    "weekly_quantity_quantiles": reports.weekly_quantity_quantiles,
-    "distinct_series_per_week_approx": reports.distinct_series_per_week_approx,
-    "weekly_sales_build": jobs.weekly_sales_build,
-    "forecast_run": jobs.forecast_run,
-    "forecast_run_naive4": jobs.forecast_run_naive4,
-    "backtest_run": jobs.backtest_run,
-    "forecast_both_models": jobs.forecast_both_models,
-    "forecast_csv_roundtrip": jobs.forecast_csv_roundtrip,
-    "report_csv_roundtrip": jobs.report_csv_roundtrip,
-    "transactions_ingest": jobs.transactions_ingest,
-    "weekly_sales_all_feeds": jobs.weekly_sales_all_feeds,
-    "submission_validation_run": jobs.submission_validation_run,
-    "transactions_quarantine": jobs.transactions_quarantine,
-}
+
+def found_jobs(*modules) -> dict:
+    """Every function ``(spark, data_dir)`` of the modules under its name."""
+    return {name: job for module in modules for name, job in vars(module).items()
+            if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+            and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]}
+
+
+JOBS = found_jobs(backtest, forecast, inputs, jobs, quality, reports, validation)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -125,10 +65,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job == "validate" and args.data_dir:
         spark = build_session(master=args.master)
-        verdicts = jobs.validate_files(spark, args.data_dir, args.weeks, args.sep).collect()
-        for row in verdicts:
-            print(f"{row['path']}: {'OK' if row['passed'] else 'FAILED ' + ', '.join(row['failed_checks'])}")
-        return 0 if all(r["passed"] for r in verdicts) else 1
+        verdict = jobs.validate_delivery(spark, args.data_dir, args.weeks, args.sep).first()
+        print(f"{args.data_dir}: {'OK' if verdict['passed'] else 'FAILED ' + ', '.join(verdict['failed_checks'])}")
+        return 0 if verdict["passed"] else 1
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))
         return 0

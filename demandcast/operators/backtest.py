@@ -30,6 +30,8 @@ from demandcast.operators.folds import HORIZON, MIN_TRAIN_WEEKS, N_FOLDS, fold_a
 from demandcast.operators.models import DEFAULT_MODELS, Model
 from demandcast.operators.weekly import SERIES_KEYS, WEEK_KEYS
 
+TIE = 1e-9
+
 
 def fold_series(weekly: DataFrame, horizon: int = HORIZON, n_folds: int = N_FOLDS,
                 min_train_weeks: int = MIN_TRAIN_WEEKS, iso_years: Sequence[int] | None = None) -> DataFrame:
@@ -132,12 +134,14 @@ def series_errors(pairs: DataFrame) -> DataFrame:
 def best_model_per_series(pairs: DataFrame, models: Sequence[Model]) -> DataFrame:
     """The candidate with the smallest total absolute error per series; ties go to the earlier candidate.
 
-    Errors are compared at 1e-9, so sums that are equal but for floating-point
-    rounding count as ties.
+    Totals that differ by less than a billionth are ties, since sums of the same numbers can
+    differ in their last bits.
     """
     order = F.create_map(*[x for i, m in enumerate(models) for x in (F.lit(m.name), F.lit(i))])
-    per = series_errors(pairs).withColumn("pos", order[F.col("model")])
-    best = per.groupBy(*SERIES_KEYS).agg(
-        F.min_by(F.struct("model", "abs_error", "n_rows"),
-                 F.struct(F.round("abs_error", 9), "pos")).alias("b"))
+    # One item per candidate.
+    totals = series_errors(pairs).groupBy(*SERIES_KEYS).agg(F.array_sort(F.collect_list(
+        F.struct(order[F.col("model")].alias("pos"), "model", "abs_error", "n_rows"))).alias("c"))
+    least = F.array_min(F.transform("c", lambda e: e["abs_error"]))
+    best = totals.withColumn("least", least).select(
+        *SERIES_KEYS, F.filter("c", lambda e: e["abs_error"] <= F.col("least") * (1 + TIE) + TIE)[0].alias("b"))
     return best.select(*SERIES_KEYS, "b.model", "b.abs_error", "b.n_rows")

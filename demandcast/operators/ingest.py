@@ -22,8 +22,8 @@ from demandcast.sources.transactions import TRANSACTION_COLUMNS
 
 KEPT = "kept"
 QUARANTINED = "quarantined"
-CLASSIFIED_COLUMNS = ["transaction_date", "raw_date", "internal_store_id", "internal_product_id",
-                      "quantity", "net_value", "source", "reason", "status"]
+# Columns of one feed only; kept so that a quarantined row can be mended and sent again.
+FEED_COLUMNS = ["distributor_id", "gross_value", "loaded_at", "channel"]
 
 
 def _tagged(frame: DataFrame, date, raw, source: str) -> DataFrame:
@@ -36,7 +36,7 @@ def _tagged(frame: DataFrame, date, raw, source: str) -> DataFrame:
         F.col("internal_store_id").cast("long").alias("internal_store_id"),
         F.col("internal_product_id").cast("long").alias("internal_product_id"),
         F.col("quantity").cast("double").alias("quantity"), F.col("net_value").cast("double").alias("net_value"),
-        F.lit(source).alias("source"), reason.alias("reason"),
+        *[c for c in FEED_COLUMNS if c in frame.columns], F.lit(source).alias("source"), reason.alias("reason"),
         F.when(reason.isNull(), F.lit(KEPT)).otherwise(F.lit(QUARANTINED)).alias("status"))
 
 
@@ -51,7 +51,7 @@ def classify_text(text: DataFrame) -> DataFrame:
 
 
 def classify_feeds(pos: DataFrame, text: DataFrame) -> DataFrame:
-    return classify_pos(pos).unionByName(classify_text(text))
+    return classify_pos(pos).unionByName(classify_text(text), allowMissingColumns=True)
 
 
 def kept_rows(classified: DataFrame) -> DataFrame:
@@ -60,4 +60,4 @@ def kept_rows(classified: DataFrame) -> DataFrame:
 
 def quarantined_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == F.lit(QUARANTINED)).select(
-        "raw_date", "internal_store_id", "internal_product_id", "quantity", "net_value", "source", "reason")
+        "raw_date", "internal_store_id", "internal_product_id", "quantity", "net_value", *FEED_COLUMNS, "source", "reason")

@@ -16,6 +16,7 @@ without Python.  The same level expressions serve the production forecast
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -69,12 +70,23 @@ def ewma(values: Column, alpha: float) -> Column:
     A step whose value equals the current level keeps the level exactly, so a
     constant series keeps its value.
     """
-    a = F.lit(float(alpha))
-    b = F.lit(1.0 - float(alpha))
-    first = F.try_element_at(values, F.lit(1))
-    rest = F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0)))
-    return F.aggregate(rest, first,
-                       lambda level, x: F.when(level == x, level).otherwise(b * level + a * x))
+    return F.aggregate(_after_first(values), F.try_element_at(values, F.lit(1)), _ewma_step(alpha))
+
+
+def ewma_path(values: Column, alpha: float) -> Column:
+    """The EWMA level after each item of a week-ordered array that is not empty."""
+    step = _ewma_step(alpha)
+    return F.aggregate(_after_first(values), F.slice(values, 1, 1),
+                       lambda path, x: F.concat(path, F.array(step(F.element_at(path, -1), x))))
+
+
+def _after_first(values: Column) -> Column:
+    return F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0)))
+
+
+def _ewma_step(alpha: float):
+    a, b = float(alpha), 1.0 - float(alpha)
+    return lambda level, x: F.when(level == x, level).otherwise(F.lit(b) * level + F.lit(a) * x)
 
 
 def trailing_mean(values: Column, n_weeks: int = TRAILING_WEEKS) -> Column:
@@ -140,6 +152,17 @@ def flat_forecast(level_table: DataFrame, n_steps: int) -> DataFrame:
         to_units(F.col("q_hat")).alias("quantidade"))
 
 
+def forecast_by_choice(weekly: DataFrame, choice: DataFrame, candidates: Sequence[Model], default: Model,
+                       n_steps: int = 4) -> DataFrame:
+    """The flat forecast of each series with its own ``model`` from ``choice``, else with ``default``."""
+    series = series_history(weekly).select(*SERIES_KEYS, quantities(F.col("h")).alias("xs"))
+    chosen = series.join(choice.select(*SERIES_KEYS, "model"), SERIES_KEYS, "left").withColumn(
+        "model", F.coalesce("model", F.lit(default.name)))
+    level = F.coalesce(*[F.when(F.col("model") == m.name, m.level(F.col("xs"))) for m in candidates])
+    return chosen.select(F.explode(F.sequence(F.lit(1), F.lit(n_steps))).alias("semana"), *SERIES_KEYS,
+                         to_units(level).alias("quantidade"), "model")
+
+
 def forecast(weekly: DataFrame, model: Model, n_steps: int = 4) -> DataFrame:
     """The model's flat forecast for every series with history and every horizon step."""
     return flat_forecast(levels(weekly, model), n_steps)

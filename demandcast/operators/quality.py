@@ -17,30 +17,30 @@ from demandcast.functions.calendar import in_calendar_year, iso_week, iso_year
 LATENESS_DAYS = 7
 
 
-def _count_if(condition) -> F.Column:
-    return F.sum(F.when(condition, 1).otherwise(0)).cast("long")
+def _count_if(condition, copies: F.Column | int = 1) -> F.Column:
+    return F.coalesce(F.sum(F.when(condition, copies).otherwise(0)), F.lit(0)).cast("long")
 
 
 def quality_report(raw: DataFrame, year: int = 2022) -> DataFrame:
     """One row of dirt counts over all rows of the transaction feed.
 
-    ``n_repeated`` is rows minus distinct rows, all columns compared and nulls equal.
+    ``n_repeated`` is rows minus distinct rows, all columns compared and nulls equal.  The rows are
+    grouped once by all columns; every other count weighs a distinct row by its copies.
     """
-    date, q = F.col("transaction_date"), F.col("quantity")
+    date, q, n = F.col("transaction_date"), F.col("quantity"), F.col("_copies")
     known_q = q.isNotNull() & ~F.isnan(q)
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n")).agg(
-        F.count(F.lit(1)).alias("n_distinct"))
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        _count_if(date.isNull()).alias("n_null_date"),
-        _count_if(F.col("internal_store_id").isNull()).alias("n_null_store"),
-        _count_if(F.col("internal_product_id").isNull()).alias("n_null_product"),
-        _count_if(q.isNull()).alias("n_null_quantity"),
-        _count_if(date.isNotNull() & ~in_calendar_year(date, year)).alias("n_outside_year"),
-        _count_if(known_q & (q < 0)).alias("n_negative"),
-        _count_if(known_q & (q == 0)).alias("n_zero"),
-        _count_if(known_q & (q != F.floor(q))).alias("n_fractional"))
-    return counts.select("*", (F.col("n_rows") - distinct_rows.scalar()).alias("n_repeated"))
+    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return distinct.agg(
+        _count_if(F.lit(True), n).alias("n_rows"),
+        _count_if(date.isNull(), n).alias("n_null_date"),
+        _count_if(F.col("internal_store_id").isNull(), n).alias("n_null_store"),
+        _count_if(F.col("internal_product_id").isNull(), n).alias("n_null_product"),
+        _count_if(q.isNull(), n).alias("n_null_quantity"),
+        _count_if(date.isNotNull() & ~in_calendar_year(date, year), n).alias("n_outside_year"),
+        _count_if(known_q & (q < 0), n).alias("n_negative"),
+        _count_if(known_q & (q == 0), n).alias("n_zero"),
+        _count_if(known_q & (q != F.floor(q)), n).alias("n_fractional"),
+        _count_if(F.lit(True), n - 1).alias("n_repeated"))
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.operators.weekly import SERIES_KEYS, WEEK_KEYS
+from demandcast.functions.calendar import iso_week, iso_year
+from demandcast.operators.weekly import SERIES_KEYS, WEEK_KEYS, dated_sales
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -19,9 +20,8 @@ def product_categories(products: DataFrame) -> DataFrame:
 def with_category(frame: DataFrame, products: DataFrame) -> DataFrame:
     """Rows labelled with their product's category (null when unknown).
 
-    The category table has one row per product and is broadcast after a size
-    check, so a product with a large share of the rows is not shuffled into
-    one task.
+    The category table has one row per product; adaptive execution broadcasts it when its
+    measured size allows, and splits the partitions of frequent products otherwise.
     """
     return frame.join(product_categories(products), ["produto"], "left")
 
@@ -64,10 +64,15 @@ def total_weekly_sales(weekly: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_series"))
 
 
-def distinct_series_per_week(weekly: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate active series per week (HyperLogLog, relative standard deviation ``rsd``)."""
-    return weekly.groupBy(*WEEK_KEYS).agg(
-        F.approx_count_distinct(F.xxhash64("pdv", "produto"), rsd).alias("n_series"))
+def distinct_series_per_week(transactions: DataFrame, year: int = 2022, rsd: float = 0.005) -> DataFrame:
+    """Approximate active series per week (HyperLogLog, relative standard deviation ``rsd``).
+
+    Each task sends one sketch per week; the sales are never grouped by series.
+    """
+    date = F.col("transaction_date")
+    return dated_sales(transactions, year).groupBy(
+        iso_year(date).alias("ano_iso"), iso_week(date).alias("semana_iso")).agg(
+        F.approx_count_distinct(F.xxhash64("internal_store_id", "internal_product_id"), rsd).alias("n_series"))
 
 
 def category_weekly_sales(weekly: DataFrame, products: DataFrame) -> DataFrame:

@@ -38,7 +38,10 @@ HEADER_FIELDS = ["semana", "pdv", "produto", "quantidade"]
 HEADER = ";".join(HEADER_FIELDS)
 SEPARATOR = ";"
 CHECKS = ["header", "integers", "nulls", "step_range", "sign", "duplicate_keys"]
+# The checks of single lines, with the flag that marks a violation.
+LINE_CHECKS = {"integers": "bad_integer", "nulls": "has_empty", "step_range": "bad_step", "sign": "bad_sign"}
 MAX_WEEKS = 4
+BYTE_ORDER_MARK = 3
 SAMPLE_SIZE = 5
 SAMPLE_SEED = 42
 
@@ -90,40 +93,65 @@ def _count_if(condition: Column) -> Column:
     return F.sum(F.when(condition, 1).otherwise(0)).cast("long")
 
 
-def submission_figures(lines: DataFrame, max_weeks: int = MAX_WEEKS, sep: str = SEPARATOR) -> DataFrame:
+def line_counts(parsed: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     """One row per submission: header verdict, per-check counts and the profile figures.
 
-    The header verdict and the line checks come from one aggregation over one
-    scan; the duplicate count groups by the full forecast key in a second one.
+    The lines are grouped by forecast key, which finds the repeated ones, and these groups by
+    submission, so every line is read and parsed once.
     """
-    parsed = parse_lines(lines, max_weeks, sep)
     is_data = F.col("line_no") >= 1
+    keys = ["semana", "pdv", "produto"]
+    per_key = parsed.groupBy("submission_id", *keys).agg(
+        F.max(F.when(F.col("line_no") == 0, F.col("line") == F.lit(sep.join(HEADER_FIELDS)))).alias("header_ok"),
+        _count_if(is_data).alias("n"), *[_count_if(is_data & F.col(flag)).alias(name) for name, flag in LINE_CHECKS.items()])
+    repeated = F.col("semana").isNotNull() & F.col("pdv").isNotNull() & F.col("produto").isNotNull() & (F.col("n") > 1)
+    step = F.when(F.col("n") > 0, F.col("semana"))
+    return per_key.groupBy("submission_id").agg(
+        F.coalesce(F.max("header_ok"), F.lit(False)).alias("header_ok"), F.sum("n").alias("n_rows"),
+        *[F.sum(name).alias(name) for name in LINE_CHECKS],
+        F.sum(F.when(repeated, F.col("n") - 1).otherwise(0)).alias("duplicate_keys"),
+        F.min(step).alias("min_semana"), F.max(step).alias("max_semana"))
 
-    def count_data(flag: str) -> Column:
-        return _count_if(is_data & F.col(flag))
-
-    counts = parsed.groupBy("submission_id").agg(
-        F.coalesce(F.max(F.when(F.col("line_no") == 0, F.col("line") == F.lit(sep.join(HEADER_FIELDS)))),
-                   F.lit(False))
-        .alias("header_ok"),
-        _count_if(is_data).alias("n_rows"),
-        count_data("bad_integer").alias("integers"),
-        count_data("has_empty").alias("nulls"),
-        count_data("bad_step").alias("step_range"),
-        count_data("bad_sign").alias("sign"),
-        F.min(F.when(is_data, F.col("semana"))).alias("min_semana"),
-        F.max(F.when(is_data, F.col("semana"))).alias("max_semana"))
-    keyed = parsed.where(is_data & F.col("semana").isNotNull() & F.col("pdv").isNotNull()
-                         & F.col("produto").isNotNull())
-    dups = (keyed.groupBy("submission_id", "semana", "pdv", "produto").count()
-            .groupBy("submission_id").agg(F.sum(F.col("count") - 1).cast("long").alias("duplicate_keys")))
-    figures = counts.join(dups, "submission_id", "left")
-    zero = F.lit(0).cast("long")
-    return figures.select(
-        "submission_id", "header_ok", "n_rows",
-        *[F.when(F.col("header_ok"), F.coalesce(c, zero)).alias(c)
-          for c in ["integers", "nulls", "step_range", "sign", "duplicate_keys"]],
-        "min_semana", "max_semana")
+
+def _after_header(counts: DataFrame) -> DataFrame:
+    """The counts with those of the line checks null where the header is wrong."""
+    return counts.withColumns({name: F.when(F.col("header_ok"), F.col(name)) for name in CHECKS[1:]})
+
+
+def submission_figures(lines: DataFrame, max_weeks: int = MAX_WEEKS, sep: str = SEPARATOR) -> DataFrame:
+    """One row per submission: header verdict, per-check counts and the profile figures."""
+    return _after_header(line_counts(parse_lines(lines, max_weeks, sep), sep)).select(
+        "submission_id", "header_ok", "n_rows", *CHECKS[1:], "min_semana", "max_semana")
+
+
+def delivery_verdicts(files: DataFrame, lines: DataFrame, expected: DataFrame, max_weeks: int = MAX_WEEKS,
+                      sep: str = SEPARATOR) -> DataFrame:
+    """``(delivery, passed, failed_checks, n_rows)``: each delivery's files judged as one submission.
+
+    ``files`` and ``lines`` are those of ``sources.delimited.delivery_text`` with their ``delivery``;
+    ``expected`` names deliveries that must get a row.  Every file starts with the header, and a key
+    repeated in another file is a duplicate.  A delivery without files, or with a file that could not
+    be read to its end, fails the check ``file`` and counts no rows.  Files of no bytes count as absent.
+    """
+    per_file = lines.groupBy("file").agg(
+        F.min_by("line", F.when(F.col("block_start") == 0, F.col("position"))).alias("first"),
+        F.sum("n_bytes").alias("n_bytes"))
+    # A byte order mark at the start of a file belongs to no line.
+    whole = F.coalesce(F.col("n_bytes") >= F.col("length") - BYTE_ORDER_MARK, F.lit(False))
+    heads = files.join(per_file, "file", "left").groupBy(F.col("delivery").alias("submission_id")).agg(
+        F.bool_and(whole).alias("readable"), F.count(F.lit(1)).alias("n_files"),
+        F.bool_and(F.coalesce(F.col("first") == F.lit(sep.join(HEADER_FIELDS)), F.lit(False))).alias("header_ok"))
+    texts = lines.select(F.col("delivery").alias("submission_id"), F.lit(1).alias("line_no"), "line")
+    counts = line_counts(parse_lines(texts, max_weeks, sep), sep).drop("header_ok")
+    # A right header is no data line: as one, it would count once as text that is no integer.
+    figures = _after_header(counts.join(heads.where("readable"), "submission_id").withColumns(
+        {"n_rows": F.col("n_rows") - F.col("n_files"), "integers": F.col("integers") - F.col("n_files")}))
+    judged = verdicts(figures, "n_rows").withColumnRenamed("submission_id", "delivery")
+    names = expected.select("delivery").unionByName(files.select("delivery")).distinct()
+    return names.join(judged, "delivery", "left").select(
+        "delivery", F.coalesce("passed", F.lit(False)).alias("passed"),
+        F.coalesce("failed_checks", F.array(F.lit("file"))).alias("failed_checks"),
+        F.coalesce("n_rows", F.lit(0).cast("long")).alias("n_rows"))
 
 
 def check_report(figures: DataFrame) -> DataFrame:
@@ -139,13 +167,13 @@ def check_report(figures: DataFrame) -> DataFrame:
                        (F.col("c.violations") == 0).alias("passed"))
 
 
-def verdicts(figures: DataFrame) -> DataFrame:
-    """``(submission_id, passed, failed_checks)``: failing check names in check order."""
+def verdicts(figures: DataFrame, *more: str) -> DataFrame:
+    """``(submission_id, passed, failed_checks)``: failing check names in check order; then ``more`` columns."""
     failing = [F.when(~F.col("header_ok"), F.lit("header"))] + [
         F.when(F.col(name) > 0, F.lit(name)) for name in CHECKS[1:]]
     failed = F.filter(F.array(*failing), lambda x: x.isNotNull())
     return figures.select("submission_id", (F.size(failed) == 0).alias("passed"),
-                          failed.alias("failed_checks"))
+                          failed.alias("failed_checks"), *more)
 
 
 def passing(figures: DataFrame) -> DataFrame:

@@ -21,6 +21,14 @@ WEEKLY_KEYS = SERIES_KEYS + WEEK_KEYS
 WEEKLY_COLUMNS = WEEKLY_KEYS + ["quantidade", "faturamento"]
 
 
+def dated_sales(transactions: DataFrame, year: int | None = 2022) -> DataFrame:
+    """The rows that count as sales: a date in the calendar ``year`` (when given), a store and a product."""
+    rows = transactions.where(F.col("transaction_date").isNotNull()
+                              & F.col("internal_store_id").isNotNull()
+                              & F.col("internal_product_id").isNotNull())
+    return rows if year is None else rows.where(in_calendar_year(F.col("transaction_date"), year))
+
+
 def weekly_sales(transactions: DataFrame, year: int | None = 2022,
                  extra_keys: Sequence[Column] = ()) -> DataFrame:
     """Sum transactions into ``(pdv, produto, ano_iso, semana_iso, quantidade, faturamento)``.
@@ -31,12 +39,7 @@ def weekly_sales(transactions: DataFrame, year: int | None = 2022,
     a sum over only null values is 0.  ``extra_keys`` are grouped on too and then
     dropped; they must not split a week (a stream adds its event-time window).
     """
-    rows = transactions.where(F.col("transaction_date").isNotNull()
-                              & F.col("internal_store_id").isNotNull()
-                              & F.col("internal_product_id").isNotNull())
-    if year is not None:
-        rows = rows.where(in_calendar_year(F.col("transaction_date"), year))
-    keyed = rows.select(
+    keyed = dated_sales(transactions, year).select(
         F.col("internal_store_id").alias("pdv"),
         F.col("internal_product_id").alias("produto"),
         iso_year(F.col("transaction_date")).alias("ano_iso"),

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.metrics import metric_columns
-from demandcast.operators import backtest, folds, models, reports
+from demandcast.operators import backtest, boosting, folds, models, reports
 from demandcast.operators.weekly import merge_weekly
 from demandcast.plans.forecast import history
+from demandcast.session import saved
 from demandcast.tables import read_table
 
 ALPHA_GRID = (0.3, 0.5, 0.7)
@@ -108,3 +109,10 @@ def backtest_weekly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest run directly on the merged weekly loads (every ISO week kept)."""
     weekly = merge_weekly(read_table(spark, data_dir, "weekly_loads"))
     return backtest.scores(backtest.aligned(weekly))
+
+
+def gradient_boosted_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted trees ranked beside the trailing mean and the EWMA on the same folds."""
+    weekly = saved(history(spark, data_dir), "weekly_sales")
+    pairs = backtest.aligned(weekly).unionByName(boosting.aligned(weekly, folds.observed_weeks(weekly)))
+    return backtest.leaderboard(backtest.scores(pairs))

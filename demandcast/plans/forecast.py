@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from demandcast.functions import calendar
 from demandcast.functions.numeric import to_units
-from demandcast.operators import models, scoring, weekly
+from demandcast.operators import boosting, folds, models, scoring, weekly
+from demandcast.session import saved
 from demandcast.sources.transactions import read_transactions
 from demandcast.sources.transactions import transactions_in_year as in_year
 from demandcast.tables import read_table, table_path
@@ -26,6 +27,12 @@ def history(spark: SparkSession, data_dir: str, year: int = HISTORY_YEAR) -> Dat
     return weekly.weekly_sales(pos_transactions(spark, data_dir), year)
 
 
+def history_before_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sales of the history year before the first forecast week, which starts in that year."""
+    year, week, _ = calendar.horizon_weeks(n_weeks=1)[0]
+    return history(spark, data_dir).where(F.struct("ano_iso", "semana_iso") < F.struct(F.lit(year), F.lit(week)))
+
+
 def horizon_steps(n_weeks: int = N_STEPS) -> int:
     return len(calendar.horizon_weeks(n_weeks=n_weeks))
 
@@ -40,11 +47,6 @@ def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return history(spark, data_dir)
 
 
-def horizon_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four forecast steps of January 2023 as ISO weeks (2022-W52 is step 1)."""
-    return calendar.horizon_calendar(spark, n_weeks=N_STEPS)
-
-
 def level_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     """EWMA level (alpha 0.5) of every series over its observed weeks."""
     return models.level_ewma(history(spark, data_dir), 0.5)
@@ -108,14 +110,14 @@ def forecast_with_dims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_holdout_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both models' January forecasts, fitted on 2022, scored against the actual January weeks.
+    """Both models, fitted on the weeks before the forecast weeks, scored against these weeks' sales.
 
     Every actual sale of a horizon week is paired with the model's units for
     that series (0 for a series without history); the four metrics per model.
     Both models' units come from one pass over each series' history array.
     """
     candidates = (models.naive(4), models.ewma_model(0.5))
-    hist = models.series_history(history(spark, data_dir)).select(
+    hist = models.series_history(history_before_horizon(spark, data_dir)).select(
         "pdv", "produto", models.quantities(F.col("h")).alias("xs"))
     per_model = F.array(*[F.struct(F.lit(m.name).alias("model"), to_units(m.level(F.col("xs"))).alias("q"))
                           for m in candidates])
@@ -126,3 +128,9 @@ def forecast_holdout_score(spark: SparkSession, data_dir: str) -> DataFrame:
     names = spark.createDataFrame([(m.name,) for m in candidates], "model string")
     actuals = scoring.horizon_actuals(pos_transactions(spark, data_dir), n_weeks=horizon_steps())
     return scoring.holdout_scores(rows, names, actuals, key="model")
+
+
+def gradient_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January forecast of gradient-boosted trees, learned from all series before the forecast weeks."""
+    weekly_table = saved(history_before_horizon(spark, data_dir), "weekly_sales")
+    return boosting.forecast(weekly_table, folds.observed_weeks(weekly_table), calendar.horizon_weeks(n_weeks=N_STEPS))

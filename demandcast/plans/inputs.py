@@ -7,20 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from demandcast.operators import quality
 from demandcast.operators.weekly import merge_weekly
 from demandcast.session import work_dir
-from demandcast.sources import catalog, dimensions
+from demandcast.sources import dimensions
+from demandcast.sources.catalog import classify, resolve
 from demandcast.sources.outputs import check_replaceable
 from demandcast.tables import read_table
 
 
-def catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind of every Parquet file listed in the landing-folder manifest."""
-    return catalog.classify(read_table(spark, data_dir, "file_manifest"))
+    return classify(read_table(spark, data_dir, "file_manifest"))
 
 
 def resolve_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recognised file with its kind and the transaction columns it lacks."""
     listing = read_table(spark, data_dir, "file_manifest")
-    return catalog.resolve(catalog.classify(listing), listing)
+    return resolve(classify(listing), listing)
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:

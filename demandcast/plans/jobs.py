@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions import calendar
-from demandcast.operators import backtest, models, validation
+from demandcast.operators import backtest, features, folds, models, validation
 from demandcast.operators.ingest import classify_feeds, kept_rows, quarantined_rows
 from demandcast.operators.weekly import weekly_sales
+from demandcast.plans.backtest import GRID_MODELS as CANDIDATES
 from demandcast.plans.forecast import forecast_ewma, history
-from demandcast.session import work_dir
-from demandcast.sources.catalog import typed_transaction_files
-from demandcast.sources.delimited import (numbered_lines, read_forecast_csv, read_report_csv,
+from demandcast.session import saved, work_dir
+from demandcast.sources.catalog import transaction_tables
+from demandcast.sources.delimited import (delivery_text, folder_below, read_forecast_csv, read_report_csv,
                                           write_forecast_csv, write_report_csv)
 from demandcast.sources.outputs import check_replaceable
 from demandcast.sources.transactions import POS_SCHEMA, TEXT_FEED_SCHEMA, TRANSACTION_COLUMNS, read_transactions
@@ -37,34 +38,43 @@ class ValidationFailed(RuntimeError):
 
 def history_from_folder(spark: SparkSession, input_dir: str, year: int = calendar.HISTORY_YEAR) -> DataFrame:
     """Weekly sales of ``year`` from the typed transaction files found by schema in ``input_dir``."""
-    return weekly_sales(read_transactions(spark, *typed_transaction_files(spark, input_dir)), year)
+    return weekly_sales(read_transactions(spark, *transaction_tables(spark, input_dir)), year)
 
 
-def validate_files(spark: SparkSession, path: str, max_weeks: int = validation.MAX_WEEKS,
-                   sep: str = validation.SEPARATOR) -> DataFrame:
-    """``(path, passed, failed_checks)`` per text file under ``path`` (a file or a folder of parts).
+def transactions_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All transactions of a landing folder: every table found by its columns, whatever its date type."""
+    return read_transactions(spark, *transaction_tables(spark, folder, text_dates=True))
 
-    A missing or unreadable location is a failed result with the check ``file``.
+
+def validate_delivery(spark: SparkSession, path: str, max_weeks: int = validation.MAX_WEEKS,
+                      sep: str = validation.SEPARATOR) -> DataFrame:
+    """``(delivery, passed, failed_checks, n_rows)`` of one delivery: a text file or a folder of parts.
+
+    A missing, empty or unreadable delivery fails the check ``file``.
+    """
+    files, lines = [frame.withColumn("delivery", F.lit(path)) for frame in delivery_text(spark, path)]
+    expected = spark.createDataFrame([(path,)], "delivery string")
+    return validation.delivery_verdicts(files, lines, expected, max_weeks, sep)
+
+
+def validate_deliveries(spark: SparkSession, folder: str, expected: DataFrame, max_weeks: int = validation.MAX_WEEKS,
+                        sep: str = validation.SEPARATOR) -> DataFrame:
+    """The same for many deliveries, each a folder below ``folder``, in one pass.
+
+    ``expected`` has a column ``delivery`` with the names of folders that must be there; one that is
+    missing, or holds no text, is found only if it is named.
     """
-    lines = numbered_lines(spark, path)
-    if lines is None:
-        return spark.createDataFrame([(path, False, ["file"])],
-                                     "path string, passed boolean, failed_checks array<string>")
-    # The files are read once into the shared run folder; every check then scans that copy.
-    copy = f"{work_dir(spark, 'validate_files')}/lines"
-    lines.write.parquet(copy)
-    lines = spark.read.parquet(copy)
-    files = lines.select("submission_id", "path").distinct()
-    figures = validation.submission_figures(lines.drop("path"), max_weeks, sep)
-    return validation.verdicts(figures).join(files, "submission_id").select("path", "passed", "failed_checks")
+    files, lines = [frame.withColumn("delivery", folder_below(spark, folder, F.col("file")))
+                    for frame in delivery_text(spark, folder)]
+    return validation.delivery_verdicts(files, lines, expected, max_weeks, sep)
 
 
 def require_valid(spark: SparkSession, path: str, max_weeks: int = validation.MAX_WEEKS,
                   sep: str = validation.SEPARATOR) -> None:
-    """Raise ``ValidationFailed`` naming the first file under ``path`` that fails a check."""
-    failing = validate_files(spark, path, max_weeks, sep).where(~F.col("passed")).limit(1).collect()
-    if failing:
-        raise ValidationFailed(f"{failing[0]['path']} fails {', '.join(failing[0]['failed_checks'])}")
+    """Raise ``ValidationFailed`` naming the checks that the delivery at ``path`` fails."""
+    verdict = validate_delivery(spark, path, max_weeks, sep).first()
+    if not verdict["passed"]:
+        raise ValidationFailed(f"{path} fails {', '.join(verdict['failed_checks'])}")
 
 
 def run_weekly_sales_build(spark: SparkSession, input_path: str, out_path: str,
@@ -94,7 +104,8 @@ def run_backtest(spark: SparkSession, input_dir: str, out_dir: str, horizon: int
     The fold scores are written first and the summary is computed from the
     written report, so the backtest plan runs once.
     """
-    weekly = history_from_folder(spark, input_dir)
+    # The backtest reads the weekly table twice: for the week axis and for the series.
+    weekly = saved(history_from_folder(spark, input_dir), "weekly_sales")
     pairs = backtest.aligned(weekly, (models.naive(4), models.ewma_model(alpha)), horizon, n_folds,
                              min_train_weeks)
     folds_path, summary_path = f"{out_dir}/folds", f"{out_dir}/summary"
@@ -114,13 +125,13 @@ def run_forecast_both(spark: SparkSession, input_dir: str, out_dir: str, n_weeks
         path = f"{out_dir}/{model.name}"
         levels = series.select("pdv", "produto", model.level(F.col("xs")).alias("q_hat"))
         write_forecast_csv(models.flat_forecast(levels, steps), path)
-        verdict = validate_files(spark, path, steps).agg(F.bool_and("passed").alias("passed"))
+        passed = validate_delivery(spark, path, steps).first()["passed"]
         written = read_forecast_csv(spark, path).agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("pdv", "produto").alias("n_series"),
             F.sum("quantidade").cast("long").alias("units"))
         results.append(written.select(F.lit(model.name).alias("model"), "n_rows", "n_series", "units",
-                                      F.coalesce(verdict.scalar(), F.lit(False)).alias("passed")))
+                                      F.lit(passed).alias("passed")))
     series.unpersist()
     out = results[0]
     for frame in results[1:]:
@@ -131,13 +142,33 @@ def run_forecast_both(spark: SparkSession, input_dir: str, out_dir: str, n_weeks
     return spark.read.parquet(summary_path)
 
 
+def run_champion_forecast(spark: SparkSession, input_dir: str, out_dir: str, n_weeks: int = 4) -> DataFrame:
+    """Forecast each series with the candidate that did best in its own backtest, and write the delivery.
+
+    Series that no fold tested get the production model.  The table with the chosen ``model`` goes to
+    ``out_dir/forecast``, the checked delivery text to ``out_dir/predictions``.
+    """
+    weekly = saved(history_from_folder(spark, input_dir), "weekly_sales")
+    best = backtest.best_model_per_series(backtest.aligned(weekly, CANDIDATES), CANDIDATES)
+    steps = len(calendar.horizon_weeks(n_weeks=n_weeks))
+    forecast = models.forecast_by_choice(weekly, best, CANDIDATES, models.ewma_model(), steps)
+    table = f"{out_dir}/forecast"
+    check_replaceable(spark, table)
+    forecast.write.mode("overwrite").parquet(table)
+    forecast = spark.read.schema(forecast.schema).parquet(table)
+    write_forecast_csv(forecast, f"{out_dir}/predictions")
+    require_valid(spark, f"{out_dir}/predictions", max_weeks=steps)
+    return forecast
+
+
 def run_ingest(spark: SparkSession, pos_path: str, text_path: str, out_dir: str) -> DataFrame:
     """Ingest both feeds into kept and quarantined rows, written in one pass; returns the kept rows."""
     pos = spark.read.schema(POS_SCHEMA).parquet(pos_path)
     text = spark.read.schema(TEXT_FEED_SCHEMA).parquet(text_path)
     check_replaceable(spark, out_dir)
-    classify_feeds(pos, text).write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    return kept_rows(spark.read.parquet(out_dir))
+    classified = classify_feeds(pos, text)
+    classified.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    return kept_rows(spark.read.schema(classified.schema).parquet(out_dir))
 
 
 def weekly_sales_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +216,17 @@ def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_scores
 
 
+def champion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January 2023 forecast with each series' best model in the backtest, written as a delivery file."""
+    return run_champion_forecast(spark, data_dir, work_dir(spark, "champion_forecast"))
+
+
+def sales_features_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lags, means and gaps before every weekly row, written as the table from which models learn."""
+    weekly = saved(history(spark, data_dir), "weekly_sales")
+    return saved(features.sales_features(weekly, folds.observed_weeks(weekly)).drop("idx"), "sales_features")
+
+
 def transactions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both transaction feeds typed into one table, unusable rows quarantined with a reason."""
     return run_ingest(spark, table_path(data_dir, "pos_transactions"), table_path(data_dir, "txn_text_feed"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.operators import folds, reports
-from demandcast.plans.forecast import history
+from demandcast.plans.forecast import history, pos_transactions
 from demandcast.tables import read_table
 
 
@@ -52,4 +52,4 @@ def weekly_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_series_per_week_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of active series per ISO week."""
-    return reports.distinct_series_per_week(history(spark, data_dir))
+    return reports.distinct_series_per_week(pos_transactions(spark, data_dir))

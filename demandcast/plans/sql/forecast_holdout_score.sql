@@ -1,4 +1,4 @@
--- Both models' January forecasts scored against the actual sales of the four horizon weeks.
+-- Both models, fitted on the weeks before the four horizon weeks, scored against these weeks' sales.
 WITH weekly AS (
   SELECT internal_store_id AS pdv, internal_product_id AS produto,
          CAST(isoyear(transaction_date) AS INTEGER) AS ano_iso,
@@ -6,7 +6,7 @@ WITH weekly AS (
          COALESCE(SUM(quantity), 0.0) AS quantidade,
          COALESCE(SUM(net_value), 0.0) AS faturamento
   FROM pos_transactions
-  WHERE transaction_date >= DATE '2022-01-01' AND transaction_date < DATE '2023-01-01'
+  WHERE transaction_date >= DATE '2022-01-01' AND transaction_date < DATE '2022-12-26'
     AND internal_store_id IS NOT NULL AND internal_product_id IS NOT NULL
   GROUP BY ALL
 ),

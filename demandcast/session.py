@@ -18,7 +18,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -66,3 +66,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/demandcast/{job}/{uuid.uuid4().hex}"
+
+
+def saved(frame: DataFrame, job: str) -> DataFrame:
+    """``frame`` written to a fresh folder and read back, for jobs that use it more than once."""
+    path = f"{work_dir(frame.sparkSession, job)}/saved"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -15,6 +15,7 @@ footers are read on the executors so no file content passes the driver.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 
 from demandcast.sources.transactions import TRANSACTION_COLUMNS
 
+log = logging.getLogger(__name__)
+
 TRANSACTIONS = "transacoes"
 STORE_DIM = "dim_pdv"
 PRODUCT_DIM = "dim_produto"
@@ -140,17 +143,22 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return footers.groupBy(table.alias("path")).agg(first).select("path", "f.columns", "f.date_type")
 
 
-def typed_transaction_files(spark: SparkSession, folder: str) -> list[str]:
-    """Transaction files of a folder whose sale date is stored as a date or timestamp.
+def transaction_tables(spark: SparkSession, folder: str, text_dates: bool = False) -> list[str]:
+    """The transaction tables of a folder, single files and folders of part files alike.
 
-    Exports with text dates are handled by the ingest job, which parses them.
+    Tables whose sale date is text are read only with ``text_dates``; otherwise they are left to
+    the ingest job, which quarantines what it cannot parse, and a warning names each of them.
     """
     listing = list_folder(spark, folder)
-    resolved = resolve(classify(listing), listing)
+    resolved = resolve(listing.select("path", kind_of(F.col("columns")).alias("kind")), listing)
+    found = set(require_transactions(resolved))
+    if text_dates:
+        return sorted(found)
+    # One row per table.
     typed = listing.where(F.col("date_type").startswith("date") | F.col("date_type").startswith("timestamp"))
-    paths = set(require_transactions(resolved))
-    keep = {r["path"] for r in typed.select("path").collect()}
-    chosen = sorted(paths & keep)
+    chosen = found & {r["path"] for r in typed.select("path").collect()}
+    for path in sorted(found - chosen):
+        log.warning("left out %s: its sale date is text", path)
     if not chosen:
         raise FileNotFoundError("no transaction file with a typed sale date found")
-    return chosen
+    return sorted(chosen)

@@ -1,9 +1,9 @@
-"""Delimited text files: forecast deliveries, backtest reports and numbered lines.
+"""Delimited text files: forecast deliveries and backtest reports.
 
 Forecast files are ';'-separated UTF-8 text with the header
 ``semana;pdv;produto;quantidade`` and integer fields only.  Spark writes a
 folder of part files, each with its own header; ``single_file`` asks for one
-part.  Part files are capped in rows so that each is read back by one task.
+part.
 
 IDs are 64-bit integers and never pass through a double: they are written
 from ``bigint`` columns and parsed back from text.
@@ -11,10 +11,7 @@ from ``bigint`` columns and parsed back from text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -23,10 +20,8 @@ from demandcast.sources.outputs import check_replaceable
 
 FORECAST_COLUMNS = ["semana", "pdv", "produto", "quantidade"]
 FORECAST_SEPARATOR = ";"
-MAX_LINES_PER_FILE = 5_000_000
-LINE_CHUNK = 100_000
-SPLIT_BYTES = 64 * 1024 * 1024
-READ_CHUNK_BYTES = 8 * 1024 * 1024
+FILES_SCHEMA = "file string, length bigint"
+LINES_SCHEMA = "file string, block_start bigint, position bigint, n_bytes int, line string"
 
 
 def write_forecast_csv(forecast: DataFrame, path: str, single_file: bool = False,
@@ -41,7 +36,7 @@ def write_forecast_csv(forecast: DataFrame, path: str, single_file: bool = False
     if single_file:
         out = out.orderBy(*FORECAST_COLUMNS[:3]).coalesce(1)
     (out.write.mode("overwrite").option("header", True).option("sep", sep).option("encoding", "UTF-8")
-     .option("maxRecordsPerFile", MAX_LINES_PER_FILE).csv(path))
+     .csv(path))
 
 
 def read_forecast_csv(spark: SparkSession, path: str, sep: str = FORECAST_SEPARATOR) -> DataFrame:
@@ -65,110 +60,34 @@ def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
-def _line_start_counter(chunk_bytes: int = READ_CHUNK_BYTES):
-    """Pass 1: the number of lines starting in each byte range of a file.
+def delivery_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The files below ``path`` (a file or a folder) and their lines; both empty if it is absent.
 
-    A line starts at offset 0 and after every line break that is not the
-    file's last byte.  Built as a closure so that it travels to the executors
-    by value and needs only pandas and pyarrow there.
-    """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.fs as pafs
-
-        for batch in batches:
-            counts = []
-            for path, length, start, end in zip(batch["path"], batch["length"], batch["start"], batch["end"]):
-                n = 1 if start == 0 and length > 0 else 0
-                pos, stop = max(start - 1, 0), min(end - 1, length - 1)
-                if pos < stop:
-                    fs, inner = pafs.FileSystem.from_uri(path)
-                    with fs.open_input_file(inner) as f:
-                        while pos < stop:
-                            size = min(chunk_bytes, stop - pos)
-                            n += f.read_at(size, pos).count(b"\n")
-                            pos += size
-                counts.append(n)
-            yield batch.assign(n_lines=counts)
-
-    return count
-
-
-def _line_emitter(chunk_bytes: int = READ_CHUNK_BYTES, chunk_lines: int = LINE_CHUNK):
-    """Pass 2: the lines starting in each byte range, numbered from the range's first line.
-
-    The last line of a range is read to its end even when that lies in the
-    next range; that range skips it.  Memory holds one read chunk plus the
-    longest line.
-    """
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.fs as pafs
-
-        for batch in batches:
-            for path, length, start, end, first in zip(batch["path"], batch["length"], batch["start"],
-                                                      batch["end"], batch["first_line"]):
-                if start >= length:
-                    continue
-                fs, inner = pafs.FileSystem.from_uri(path)
-                with fs.open_input_file(inner) as f:
-                    pos = 0 if start == 0 else start - 1
-                    if start > 0:
-                        while pos < length:
-                            piece = f.read_at(min(chunk_bytes, length - pos), pos)
-                            hit = piece.find(b"\n")
-                            if hit >= 0:
-                                pos += hit + 1
-                                break
-                            pos += len(piece)
-                    buf, buf_at, k, read_at = b"", pos, 0, pos
-                    number, numbers, lines = int(first), [], []
-                    while buf_at + k < min(end, length):
-                        hit = buf.find(b"\n", k)
-                        while hit < 0 and read_at < length:
-                            buf, buf_at = buf[k:], buf_at + k
-                            k = 0
-                            seen = len(buf)
-                            buf += f.read_at(min(chunk_bytes, length - read_at), read_at)
-                            read_at = buf_at + len(buf)
-                            hit = buf.find(b"\n", seen)
-                        stop = hit if hit >= 0 else len(buf)
-                        lines.append(buf[k:stop].rstrip(b"\r").decode("utf-8", errors="replace"))
-                        numbers.append(number)
-                        number += 1
-                        k = stop + 1 if hit >= 0 else len(buf)
-                        if len(lines) >= chunk_lines:
-                            yield pd.DataFrame({"path": path, "line_no": numbers, "line": lines})
-                            numbers, lines = [], []
-                    if lines:
-                        yield pd.DataFrame({"path": path, "line_no": numbers, "line": lines})
-
-    return emit
-
-
-def numbered_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame | None:
-    """``(submission_id, path, line_no, line)`` for every text file under ``path``; None if absent.
-
-    Files are cut into byte ranges of ``split_bytes``.  A first pass counts the
-    lines starting in each range, a running sum per file gives each range's
-    first line number, and a second pass emits the lines, so one large file is
-    read by many tasks and no task holds more than a read chunk and one line.
-    ``submission_id`` is a hash of the file path.
+    Files are ``(file, length)``.  Lines are ``(file, block_start, position, n_bytes, line)``: Spark
+    splits large files over many tasks, so a file's first line is the one with the smallest
+    ``position`` among those whose block starts at 0.  ``n_bytes`` counts the line with its line
+    end, which shows whether a file was read whole: an unreadable one gives no lines, not an error.
     """
+    reader = spark.read.option("recursiveFileLookup", True).option("ignoreCorruptFiles", True)
     try:
-        files = spark.read.format("binaryFile").load(path).select("path", "length")
-    except AnalysisException:
-        return None
-    n_splits = F.greatest(F.ceil(F.col("length") / F.lit(split_bytes)), F.lit(1)).cast("int")
-    ranges = files.select("path", "length", F.explode(F.sequence(F.lit(0), n_splits - 1)).alias("split"))
-    ranges = ranges.select("path", "length", "split",
-                           (F.col("split").cast("long") * split_bytes).alias("start"),
-                           F.least((F.col("split").cast("long") + 1) * split_bytes, F.col("length")).alias("end"))
-    # An explicit partition count spreads the ranges over the cluster's task slots.
-    ranges = ranges.repartition(spark.sparkContext.defaultParallelism, "path", "split")
-    counted = ranges.mapInPandas(_line_start_counter(),
-                                 "path string, length long, split int, start long, end long, n_lines long")
-    # One row per range of a file, so the running sum per file is small.
-    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = counted.withColumn("first_line", F.coalesce(F.sum("n_lines").over(before), F.lit(0)))
-    numbered = numbered.repartition(spark.sparkContext.defaultParallelism, "path", "split")
-    lines = numbered.mapInPandas(_line_emitter(), "path string, line_no int, line string")
-    return lines.select(F.xxhash64("path").alias("submission_id"), "path", "line_no", "line")
+        files = reader.format("binaryFile").load(path)
+        lines = reader.option("lineSep", "\n").format("text").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], FILES_SCHEMA), spark.createDataFrame([], LINES_SCHEMA)
+    return (files.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("length")),
+            lines.select(F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.file_block_start").alias("block_start"),
+                         F.monotonically_increasing_id().alias("position"),
+                         (F.octet_length("value") + 1).alias("n_bytes"),
+                         F.rtrim("value", F.lit("\r")).alias("line")))
+
+
+def folder_below(spark: SparkSession, folder: str, file: Column) -> Column:
+    """The name of the folder directly below ``folder`` in which ``file`` (a file address) lies."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    above = system.makeQualified(root).toUri().getPath().rstrip("/")
+    plain = F.url_decode(F.replace(F.regexp_replace(file, "^[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return F.substring_index(F.substr(plain, F.lit(len(above) + 2)), "/", 1)

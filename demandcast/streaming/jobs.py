@@ -6,29 +6,28 @@ checkpoint folder and upserts what changed into a table folder (see
 landed and stops, which suits scheduled runs; otherwise it keeps running.
 
 State sizes: the weekly aggregations keep one state row per store-product-week
-key, the EWMA job one row per series holding its weekly sums (one entry per
-observed week).  For large state use the RocksDB state store
+key; EWMA levels are recomputed from these sums.  For large state use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from demandcast.functions.calendar import HISTORY_YEAR, in_calendar_year, iso_week, iso_year
-from demandcast.operators.ingest import classify_pos, classify_text
+from demandcast.functions.calendar import HISTORY_YEAR
+from demandcast.operators.ingest import classify_feeds, kept_rows, quarantined_rows
+from demandcast.operators.models import level_ewma
 from demandcast.operators.weekly import WEEKLY_COLUMNS, WEEKLY_KEYS, merge_weekly, weekly_sales
 from demandcast.sources.transactions import POS_SCHEMA, TEXT_FEED_SCHEMA, select_transactions
-from demandcast.streaming.upserts import batch_writer, read_latest, write_batch
+from demandcast.streaming.upserts import BATCH, batch_writer, read_changes, read_latest
 
 WEEKLY_LOADS_SCHEMA = ("load_id bigint, pdv bigint, produto bigint, ano_iso int, semana_iso int, "
                        "quantidade double, faturamento double, loaded_at timestamp_ntz")
+WEEKLY_SCHEMA = "pdv bigint, produto bigint, ano_iso int, semana_iso int, quantidade double, faturamento double"
 LEVEL_KEYS = ["pdv", "produto"]
+LEVEL_SCHEMA = "pdv bigint, produto bigint, q_hat double"
 WEEKLY_VALUES = WEEKLY_COLUMNS[len(WEEKLY_KEYS):]
 # Batches between snapshots of an upserted table.
 COMPACT_EVERY = 20
@@ -42,11 +41,8 @@ def _read_stream(spark: SparkSession, folder: str, schema, max_files: int | None
     return reader.parquet(folder)
 
 
-def _start(frame: DataFrame, table_path: str, checkpoint: str, mode: str, available_now: bool,
-           keys: list[str], values: list[str], compact_every: int | None) -> StreamingQuery:
-    writer = (frame.writeStream.outputMode(mode)
-              .foreachBatch(batch_writer(table_path, keys, values, compact_every))
-              .option("checkpointLocation", checkpoint))
+def _start(frame: DataFrame, write, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
+    writer = frame.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -80,8 +76,8 @@ def weekly_sales_stream(spark: SparkSession, source: str, table_path: str, check
         # 1970-01-01 is a Thursday, so a four-day offset starts the windows on Mondays.
         extra = [F.window("event_time", "7 days", "7 days", "4 days")]
     weekly = weekly_sales(rows, year, extra_keys=extra)
-    return _finish(_start(weekly, table_path, checkpoint, "update", available_now, WEEKLY_KEYS,
-                          WEEKLY_VALUES, compact_every), available_now)
+    write = batch_writer(table_path, WEEKLY_KEYS, WEEKLY_VALUES, compact_every, WEEKLY_SCHEMA)
+    return _finish(_start(weekly, write, checkpoint, "update", available_now), available_now)
 
 
 def weekly_loads_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
@@ -89,69 +85,44 @@ def weekly_loads_stream(spark: SparkSession, source: str, table_path: str, check
                         compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Merge weekly reports into the weekly table as each load lands."""
     loads = _read_stream(spark, source, WEEKLY_LOADS_SCHEMA, max_files)
-    return _finish(_start(merge_weekly(loads), table_path, checkpoint, "update", available_now, WEEKLY_KEYS,
-                          WEEKLY_VALUES, compact_every), available_now)
+    write = batch_writer(table_path, WEEKLY_KEYS, WEEKLY_VALUES, compact_every, WEEKLY_SCHEMA)
+    return _finish(_start(merge_weekly(loads), write, checkpoint, "update", available_now), available_now)
 
 
 def read_weekly_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current weekly table written by a weekly stream."""
-    return read_latest(spark, table_path, WEEKLY_KEYS, WEEKLY_VALUES).select(*WEEKLY_COLUMNS)
+    return read_latest(spark, table_path, WEEKLY_KEYS, WEEKLY_VALUES, WEEKLY_SCHEMA).select(*WEEKLY_COLUMNS)
 
 
-def _level_updater(alpha: float):
-    """The per-series state function: merge new weekly sums, recompute the level.
+def _level_writer(table_path: str, alpha: float, compact_every: int | None):
+    """A ``foreachBatch`` function: store the changed weekly sums, then the levels of their series.
 
-    Built as a closure so that it travels to the executors by value.  The state
-    holds the series' weekly sums (one entry per observed week); the level is
-    recomputed in week order, so a late row revises it instead of being
-    appended out of order.
+    Levels are recomputed from all weeks of a changed series, so a late row revises its level.
     """
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        weeks: dict[int, float] = {}
-        if state.exists:
-            stored_weeks, stored_sums = state.get
-            weeks = {int(w): float(q) for w, q in zip(stored_weeks, stored_sums)}
-        for batch in batches:
-            for week, total in batch.groupby("wk")["q"].sum(min_count=0).items():
-                weeks[int(week)] = weeks.get(int(week), 0.0) + float(total)
-        order = sorted(weeks)
-        values = [weeks[w] for w in order]
-        level = values[0]
-        for x in values[1:]:
-            level = level if level == x else (1.0 - alpha) * level + alpha * x
-        state.update((order, values))
-        yield pd.DataFrame({"pdv": [int(key[0])], "produto": [int(key[1])], "q_hat": [float(level)]})
-
-    return update
+    weekly_path, levels_path = f"{table_path}/weekly", f"{table_path}/levels"
+    store_weeks = batch_writer(weekly_path, WEEKLY_KEYS, WEEKLY_VALUES, compact_every, WEEKLY_SCHEMA)
+    store_levels = batch_writer(levels_path, LEVEL_KEYS, ["q_hat"], compact_every, LEVEL_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store_weeks(batch, batch_id)
+        spark = batch.sparkSession
+        changed = read_changes(spark, weekly_path, WEEKLY_SCHEMA).where(F.col(BATCH) == batch_id).select(*LEVEL_KEYS)
+        weekly = read_weekly_table(spark, weekly_path).join(changed.distinct(), LEVEL_KEYS, "left_semi")
+        store_levels(level_ewma(weekly, alpha), batch_id)
+    return write
 
 
 def ewma_level_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                       alpha: float = 0.5, year: int = HISTORY_YEAR, max_files: int | None = None,
                       available_now: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep each series' EWMA level current as transactions land, late rows revising it."""
-    rows = select_transactions(_read_stream(spark, source, POS_SCHEMA, max_files))
-    rows = rows.where(in_calendar_year(F.col("transaction_date"), year)
-                      & F.col("internal_store_id").isNotNull() & F.col("internal_product_id").isNotNull())
-    q = F.col("quantity")
-    keyed = rows.select(
-        F.col("internal_store_id").alias("pdv"), F.col("internal_product_id").alias("produto"),
-        (iso_year(F.col("transaction_date")) * 100 + iso_week(F.col("transaction_date"))).alias("wk"),
-        F.when(~F.isnan(q), q).alias("q"))
-    levels = keyed.groupBy(*LEVEL_KEYS).applyInPandasWithState(
-        _level_updater(alpha), "pdv long, produto long, q_hat double",
-        "weeks array<int>, sums array<double>", "update", "NoTimeout")
-    return _finish(_start(levels, table_path, checkpoint, "update", available_now, LEVEL_KEYS, ["q_hat"],
-                          compact_every), available_now)
+    weekly = weekly_sales(select_transactions(_read_stream(spark, source, POS_SCHEMA, max_files)), year)
+    return _finish(_start(weekly, _level_writer(table_path, alpha, compact_every), checkpoint, "update", available_now),
+                   available_now)
 
 
 def read_level_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_latest(spark, table_path, LEVEL_KEYS, ["q_hat"])
-
-
-def _ingest_batch(table_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, table_path)
-    return write
+    return read_latest(spark, f"{table_path}/levels", LEVEL_KEYS, ["q_hat"], LEVEL_SCHEMA)
 
 
 def transactions_stream_ingest(spark: SparkSession, pos_source: str, text_source: str, table_path: str,
@@ -162,20 +133,13 @@ def transactions_stream_ingest(spark: SparkSession, pos_source: str, text_source
     Each micro-batch's classified rows are stored under its batch id, so a
     replayed batch replaces its own rows.
     """
-    pos = classify_pos(_read_stream(spark, pos_source, POS_SCHEMA, max_files))
-    text = classify_text(_read_stream(spark, text_source, TEXT_FEED_SCHEMA, max_files))
-    writer = (pos.unionByName(text).writeStream.outputMode("append")
-              .foreachBatch(_ingest_batch(table_path)).option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return _finish(writer.start(), available_now)
+    rows = classify_feeds(_read_stream(spark, pos_source, POS_SCHEMA, max_files),
+                          _read_stream(spark, text_source, TEXT_FEED_SCHEMA, max_files))
+    return _finish(_start(rows, batch_writer(table_path), checkpoint, "append", available_now), available_now)
 
 
 def read_ingested(spark: SparkSession, table_path: str, status: str = "kept") -> DataFrame:
     """Every row the ingest stream classified with ``status`` (append semantics: no key resolution)."""
-    rows = spark.read.parquet(f"{table_path}/changes").where(F.col("status") == F.lit(status))
-    if status == "kept":
-        return rows.select("transaction_date", "internal_store_id", "internal_product_id", "quantity",
-                           "net_value", "source")
-    return rows.select("raw_date", "internal_store_id", "internal_product_id", "quantity", "net_value",
-                       "source", "reason")
+    columns = classify_feeds(spark.createDataFrame([], POS_SCHEMA), spark.createDataFrame([], TEXT_FEED_SCHEMA)).schema
+    rows = read_changes(spark, table_path, ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in columns))
+    return kept_rows(rows) if status == "kept" else quarantined_rows(rows)

@@ -30,9 +30,16 @@ def write_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
      .partitionBy(BATCH).parquet(f"{table_path}/changes"))
 
 
-def _resolved(spark: SparkSession, table_path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def read_changes(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame:
+    """All rows that batches wrote; with a ``schema``, a table without a row yet is empty, not an error."""
+    reader = spark.read.schema(f"{schema}, {BATCH} bigint") if schema else spark.read
+    return reader.parquet(f"{table_path}/changes")
+
+
+def _resolved(spark: SparkSession, table_path: str, keys: Sequence[str], values: Sequence[str],
+              schema: str | None = None) -> DataFrame:
     """Per key, the latest ``values`` and the batch that wrote them."""
-    changes = spark.read.parquet(f"{table_path}/changes")
+    changes = read_changes(spark, table_path, schema)
     try:
         snapshots = spark.read.parquet(f"{table_path}/snapshots")
         newest = snapshots.agg(F.max(UPTO)).scalar()
@@ -45,25 +52,25 @@ def _resolved(spark: SparkSession, table_path: str, keys: Sequence[str], values:
 
 
 def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str],
-                values: Sequence[str]) -> DataFrame:
+                values: Sequence[str], schema: str | None = None) -> DataFrame:
     """The current table: for every key, the values written by the latest batch."""
-    return _resolved(spark, table_path, keys, values).drop(BATCH)
+    return _resolved(spark, table_path, keys, values, schema).drop(BATCH)
 
 
 def compact(spark: SparkSession, table_path: str, keys: Sequence[str], values: Sequence[str],
-            upto: int) -> None:
+            upto: int, schema: str | None = None) -> None:
     """Write the table resolved through batch ``upto`` as a new snapshot partition."""
-    resolved = _resolved(spark, table_path, keys, values).where(F.col(BATCH) <= upto)
+    resolved = _resolved(spark, table_path, keys, values, schema).where(F.col(BATCH) <= upto)
     (resolved.withColumn(UPTO, F.lit(int(upto)).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(UPTO).parquet(f"{table_path}/snapshots"))
 
 
 def batch_writer(table_path: str, keys: Sequence[str] | None = None, values: Sequence[str] | None = None,
-                 compact_every: int | None = None):
+                 compact_every: int | None = None, schema: str | None = None):
     """A ``foreachBatch`` function: store the batch, and compact every ``compact_every`` batches."""
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, table_path)
         if compact_every and keys and (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, table_path, keys, values or [], batch_id)
+            compact(batch.sparkSession, table_path, keys, values or [], batch_id, schema)
     return write

@@ -26,4 +26,4 @@ def test_job_matches_sql(spark, data_root, connections, folder, name):
 
 
 def test_every_sql_file_has_a_job():
-    assert set(sql.names()) <= set(JOBS) | {"horizon_calendar"}
+    assert set(sql.names()) <= set(JOBS)

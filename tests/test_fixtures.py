@@ -284,14 +284,14 @@ def test_validation_with_another_separator(spark):
     assert got == {0: ["nulls"], 1: ["header"]}
 
 
-def test_catalog_of_a_real_folder(spark, tmp_path):
+def test_catalog_of_a_real_folder(spark, tmp_path, caplog):
     folder = tmp_path / "landing"
     folder.mkdir()
     # Files made up for the test: a typed feed, a text-dated feed, dimensions and look-alikes.
     spark.createDataFrame([(D(2022, 1, 3), 1, 10, 1.0, 1.0)], TRANSACTIONS_SCHEMA).coalesce(1).write.parquet(
         str(folder / "pos.parquet"))
     spark.createDataFrame([("2022-01-03", 1, 10, 1.0, 1.0)], "transaction_date string, internal_store_id long, "
-                          "internal_product_id long, quantity double, net_value double").write.parquet(
+                          "internal_product_id long, quantity double, net_value double").coalesce(1).write.parquet(
         str(tmp_path / "text_dir"))
     text_part = next((tmp_path / "text_dir").glob("part-*.parquet"))
     (folder / "text.parquet").write_bytes(text_part.read_bytes())
@@ -304,9 +304,12 @@ def test_catalog_of_a_real_folder(spark, tmp_path):
     kinds = {r.path.rsplit("/", 1)[-1]: r.kind for r in catalog.classify(catalog.list_folder(spark, str(folder))).collect()}
     assert kinds == {"text.parquet": "transacoes", "pos_file.parquet": "transacoes", "pos.parquet": "transacoes", "stores.parquet": "dim_pdv",
                      "broken.parquet": "desconhecido"}
-    typed = catalog.typed_transaction_files(spark, str(folder))
+    typed = catalog.transaction_tables(spark, str(folder))
     assert [p.rsplit("/", 1)[-1] for p in typed] == ["pos.parquet", "pos_file.parquet"]
     assert transactions.read_transactions(spark, *typed).count() == 2
+    assert [m.getMessage().rsplit("/", 1)[-1] for m in caplog.records] == ["text.parquet: its sale date is text"]
+    every = catalog.transaction_tables(spark, str(folder), text_dates=True)
+    assert transactions.read_transactions(spark, *every).count() == 3
 
 
 def test_inputs_may_differ_in_date_type(spark, tmp_path):
@@ -328,4 +331,4 @@ def test_forecast_input_needs_a_typed_date(spark, tmp_path):
         str(tmp_path / "text_dir"))
     (folder / "text.parquet").write_bytes(next((tmp_path / "text_dir").glob("part-*.parquet")).read_bytes())
     with pytest.raises(FileNotFoundError, match="typed sale date"):
-        catalog.typed_transaction_files(spark, str(folder))
+        catalog.transaction_tables(spark, str(folder))

@@ -1,38 +1,62 @@
-"""Numbered lines from byte ranges equal a plain sequential read of each file."""
+"""Deliveries are judged as one unit, however their lines are split over files and tasks."""
 
-import pytest
+import gzip
 
-from demandcast.sources.delimited import numbered_lines
+import pytest
 
-# Text files made up for the test, with awkward endings and multi-byte characters.
-FILES = {
-    "a.csv": "semana;pdv;produto;quantidade\n1;1;10;3\n2;1;10;4\n",
-    "b.csv": "header\nno trailing break",
-    "c.csv": "x\r\n\r\ny;çã;€\r\n",
-    "d.csv": "",
-    "e.csv": "\n\n\n",
-    "f.csv": "".join(f"{i};{'é' * (i % 7)};line\n" for i in range(300)),
+from demandcast.plans.jobs import validate_deliveries, validate_delivery
+from demandcast.sources.delimited import delivery_text
+
+HEADER = "semana;pdv;produto;quantidade"
+
+# Deliveries made up for the test: file contents, failed checks, data lines.
+DELIVERIES = {
+    "clean parts": ([f"{HEADER}\n1;1;10;3\n", f"{HEADER}\r\n2;1;10;4\r\n", f"{HEADER}\n3;1;10;5"], [], 3),
+    "header+only": ([f"{HEADER}\n"], [], 0),
+    "repeated_key": ([f"{HEADER}\n1;1;10;3\n", f"{HEADER}\n01;1;10;4\n"], ["duplicate_keys"], 2),
+    "second_header": ([f"{HEADER}\n{HEADER}\n1;1;10;3\n"], ["integers"], 2),
+    "one_wrong_header": ([f"{HEADER}\n1;1;10;x\n", "1;1;10;3\n2;1;10;3\n"], ["header"], 2),
+    "blank_line": ([f"{HEADER}\n\n1;1;10;3\n"], ["integers", "nulls"], 2),
+    "marked": ([f"﻿{HEADER}\n1;1;10;3\n"], [], 1),
+    "zero_bytes": ([""], ["file"], 0),
+    "part_without_bytes": ([f"{HEADER}\n1;1;10;3\n", ""], [], 1),
 }
 
 
-def expected_lines(text):
-    return [line.rstrip("\r") for line in text.split("\n")[: -1 if text.endswith("\n") else None]] if text else []
-
-
-@pytest.mark.parametrize("split_bytes", [1, 7, 64, 1 << 20])
-def test_numbered_lines_match_sequential_read(spark, tmp_path, split_bytes):
-    folder = tmp_path / "files"
-    folder.mkdir()
-    for name, text in FILES.items():
-        (folder / name).write_bytes(text.encode("utf-8"))
-    rows = numbered_lines(spark, str(folder), split_bytes=split_bytes).collect()
-    got = {}
-    for r in rows:
-        got.setdefault(r.path.rsplit("/", 1)[-1], []).append((r.line_no, r.line))
-    for name, text in FILES.items():
-        want = list(enumerate(expected_lines(text)))
-        assert sorted(got.get(name, [])) == want, name
-
-
-def test_absent_folder_gives_none(spark, tmp_path):
-    assert numbered_lines(spark, str(tmp_path / "absent")) is None
+@pytest.fixture
+def inbox(tmp_path):
+    for name, (texts, *_) in DELIVERIES.items():
+        (tmp_path / "inbox" / name).mkdir(parents=True)
+        for i, text in enumerate(texts):
+            (tmp_path / "inbox" / name / f"{i}.csv").write_bytes(text.encode("utf-8"))
+    (tmp_path / "inbox" / "no_files").mkdir()
+    (tmp_path / "inbox" / "unreadable").mkdir()
+    packed = gzip.compress(f"{HEADER}\n1;1;10;3\n".encode() * 50)
+    (tmp_path / "inbox" / "unreadable" / "broken.csv.gz").write_bytes(packed[:20])
+    return str(tmp_path / "inbox")
+
+
+@pytest.mark.parametrize("block", ["16", "1g"])
+def test_verdicts_on_many_deliveries(spark, inbox, block):
+    wanted = {name: (checks, n) for name, (_, checks, n) in DELIVERIES.items()}
+    wanted |= {name: (["file"], 0) for name in ("no_files", "missing", "unreadable")}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        expected = spark.createDataFrame([("no_files",), ("missing",), ("zero_bytes",)], "delivery string")
+        got = validate_deliveries(spark, inbox, expected).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {r.delivery: (list(r.failed_checks), r.n_rows) for r in got} == wanted
+    assert all(r.passed == (not r.failed_checks) for r in got)
+
+
+@pytest.mark.parametrize("name, checks", [("clean parts", []), ("clean parts/1.csv", []), ("repeated_key", ["duplicate_keys"]),
+                                          ("zero_bytes/0.csv", ["file"]), ("no_files", ["file"]), ("absent", ["file"])])
+def test_verdict_on_one_delivery(spark, inbox, name, checks):
+    [row] = validate_delivery(spark, f"{inbox}/{name}").collect()
+    assert (row.passed, list(row.failed_checks)) == (not checks, checks)
+
+
+def test_absent_delivery_has_no_text(spark, tmp_path):
+    assert [frame.count() for frame in delivery_text(spark, str(tmp_path / "absent"))] == [0, 0]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from demandcast.operators import backtest, models, validation, weekly
 from demandcast.plans import forecast
-from demandcast.plans.jobs import require_valid, run_forecast, validate_files
-from demandcast.sources.delimited import numbered_lines, read_forecast_csv, write_forecast_csv
+from demandcast.plans.jobs import require_valid, run_forecast
+from demandcast.sources.delimited import delivery_text, read_forecast_csv, write_forecast_csv
 from demandcast.sources.transactions import read_transactions
 from demandcast.tables import read_table, table_path
 from tests.compare import assert_same_rows
@@ -55,14 +55,8 @@ def test_forecast_file_round_trip_and_validation(spark, sf0001, tmp_path):
     write_forecast_csv(fc.repartition(3), out)
     assert_same_rows(read_forecast_csv(spark, out).toPandas(), fc.toPandas())
     require_valid(spark, out, 4)
-    lines = numbered_lines(spark, out)
-    headers = lines.where("line_no = 0").select("line").distinct().collect()
-    assert [r.line for r in headers] == ["semana;pdv;produto;quantidade"]
-
-
-def test_missing_delivery_is_a_failed_result(spark, tmp_path):
-    got = validate_files(spark, str(tmp_path / "absent")).collect()
-    assert [(r.passed, list(r.failed_checks)) for r in got] == [(False, ["file"])]
+    files, lines = delivery_text(spark, out)
+    assert lines.where("line = 'semana;pdv;produto;quantidade'").count() == files.count() > 1
 
 
 def test_rerun_overwrites_forecast(spark, sf0001, tmp_path):
