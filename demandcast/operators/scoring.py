@@ -75,24 +75,26 @@ def holdout_scores(rows: DataFrame, submissions: DataFrame, actuals: DataFrame,
         F.count(F.when(y > 0, 1)).alias("n_pos"))
     matched = rows.join(actuals, ["semana", *SERIES_KEYS])
     f = F.col("quantidade").cast("double")
+    # Errors of matched actuals are summed as they are; the rest is the total less the matched part.
     corrections = matched.groupBy(key).agg(
-        F.sum(F.abs(y - f) - F.abs(y)).alias("d_abs"),
-        F.sum((y - f) * (y - f) - y * y).alias("d_sq"),
-        F.sum(F.when(y > 0, F.abs(f - y) / (y + F.lit(EPS)) - F.abs(y) / (y + F.lit(EPS)))).alias("d_rel"))
+        F.sum(F.abs(y - f)).alias("e_abs"), F.sum(F.abs(y)).alias("m_abs"),
+        F.sum((y - f) * (y - f)).alias("e_sq"), F.sum(y * y).alias("m_sq"),
+        F.sum(F.when(y > 0, F.abs(f - y) / (y + F.lit(EPS)))).alias("e_rel"),
+        F.sum(F.when(y > 0, F.abs(y) / (y + F.lit(EPS)))).alias("m_rel"))
     # The actual totals are one row, attached to every submission as one scalar subquery.
     out = submissions.join(corrections, key, "left").select(
         "*", base.select(F.struct("*")).scalar().alias("t"))
     b = {c: F.col(f"t.{c}") for c in ["n", "abs_y", "sq_y", "rel_y", "n_pos"]}
     zero = F.lit(0.0)
-    abs_err = F.coalesce(b["abs_y"], zero) + F.coalesce("d_abs", zero)
-    sq_err = F.coalesce(b["sq_y"], zero) + F.coalesce("d_sq", zero)
-    rel_err = F.coalesce(b["rel_y"], zero) + F.coalesce("d_rel", zero)
+    abs_err, sq_err, rel_err = [
+        F.coalesce(f"e_{name}", zero) + F.greatest(F.coalesce(b[total], zero) - F.coalesce(f"m_{name}", zero), zero)
+        for name, total in (("abs", "abs_y"), ("sq", "sq_y"), ("rel", "rel_y"))]
     n = b["n"].cast("double")
     return out.select(
         key,
         (abs_err / (F.coalesce(b["abs_y"], zero) + F.lit(EPS))).alias("wmape"),
         F.when(b["n_pos"] > 0, rel_err / b["n_pos"].cast("double")).alias("mape"),
         F.when(n > 0, abs_err / n).alias("mae"),
-        F.when(n > 0, F.sqrt(F.greatest(sq_err, zero) / n)).alias("rmse"),
+        F.when(n > 0, F.sqrt(sq_err / n)).alias("rmse"),
         b["n"].cast("long").alias("n_rows"))
 
