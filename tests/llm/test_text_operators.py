@@ -188,6 +188,20 @@ def test_toxicity_holds_on_unseen_rows(spark):
     assert len(out) == len(ODD_TEXTS) and out["toxicity"].between(0, 1).all() and not out["rejected"].any()
 
 
+def test_toxicity_tells_frequent_from_stray_marks():
+    # Made-up texts: clean ones may hold the insult "grolk" once, toxic ones hold it throughout.
+    rng = np.random.default_rng(4)
+    def text(toxic):
+        own = np.array([f"w{n}" for n in rng.integers(0, 500, 300)], object)
+        own[rng.choice(300, 9 if toxic else rng.integers(2), replace=False)] = "grolk"
+        return " ".join(own)
+
+    labels = (np.arange(900) % 5 == 0).astype(int)
+    model = toxicity.build(pd.DataFrame({"place": rng.random(900), "text": [text(y) for y in labels], "lang": "en", "toxic": labels}))
+    fresh = np.array([1, 0] * 50)
+    assert ((model.scores([text(y).encode() for y in fresh]) >= 0.7) == fresh).mean() > 0.95
+
+
 def test_toxicity_without_labels(spark):
     docs = frame(spark, ODD_TEXTS)
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
