@@ -9,8 +9,8 @@ a long text needs no more darts than a short one.
 Texts with the same set collapse first, so copies take part once.  Documents that agree
 in all coordinates of a band share a bucket.  A bucket never lists its pairs: each member
 is compared with one leader of the bucket, exactly, on the stored sets.  Where a bucket
-still holds several groups, further rounds compare it under other leaders.  Linked
-documents form a group; the smallest doc_id of a group is its class.
+still holds several groups, further rounds compare it under other leaders, until a round
+links nothing new.  Linked documents form a group; the smallest doc_id of a group is its class.
 
 Texts without words (null and empty ones too) are near no other text.  Repeated rows and
 equal texts share a class.  An empty table gives an empty result.
@@ -19,6 +19,7 @@ equal texts share a class.  An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,6 @@ from demandcast.tables import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 30, 5
-ROUNDS = 3
 STEP = np.uint64(0xD1B54A32D192ED03)
 UNIT = 2.0**-53
 
@@ -161,7 +161,7 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return pairs.where(likeness("a_set", "b_set") >= threshold).select("a", "b")
 
 
-def classes(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS, rounds: int = ROUNDS) -> DataFrame:
+def classes(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """doc_id, class_id (smallest doc_id of its group) and class_size of every document."""
     known = stored(profiles(docs.select("doc_id", "text"), bands, rows), "profiles")
     worded = known.where("size > 0")
@@ -174,7 +174,7 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS,
     # The sets are wide: they move once, and only those of documents that share a bucket are used again.
     compared = stored(known.select("doc_id", "elements").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "compared-sets")
     links, roots = None, None
-    for number in range(rounds):
+    for number in count():
         # The first leader is the same in all bands of a group, so most pairs coincide.
         order = F.col("doc_id") if number == 0 else F.xxhash64("doc_id", "bucket", F.lit(number))
         held = buckets.withColumn("root", F.col("doc_id")) if roots is None else \
