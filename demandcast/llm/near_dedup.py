@@ -7,10 +7,13 @@ Two texts agree in a coordinate as often as their weighted Jaccard similarity sa
 a long text needs no more darts than a short one.
 
 Texts with the same set collapse first, so copies take part once.  Documents that agree
-in all coordinates of a band share a bucket.  A bucket never lists its pairs: each member
-is compared with one leader of the bucket, exactly, on the stored sets.  Where a bucket
-still holds several groups, further rounds compare it under other leaders, until a round
-links nothing new.  Linked documents form a group; the smallest doc_id of a group is its class.
+in all coordinates of a band share a bucket.  Each member of a bucket is compared with one
+leader, exactly, on the stored sets; the leader then leaves the bucket.  Buckets that still
+hold several groups go on under new leaders as long as a round settles half of their members.
+What is left goes through an exact filter on the rare elements of the sets, and every pair
+that can be similar is compared.  So each pair of a bucket is compared, ruled out by the
+filter, or linked through others.  Linked documents form a group; the smallest doc_id of a
+group is its class.
 
 Texts without words (null and empty ones too) are near no other text.  Repeated rows and
 equal texts share a class.  An empty table gives an empty result.
@@ -110,8 +113,8 @@ def profiles(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame
                 for a, b, own in zip(bounds[:-1], bounds[1:], keys.astype(np.int64), strict=True):
                     held = np.sort(pd.unique(elements[a:b]))
                     key = words.mix(held).sum(dtype=np.uint64) if len(held) else np.uint64(0)
-                    short = np.sort((held >> np.uint64(32)).astype("<u4"))
-                    out.append((int(key.astype(np.int64)), len(held), short.tobytes(), own))
+                    short = np.unique((held >> np.uint64(32)).astype("<u4"))
+                    out.append((int(key.astype(np.int64)), len(short), short.tobytes(), own))
             yield pd.DataFrame(out, columns=["set_key", "size", "elements", "bands"])
 
     return docs.select("doc_id", profile("text").alias("p")).select("doc_id", "p.*")
@@ -161,6 +164,43 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return pairs.where(likeness("a_set", "b_set") >= threshold).select("a", "b")
 
 
+def mixed(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Those of ``members`` (bucket, doc_id, size) whose bucket holds several roots, with their root."""
+    held = members.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    several = held.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return held.join(several, "bucket", "left_semi")
+
+
+def possible(docs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) of ``docs`` (doc_id, root) with different roots that can be similar enough.
+
+    The elements are put in one order: those found under a single root, then rare before
+    frequent ones.  Sets of sizes m and n that are similar enough have at least
+    t / (1 + t) * (m + n) elements in common, so their first common element stands early in
+    both.  Texts that share only a template have their own words there and never meet.
+    """
+    numbers = F.pandas_udf(lambda column: pd.Series([np.frombuffer(e, "<i4") for e in column]), "array<int>")
+    least = lambda size, share: F.ceil(size * share - 1e-9)
+    held = docs.join(sets, "doc_id").select("doc_id", "root", (F.length("elements") / 4).cast("int").alias("size"),
+                                            F.explode(numbers("elements")).alias("element"))
+    common = held.groupBy("element").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")) \
+        .where("low != high").select("element", "n")
+    ordered = held.join(common, "element").groupBy("doc_id", "root", "size").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("own"))
+    early = ordered.withColumn("spare", F.size("own") - least(F.col("size"), threshold)).where("spare >= 0") \
+        .select("doc_id", "root", "size", (F.col("size") - F.size("own")).alias("before"), F.posexplode(F.slice("own", 1, (F.col("spare") + 1).cast("int")))) \
+        .select("doc_id", "root", "size", F.col("col.element").alias("element"), (F.col("before") + F.col("pos")).alias("place"))
+    early = stored(early, "early-elements")
+    first = early.where(F.col("place") <= F.col("size") - least(F.col("size"), 2 * threshold / (1 + threshold)))
+    # Roots meet before documents do, so the members of one large group are never paired with each other.
+    name = lambda rows, side: rows.select("element", *(F.col(c).alias(f"{side}_{c}") for c in rows.columns if c != "element"))
+    meet = name(first.select("element", "root").distinct(), "a").join(name(early.select("element", "root").distinct(), "b"), "element").where("a_root != b_root")
+    pairs = meet.join(name(first, "a"), ["element", "a_root"]).join(name(early, "b"), ["element", "b_root"])
+    both = least(F.col("a_size") + F.col("b_size"), threshold / (1 + threshold))
+    fits = (F.struct("a_size", "a_doc_id") < F.struct("b_size", "b_doc_id")) & (F.col("a_size") >= threshold * F.col("b_size")) \
+        & (F.col("a_place") <= F.col("a_size") - both) & (F.col("b_place") <= F.col("b_size") - both)
+    return pairs.where(fits).select(F.least("a_doc_id", "b_doc_id").alias("a"), F.greatest("a_doc_id", "b_doc_id").alias("b")).distinct()
+
+
 def classes(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """doc_id, class_id (smallest doc_id of its group) and class_size of every document."""
     known = stored(profiles(docs.select("doc_id", "text"), bands, rows), "profiles")
@@ -173,22 +213,24 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS,
     buckets = stored(in_bands.join(shared, ["band", "key"]).select(F.xxhash64("band", "key").alias("bucket"), "doc_id", "size"), "buckets")
     # The sets are wide: they move once, and only those of documents that share a bucket are used again.
     compared = stored(known.select("doc_id", "elements").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "compared-sets")
-    links, roots = None, None
+    links, opened, left = None, buckets.withColumn("root", F.col("doc_id")), buckets.count()
     for number in count():
         # The first leader is the same in all bands of a group, so most pairs coincide.
         order = F.col("doc_id") if number == 0 else F.xxhash64("doc_id", "bucket", F.lit(number))
-        held = buckets.withColumn("root", F.col("doc_id")) if roots is None else \
-            buckets.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        leaders = held.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "doc_id", "size", "root")).alias("l"),
-                                             F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        pairs = held.join(leaders.select("bucket", "l"), "bucket").where(
-            (F.col("root") != F.col("l.root")) & (F.least("size", "l.size") >= threshold * F.greatest("size", "l.size")))
+        leaders = opened.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "doc_id", "size", "root")).alias("l"))
+        led = opened.join(leaders, "bucket").where("doc_id != l.doc_id")
+        pairs = led.where((F.col("root") != F.col("l.root")) & (F.least("size", "l.size") >= threshold * F.greatest("size", "l.size")))
         pairs = pairs.select(F.least("doc_id", "l.doc_id").alias("a"), F.greatest("doc_id", "l.doc_id").alias("b")).distinct()
         found = stored(similar(pairs, compared, threshold), "similar")
-        if number and found.isEmpty():
-            break
         links = found if links is None else links.unionByName(found)
         roots = components(links)
+        opened = stored(mixed(led.select("bucket", "doc_id", "size"), roots), "mixed-buckets")
+        before, left = left, opened.count()
+        if left == 0 or left > before / 2:
+            break
+    if left:
+        pairs = possible(opened.select("doc_id", "root").distinct(), compared, threshold)
+        roots = components(links.unionByName(stored(similar(pairs, compared, threshold), "similar")))
     grouped = members.join(roots.withColumnRenamed("id", "same_id"), "same_id", "left").select("doc_id", F.coalesce("root", "same_id").alias("root"))
     summed = grouped.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     placed = grouped.join(summed, "root").drop("root")

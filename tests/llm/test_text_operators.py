@@ -77,6 +77,14 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert [found[i] for i in range(len(texts))] == root
 
 
+def test_near_pairs_within_a_template_are_found(spark):
+    # Made-up texts: all share 280 words, which leaves them just below the threshold; pairs share 8 more.
+    shared = " ".join(f"t{n}" for n in range(280))
+    texts = [f"{shared} " + " ".join([*(f"p{i // 2}x{n}" for n in range(8)), *(f"o{i}x{n}" for n in range(32))]) for i in range(400)]
+    found = near_dedup.classes(frame(spark, texts)).toPandas().set_index("doc_id")["class_id"]
+    assert [found[i] for i in range(400)] == [i - i % 2 for i in range(400)]
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     elements = rng.integers(0, 2**63, 300).astype(np.uint64)
