@@ -7,8 +7,8 @@ character from up to four before it, and mixes in shorter contexts where a long
 rare.  A url without a rule is allowed when its mean log-likelihood difference per
 character reaches a threshold, chosen on a fifth of the ruled urls that was not learnt from.
 
-Counts are gathered over all ruled urls and kept in tables of fixed size (``CELLS`` per
-context length), so the models shared with the tasks never grow with the corpus.
+Counts are kept for every run of characters that the urls hold, in a stored table that grows
+with them.  Urls meet it under their own runs, so unrelated contexts never share a count.
 
 A null url, or one without ``://``, has an empty host and path, no rule and a difference of
 0, which is compared with the threshold like any other.  Repeated urls are judged alike and
@@ -18,22 +18,17 @@ threshold are 0, so every url without a rule is allowed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm import words
+from demandcast.llm.stored import stored
 from demandcast.tables import read_table
 
 BLOCK = ("net/", "example.com/de/")
 ALLOW = ("example.net/en/", "org/fr/")
 
 ORDERS = 5
-CELLS = 1 << 16
 STRENGTH = 2.0
 BINS, SPAN = 400, 4.0
 VERDICTS = ("block", "allow")
@@ -59,91 +54,53 @@ def longest_rule(host: Column, path: Column, rules: tuple[str, ...]) -> Column:
     return out
 
 
-def cells(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every character and context length the cells of context-with-character and of the
-    context alone, and the text of each character."""
-    data = np.frombuffer(b"\0" + b"\0".join(texts) + b"\0", np.uint8).astype(np.uint64)
-    lengths = np.array([len(t) + 1 for t in texts])
-    owner = np.repeat(np.arange(len(texts)), lengths)
-    begin = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    at = np.arange(len(owner))
-    context, own, before = np.zeros(len(owner), np.uint64), [], []
-    for k in range(ORDERS):
-        if k:
-            far = np.maximum(at + 1 - k, begin)
-            context = context * np.uint64(257) + data[far] + np.uint64(1)
-        base = words.mix(context + np.uint64(k))
-        before.append(base % np.uint64(CELLS))
-        own.append(words.mix(base + data[at + 1] + np.uint64(1)) % np.uint64(CELLS))
-    return np.stack(own, 1).astype(np.int64), np.stack(before, 1).astype(np.int64), owner
-
-
-@dataclass
-class UrlModel:
-    """Counts of characters after contexts and of contexts, by verdict and context length."""
-
-    follows: np.ndarray
-    contexts: np.ndarray
-    threshold: float = 0.0
-
-    def differences(self, urls: list[bytes]) -> np.ndarray:
-        """Mean log-likelihood difference per character, accepted less rejected."""
-        if not urls or not self.contexts[:, 0].any(axis=1).all():
-            return np.zeros(len(urls))
-        own, before, owner = cells(urls)
-        logs = []
-        for v in range(2):
-            p = np.full(len(owner), 1 / 256)
-            for k in range(ORDERS):
-                p = (self.follows[v, k, own[:, k]] + STRENGTH * p) / (self.contexts[v, k, before[:, k]] + STRENGTH)
-            logs.append(np.log(p))
-        sums = np.bincount(owner, logs[1] - logs[0], len(urls))
-        lengths = np.array([len(u) for u in urls])
-        return np.where(lengths > 0, sums / (lengths + 1), 0.0)
-
-
-def count_cells(seeds: DataFrame) -> UrlModel:
-    """Models from ``seeds`` (address, verdict): summed in each task, then over tasks."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((2, 2, ORDERS, CELLS), np.int64)
-        for rows in batches:
-            for v, verdict in enumerate(VERDICTS):
-                urls = words.utf8(rows["address"][rows["verdict"] == verdict])
-                for first, last in words.blocks(urls):
-                    for which, held in enumerate(cells(urls[first:last])[:2]):
-                        for k in range(ORDERS):
-                            sums[which, v, k] += np.bincount(held[:, k], minlength=CELLS)
-        flat = sums.ravel()
-        cell = np.flatnonzero(flat)
-        yield pd.DataFrame({"cell": cell, "n": flat[cell]})
-
-    found = seeds.mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    sums = np.zeros(2 * 2 * ORDERS * CELLS)
-    sums[found["cell"].to_numpy(int)] = found["n"]
-    follows, contexts = sums.reshape(2, 2, ORDERS, CELLS)
-    return UrlModel(follows, contexts)
-
-
-def with_difference(urls: DataFrame, model: UrlModel) -> DataFrame:
-    """``urls`` with the model's ``difference`` for the column ``address``."""
-    shared = urls.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def difference(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for column in batches:
-            texts = words.utf8(column)
-            yield pd.Series(np.concatenate([np.zeros(0), *(shared.value.differences(texts[a:b]) for a, b in words.blocks(texts))]))
-
-    return urls.withColumn("difference", difference("address"))
-
-
-def calibrated(seeds: DataFrame, model: UrlModel) -> float:
+def runs(addresses: DataFrame) -> DataFrame:
+    """``addresses`` with one row per character: the ``run`` of it and the four before it.
+
+    Zero characters stand before the start and for the end.
+    """
+    padded = F.concat(F.lit("\0" * (ORDERS - 1)), "address", F.lit("\0"))
+    places = F.sequence(F.lit(1), F.char_length("address") + 1)
+    return addresses.withColumn("run", F.explode(F.transform(places, lambda at: F.substr(padded, at, F.lit(ORDERS)))))
+
+
+def learnt(addresses: DataFrame) -> DataFrame:
+    """``run`` and its log-likelihood difference ``gain``, for every run of ``addresses``.
+
+    ``addresses`` has how often each address counts as blocked and as allowed.  A run that
+    neither model has seen falls back on its shorter ends.
+    """
+    counts = stored(runs(addresses).groupBy("run").agg(*(F.sum(v).alias(v) for v in VERDICTS)), "url-runs")
+    known = None
+    for size in range(1, ORDERS + 1):
+        ends = counts.groupBy(F.substring("run", ORDERS + 1 - size, size).alias("run")).agg(*(F.sum(v).alias(v) for v in VERDICTS))
+        context = Window.partitionBy(F.substring("run", 1, size - 1))
+        ends = ends.select("run", F.substring("run", 2, size - 1).alias("shorter"), *VERDICTS, *(F.sum(v).over(context).alias(f"{v}_all") for v in VERDICTS))
+        if known is not None:
+            ends = ends.join(known, "shorter")
+        before = {v: F.lit(1 / 256) if known is None else F.col(f"{v}_p") for v in VERDICTS}
+        likely = ends.select("run", *(((F.col(v) + STRENGTH * before[v]) / (F.col(f"{v}_all") + STRENGTH)).alias(f"{v}_p") for v in VERDICTS))
+        known = likely.withColumnRenamed("run", "shorter")
+    return stored(likely.select("run", (F.log("allow_p") - F.log("block_p")).alias("gain")), "url-model")
+
+
+def with_difference(addresses: DataFrame) -> DataFrame:
+    """``addresses`` (address, verdict, held, pages; one row each) with the models' ``difference``."""
+    taught = addresses.select("address", *(F.when((F.col("verdict") == v) & ~F.col("held"), F.col("pages")).otherwise(0).alias(v) for v in VERDICTS))
+    if not all(taught.agg(*(F.max(v) for v in VERDICTS)).first()):
+        return addresses.withColumn("difference", F.lit(0.0))
+    own = runs(addresses.where("address != ''").select("address")).groupBy("address", "run").agg(F.count("*").alias("n"))
+    sums = own.join(learnt(taught), "run").groupBy("address").agg((F.sum(F.col("n") * F.col("gain")) / F.sum("n")).alias("difference"))
+    return addresses.join(sums, "address", "left").withColumn("difference", F.coalesce("difference", F.lit(0.0)))
+
+
+def calibrated(seeds: DataFrame) -> float:
     """The threshold that best parts accepted from rejected urls, both counting alike."""
     level = F.floor((F.least(F.greatest("difference", F.lit(-SPAN)), F.lit(SPAN)) + SPAN) / (2 * SPAN) * BINS).alias("bin")
-    found = with_difference(seeds, model).groupBy("verdict", level).count().collect()
+    found = seeds.groupBy("verdict", level).agg(F.sum("pages").alias("pages")).collect()
     counts = np.zeros((2, BINS + 1))
     for row in found:
-        counts[VERDICTS.index(row["verdict"]), row["bin"]] += row["count"]
+        counts[VERDICTS.index(row["verdict"]), row["bin"]] += row["pages"]
     if not counts.sum(axis=1).all():
         return 0.0
     share = counts / counts.sum(axis=1, keepdims=True)
@@ -160,11 +117,13 @@ def judged(pages: DataFrame, block: tuple[str, ...] = BLOCK, allow: tuple[str, .
         .withColumn("rule", longest_rule(F.col("host"), F.col("path"), (*block, *allow))) \
         .withColumn("verdict", F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isNotNull(), "allow")) \
         .withColumn("address", F.concat("host", "path"))
-    seeds = ruled.where("rule IS NOT NULL").select("address", "verdict", (F.pmod(F.xxhash64("address"), F.lit(5)) == 0).alias("held"))
-    model = count_cells(seeds.where("NOT held"))
-    model.threshold = calibrated(seeds.where("held"), model)
-    by_model = F.when(F.col("difference") >= model.threshold, "allow").otherwise("block")
-    return with_difference(ruled, model).withColumn("verdict", F.coalesce("verdict", by_model)).drop("address")
+    held = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
+    addresses = stored(ruled.groupBy("address", "verdict").agg(F.count("*").alias("pages")).withColumn("held", held), "addresses")
+    scored = stored(with_difference(addresses), "scored-addresses")
+    threshold = calibrated(scored.where("verdict IS NOT NULL AND held"))
+    by_model = F.when(F.col("difference") >= threshold, "allow").otherwise("block")
+    return ruled.join(scored.select("address", "difference"), "address") \
+        .withColumn("verdict", F.coalesce("verdict", by_model)).drop("address")
 
 
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:

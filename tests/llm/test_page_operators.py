@@ -1,5 +1,11 @@
 """Small made-up pages with known results for the operators on web pages."""
 
+import math
+from collections import Counter
+
+import numpy as np
+import pytest
+
 from demandcast.llm import extraction, url_filter, warc
 from demandcast.session import work_dir
 
@@ -25,6 +31,31 @@ def test_models_judge_unseen_urls(spark):
     assert [r.verdict for r in found] == ["allow", "block"]
 
 
+def test_differences_use_exact_counts(spark):
+    # Made-up urls with more distinct runs of characters than a small table of hashed counts could hold.
+    rng = np.random.default_rng(6)
+    paths = ["".join(map(chr, rng.integers(97, 123, 40))) for _ in range(3000)]
+    urls = [f"http://{'example.net/en' if i % 2 else 'a.net'}/{p}" for i, p in enumerate(paths)]
+    rows = url_filter.judged(spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], SCHEMA))
+    held = {r.a for r in rows.selectExpr("concat(host, path) AS a").where("pmod(xxhash64(a), 5) = 0").collect()}
+    follows, contexts = Counter(), Counter()
+    runs = lambda address: [("\0" * 4 + address + "\0")[i : i + 5] for i in range(len(address) + 1)]
+    for i, url in enumerate(urls):
+        for run in runs(url[7:]) if url[7:] not in held else []:
+            for k in range(5):
+                follows[i % 2, run[4 - k :]] += 1
+                contexts[i % 2, k, run[4 - k : 4]] += 1
+    for row in rows.where("page_id < 20").collect():
+        total, own = 0.0, runs(row.host + row.path)
+        for run in own:
+            for v, sign in ((1, 1), (0, -1)):
+                p = 1 / 256
+                for k in range(5):
+                    p = (follows[v, run[4 - k :]] + 2 * p) / (contexts[v, k, run[4 - k : 4]] + 2)
+                total += sign * math.log(p)
+        assert row.difference == pytest.approx(total / len(own), abs=1e-9)
+
+
 def test_archives_round_trip(spark):
     long, other = "<p>é\r\n\r\nWARC/1.1\r\n" * 100, "y" * 999
     html = [long, long, other, other, None, "", long]
