@@ -1,16 +1,18 @@
 """Site boilerplate: drop lines that a large share of a site's pages repeat.
 
 For every site the pages that hold a line are divided by all pages of the site.  A line
-above ``max_share`` and on at least ``min_pages`` pages is boilerplate.  A page counts a
-line once, however often it repeats it.  Lines are compared whole, without the blanks at
-their ends; blank lines are kept.
+above ``max_share`` and on at least ``min_pages`` pages is boilerplate.  So is a rarer line
+that stands ``FAR`` standard deviations above the mean of its site's other lines and on
+more than ``LEAST_SHARE`` of the pages; there, copies of one text count once, so that the
+lines of a copied text stay.  A page counts a line once, however often it repeats it.  Lines
+are compared whole, without the blanks at their ends; blank lines are kept.
 
 Shares of one site's lines add up to its mean number of lines, so a site has few
 boilerplate lines and their list is small.  Pages meet that list under ``SPREAD`` keys per
 site, which splits a site that holds a third of all pages.
 
 A null site counts as the site with the empty name; a null text stays null.  Repeated rows
-count as pages of their own.  An empty table gives an empty result.
+count as pages of their own towards ``max_share``.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from demandcast.llm.stored import stored
 from demandcast.tables import read_table
 
 MAX_SHARE = 0.05
+LEAST_SHARE = 0.005
+FAR = 5
 MIN_PAGES = 5
 SPREAD = 32
 
@@ -32,12 +36,20 @@ def lines_of(text: Column) -> Column:
 
 def boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """``site`` and the array ``common`` of its boilerplate lines, from ``site`` and ``text``."""
-    trimmed = F.array_distinct(F.transform(lines_of(F.col("text")), F.trim))
-    counts = pages.select("site", F.explode(trimmed).alias("line")).where("line != ''") \
-        .groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    totals = pages.groupBy("site").agg(F.count("*").alias("total"))
-    return counts.join(totals, "site").where(F.col("pages") > max_share * F.col("total")) \
-        .groupBy("site").agg(F.collect_set("line").alias("common"))
+    trimmed = F.filter(F.array_distinct(F.transform(lines_of(F.col("text")), lambda line: F.trim(line))), lambda line: line != "")
+    counts = pages.select("site", F.xxhash64("text").alias("own"), F.explode(trimmed).alias("line")) \
+        .groupBy("site", "line").agg(F.count("*").alias("pages"), F.count_distinct("own").alias("texts")).where("pages > 1")
+    totals = pages.groupBy("site").agg(F.count("*").alias("total"), F.sum(F.when(F.col("text").isNotNull(), F.size(trimmed))).alias("held"))
+    repeated = stored(counts.join(totals, "site"), "repeated-lines")
+    common = (F.col("pages") > max_share * F.col("total")) & (F.col("pages") >= min_pages)
+    # Lines on one page are not listed: they are what the repeated lines leave of all lines.
+    usual = lambda value: F.sum(F.when(common, 0).otherwise(value))
+    spread = repeated.groupBy("site").agg((F.first("held") - F.sum("pages")).alias("single"), usual(F.lit(1)).alias("n"),
+                                          usual(F.col("texts")).alias("s"), usual(F.col("texts") * F.col("texts")).alias("q")) \
+        .withColumn("lines", F.greatest(F.col("single") + F.col("n"), F.lit(1))).withColumn("mean", (F.col("single") + F.col("s")) / F.col("lines")) \
+        .select("site", (F.col("mean") + FAR * F.sqrt(F.greatest((F.col("single") + F.col("q")) / F.col("lines") - F.col("mean") ** 2, F.lit(0.0)))).alias("far"))
+    frequent = (F.col("texts") >= min_pages) & (F.col("texts") > F.greatest("far", LEAST_SHARE * F.col("total")))
+    return repeated.join(spread, "site").where(common | frequent).groupBy("site").agg(F.collect_set("line").alias("common"))
 
 
 def without_boilerplate(docs: DataFrame, site: str, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:

@@ -161,6 +161,16 @@ def test_site_lines_match_brute_force(spark):
     assert found.loc[0, "lines_dropped"] == 2 and found.loc[60, "text"] is None and found.loc[61, "text"] == ""
 
 
+def test_lines_far_above_the_usual_share_go(spark):
+    # Made-up pages: a menu on all, notices on 1 to 5 % of them, and one text copied ten times.
+    notices = {f"notice {n}": n for n in range(1, 6)}
+    rows = [(i, "\n".join(["Menu", *(f"line {i} {j}" for j in range(20)), *(t for t, n in notices.items() if i % 100 < n)]), "a") for i in range(1000)]
+    rows += [(1000 + i, "copied\ntext", "a") for i in range(10)]
+    found = line_dedup.without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), "source").toPandas().set_index("doc_id")
+    assert found.loc[0, "text"] == "\n".join(f"line 0 {j}" for j in range(20))
+    assert found["lines_dropped"].sum() == 1000 + 10 * sum(notices.values()) and found.loc[1000, "text"] == "copied\ntext"
+
+
 def test_pseudonyms_are_valid_linked_and_distinct(spark):
     # Made-up card, phone and mail values.
     texts = ["4041894974608795 and 4041894974608796", "pay 4041 8949 7460 8795", "b.42@mail8.example.com", "+1 (555) 123-4567", "1.2.3.4, 300.1.1.1",
