@@ -21,7 +21,7 @@ import inspect
 import sys
 
 from demandcast.operators import models
-from demandcast.plans import backtest, forecast, inputs, jobs, quality, reports, validation
+from demandcast.plans import backtest, forecast, inputs, jobs, outlook, quality, reports, validation
 from demandcast.session import build_session
 from demandcast.sources.outputs import check_replaceable
 
@@ -33,7 +33,7 @@ def found_jobs(*modules) -> dict:
             and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]}
 
 
-JOBS = found_jobs(backtest, forecast, inputs, jobs, quality, reports, validation)
+JOBS = found_jobs(backtest, forecast, inputs, jobs, outlook, quality, reports, validation)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import in_calendar_year, iso_week, iso_year
+from demandcast.operators.weekly import WEEKLY_KEYS
 
 LATENESS_DAYS = 7
 
@@ -104,3 +105,13 @@ def key_duplicates(loads: DataFrame) -> DataFrame:
     keys = ["load_id", "pdv", "produto", "ano_iso", "semana_iso"]
     rows = loads.where(F.col("pdv").isNotNull() & F.col("produto").isNotNull())
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+
+
+def reconciled(sold: DataFrame, reported: DataFrame) -> DataFrame:
+    """Weekly sums of two sources side by side: ``units_sold``, ``units_reported`` and their ``difference``.
+
+    Both are weekly tables with unique keys.  A side without the key is null, and counts as 0 in the difference.
+    """
+    sides = [t.select(*WEEKLY_KEYS, F.col("quantidade").alias(name)) for t, name in ((sold, "units_sold"), (reported, "units_reported"))]
+    count = lambda c: F.coalesce(c, F.lit(0.0))
+    return sides[0].join(sides[1], WEEKLY_KEYS, "full").withColumn("difference", count("units_reported") - count("units_sold"))

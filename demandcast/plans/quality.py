@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.operators import quality
+from demandcast.operators.ingest import classify_feeds, kept_rows
+from demandcast.operators.weekly import merge_weekly, weekly_sales
 from demandcast.plans.forecast import pos_transactions
 from demandcast.tables import read_table
 
@@ -42,3 +44,9 @@ def late_arrivals_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def returns_by_store_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned units per store and ISO week of 2022."""
     return quality.returns_by_store_week(pos_transactions(spark, data_dir))
+
+
+def sales_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores' weekly reports beside the transactions of both feeds, with their difference."""
+    kept = kept_rows(classify_feeds(_raw(spark, data_dir), read_table(spark, data_dir, "txn_text_feed")))
+    return quality.reconciled(weekly_sales(kept, year=None), merge_weekly(read_table(spark, data_dir, "weekly_loads")))

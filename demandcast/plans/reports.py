@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.operators import folds, reports
+from demandcast.operators import folds, reports, shifts
 from demandcast.plans.forecast import history, pos_transactions
 from demandcast.tables import read_table
 
@@ -53,3 +53,8 @@ def weekly_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_series_per_week_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of active series per ISO week."""
     return reports.distinct_series_per_week(pos_transactions(spark, data_dir))
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of steady sales of every series; a level shift lies between two of them."""
+    return shifts.level_shifts(history(spark, data_dir))
