@@ -137,7 +137,7 @@ def delivery_verdicts(files: DataFrame, lines: DataFrame, expected: DataFrame, m
         F.min_by("line", F.when(F.col("block_start") == 0, F.col("position"))).alias("first"),
         F.sum("n_bytes").alias("n_bytes"))
     # A byte order mark at the start of a file belongs to no line.
-    whole = F.coalesce(F.col("n_bytes") >= F.col("length") - BYTE_ORDER_MARK, F.lit(False))
+    whole = F.coalesce(F.col("ended"), F.col("n_bytes") >= F.col("length") - BYTE_ORDER_MARK, F.lit(False))
     heads = files.join(per_file, "file", "left").groupBy(F.col("delivery").alias("submission_id")).agg(
         F.bool_and(whole).alias("readable"), F.count(F.lit(1)).alias("n_files"),
         F.bool_and(F.coalesce(F.col("first") == F.lit(sep.join(HEADER_FIELDS)), F.lit(False))).alias("header_ok"))

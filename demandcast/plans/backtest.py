@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.metrics import metric_columns
 from demandcast.operators import backtest, boosting, folds, models, reports
-from demandcast.operators.weekly import merge_weekly
+from demandcast.operators.joins import require_unique
+from demandcast.operators.weekly import WEEKLY_KEYS, merge_weekly
 from demandcast.plans.forecast import history
 from demandcast.session import saved
 from demandcast.tables import read_table
@@ -107,8 +108,15 @@ def unscored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_weekly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest run directly on the merged weekly loads (every ISO week kept)."""
-    weekly = merge_weekly(read_table(spark, data_dir, "weekly_loads"))
-    return backtest.scores(backtest.aligned(weekly))
+    return scores_of_table(saved(merge_weekly(read_table(spark, data_dir, "weekly_loads")), "weekly_loads"))
+
+
+def scores_of_table(weekly: DataFrame) -> DataFrame:
+    """Error metrics per fold and model on a weekly table from anywhere; it fails if a key repeats.
+
+    A week that stands in the table twice would count as two sales of one week in a series' history.
+    """
+    return backtest.scores(backtest.aligned(require_unique(weekly, WEEKLY_KEYS, "weekly table")))
 
 
 def gradient_boosted_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,17 @@ exactly, order irrelevant):
 4. otherwise ``desconhecido`` (also for files without a readable schema)
 
 The classifier works on a listing DataFrame ``(path, columns)``: either a
-manifest table, or the listing built here from a real folder, where the Parquet
-footers are read on the executors so no file content passes the driver.
+manifest table, or the listing built here from the tables of a real folder.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,7 @@ SIGNATURES: list[tuple[str, list[list[str]]]] = [
 ]
 
 PARQUET_SUFFIX = ".parquet"
+SCHEMA_READERS = 8
 
 
 def _has_all(columns: Column, names: Sequence[str]) -> Column:
@@ -97,50 +99,29 @@ def require_transactions(resolved: DataFrame) -> list[str]:
     return sorted(r["path"] for r in rows)
 
 
-def _footer_reader():
-    """A ``mapInPandas`` function reading each listed file's Parquet footer.
-
-    Built as a closure so that it travels to the executors by value and needs
-    only pandas and pyarrow there.
-    """
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        for batch in batches:
-            names, types = [], []
-            for path in batch["path"]:
-                try:
-                    fs, inner = pafs.FileSystem.from_uri(path)
-                    schema = pq.read_schema(inner, filesystem=fs)
-                    names.append(list(schema.names))
-                    field = schema.field("transaction_date") if "transaction_date" in schema.names else None
-                    types.append(str(field.type) if field is not None else None)
-                except (OSError, ValueError):
-                    names.append(None)
-                    types.append(None)
-            yield pd.DataFrame({"path": batch["path"], "columns": names, "date_type": types})
-
-    return read
+def _read_schema(spark: SparkSession, path: str) -> tuple[str, list[str] | None, str | None]:
+    try:
+        types = dict(spark.read.parquet(path).dtypes)
+        return path, list(types), types.get("transaction_date")
+    except (Py4JJavaError, PySparkException) as error:
+        log.warning("cannot read the columns of %s: %s", path, str(getattr(error, "java_exception", error)).splitlines()[0])
+        return path, None, None
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, columns, date_type)`` for the Parquet tables directly in a folder.
 
-    A table is one file, or a folder of part files that Spark has written; such a folder
-    is one row.  Only the file listing is read by Spark; each footer is read by an executor.
-    ``date_type`` is the Arrow type of ``transaction_date`` when the table has one.
+    A table is an entry ending in '.parquet': one file, or a folder of part files.  Other folders
+    are not looked into, so a copy kept in a subfolder counts nowhere.  Spark reads one footer per table,
+    from any storage that it can read.  ``date_type`` is the type of ``transaction_date`` when the table has one.
     """
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = system.makeQualified(root).toString().rstrip("/") + "/"
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{PARQUET_SUFFIX}")
-             .option("recursiveFileLookup", "true").load(folder).select("path"))
-    footers = files.mapInPandas(_footer_reader(), "path string, columns array<string>, date_type string")
-    inner = F.substr("path", F.lit(len(prefix) + 1))
-    table = F.concat(F.lit(prefix), F.substring_index(inner, "/", 1))
-    first = F.min_by(F.struct("columns", "date_type"), F.struct(F.col("columns").isNull(), F.col("path"))).alias("f")
-    return footers.groupBy(table.alias("path")).agg(first).select("path", "f.columns", "f.date_type")
+    entries = [entry.getPath() for entry in system.listStatus(root)]
+    paths = sorted(e.toString() for e in entries if e.getName().endswith(PARQUET_SUFFIX) and not e.getName().startswith(("_", ".")))
+    with ThreadPoolExecutor(SCHEMA_READERS) as pool:
+        rows = list(pool.map(lambda path: _read_schema(spark, path), paths))
+    return spark.createDataFrame(rows, "path string, columns array<string>, date_type string")
 
 
 def transaction_tables(spark: SparkSession, folder: str, text_dates: bool = False) -> list[str]:

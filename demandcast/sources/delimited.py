@@ -11,16 +11,22 @@ from ``bigint`` columns and parsed back from text.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from demandcast.functions.text import parse_integer
 from demandcast.sources.outputs import check_replaceable
 
 FORECAST_COLUMNS = ["semana", "pdv", "produto", "quantidade"]
 FORECAST_SEPARATOR = ";"
-FILES_SCHEMA = "file string, length bigint"
+FILES_SCHEMA = "file string, length bigint, ended boolean"
+#: Names of files that Spark unpacks while it reads them.
+PACKED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+READERS = 8
 LINES_SCHEMA = "file string, block_start bigint, position bigint, n_bytes int, line string"
 
 
@@ -60,10 +66,29 @@ def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
+def cut_off_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Those of the compressed files ``paths`` whose text can't be unpacked to the end.
+
+    All are read in one pass; only if that fails is each file read alone.
+    """
+    def fails(*some: str) -> bool:
+        try:
+            spark.read.option("ignoreCorruptFiles", False).text(list(some)).count()
+        except (Py4JJavaError, PySparkException):
+            return True
+        return False
+
+    if not paths or not fails(*paths):
+        return []
+    with ThreadPoolExecutor(READERS) as pool:
+        return [path for path, bad in zip(paths, pool.map(fails, paths), strict=True) if bad]
+
+
 def delivery_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The files below ``path`` (a file or a folder) and their lines; both empty if it is absent.
 
-    Files are ``(file, length)``.  Lines are ``(file, block_start, position, n_bytes, line)``: Spark
+    Files are ``(file, length, ended)``; ``ended`` says of a compressed file whether its text could be
+    unpacked to the end, and is null for plain text.  Lines are ``(file, block_start, position, n_bytes, line)``: Spark
     splits large files over many tasks, so a file's first line is the one with the smallest
     ``position`` among those whose block starts at 0.  ``n_bytes`` counts the line with its line
     end, which shows whether a file was read whole: an unreadable one gives no lines, not an error.
@@ -76,7 +101,11 @@ def delivery_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], FILES_SCHEMA), spark.createDataFrame([], LINES_SCHEMA)
-    return (files.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("length")),
+    listed = files.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("length"), "path")
+    packed = [row["path"] for row in listed.where(F.lower("path").rlike(PACKED) & (F.col("length") > 0)).select("path").collect()]
+    cut_off = cut_off_files(spark, packed)
+    ended = F.when(F.col("path").isin(packed), ~F.col("path").isin(cut_off))
+    return (listed.select("file", "length", ended.alias("ended")),
             lines.select(F.col("_metadata.file_path").alias("file"),
                          F.col("_metadata.file_block_start").alias("block_start"),
                          F.monotonically_increasing_id().alias("position"),

@@ -307,7 +307,8 @@ def test_catalog_of_a_real_folder(spark, tmp_path, caplog):
     typed = catalog.transaction_tables(spark, str(folder))
     assert [p.rsplit("/", 1)[-1] for p in typed] == ["pos.parquet", "pos_file.parquet"]
     assert transactions.read_transactions(spark, *typed).count() == 2
-    assert [m.getMessage().rsplit("/", 1)[-1] for m in caplog.records] == ["text.parquet: its sale date is text"]
+    left_out = [m.getMessage().rsplit("/", 1)[-1] for m in caplog.records if "left out" in m.getMessage()]
+    assert left_out == ["text.parquet: its sale date is text"] and any("broken.parquet" in m.getMessage() for m in caplog.records)
     every = catalog.transaction_tables(spark, str(folder), text_dates=True)
     assert transactions.read_transactions(spark, *every).count() == 3
 
