@@ -21,12 +21,13 @@ equal texts share a class.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm import words
@@ -36,6 +37,7 @@ from demandcast.tables import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 30, 5
+SIZE_STEP = 1.02
 STEP = np.uint64(0xD1B54A32D192ED03)
 UNIT = 2.0**-53
 
@@ -171,6 +173,11 @@ def mixed(members: DataFrame, roots: DataFrame) -> DataFrame:
     return held.join(several, "bucket", "left_semi")
 
 
+def size_class(size: Column) -> Column:
+    """The class of a set by its size; the sizes of a class differ by about ``SIZE_STEP`` - 1."""
+    return F.floor(F.log(size) / math.log(SIZE_STEP) + 1e-9).cast("int")
+
+
 def possible(docs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """All pairs (a, b) of ``docs`` (doc_id, root) with different roots that can be similar enough.
 
@@ -189,12 +196,18 @@ def possible(docs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     early = ordered.withColumn("spare", F.size("own") - least(F.col("size"), threshold)).where("spare >= 0") \
         .select("doc_id", "root", "size", (F.col("size") - F.size("own")).alias("before"), F.posexplode(F.slice("own", 1, (F.col("spare") + 1).cast("int")))) \
         .select("doc_id", "root", "size", F.col("col.element").alias("element"), (F.col("before") + F.col("pos")).alias("place"))
-    early = stored(early, "early-elements")
-    first = early.where(F.col("place") <= F.col("size") - least(F.col("size"), 2 * threshold / (1 + threshold)))
+    # A late place leaves room only for a common part with much smaller sets: so sets meet by element and by size.
+    most = F.least(F.col("size"), F.floor((F.col("size") - F.col("place")) * ((1 + threshold) / threshold) - F.col("size") + 1e-9))
+    fitting = early.withColumn("least", least(F.col("size"), threshold)).withColumn("most", most).where("most >= least")
+    early = stored(fitting.withColumn("sizes", F.sequence(size_class(F.col("least")), size_class(F.col("most")))).drop("least", "most"), "early-elements")
+    first = early.where(F.col("place") <= F.col("size") - least(F.col("size"), 2 * threshold / (1 + threshold))) \
+        .withColumn("sizes", size_class(F.col("size")))
+    early = early.withColumn("sizes", F.explode("sizes"))
     # Roots meet before documents do, so the members of one large group are never paired with each other.
-    name = lambda rows, side: rows.select("element", *(F.col(c).alias(f"{side}_{c}") for c in rows.columns if c != "element"))
-    meet = name(first.select("element", "root").distinct(), "a").join(name(early.select("element", "root").distinct(), "b"), "element").where("a_root != b_root")
-    pairs = meet.join(name(first, "a"), ["element", "a_root"]).join(name(early, "b"), ["element", "b_root"])
+    key = ["element", "sizes"]
+    name = lambda rows, side: rows.select(*key, *(F.col(c).alias(f"{side}_{c}") for c in rows.columns if c not in key))
+    meet = name(first.select(*key, "root").distinct(), "a").join(name(early.select(*key, "root").distinct(), "b"), key).where("a_root != b_root")
+    pairs = meet.join(name(first, "a"), [*key, "a_root"]).join(name(early, "b"), [*key, "b_root"])
     both = least(F.col("a_size") + F.col("b_size"), threshold / (1 + threshold))
     fits = (F.struct("a_size", "a_doc_id") < F.struct("b_size", "b_doc_id")) & (F.col("a_size") >= threshold * F.col("b_size")) \
         & (F.col("a_place") <= F.col("a_size") - both) & (F.col("b_place") <= F.col("b_size") - both)
