@@ -220,6 +220,11 @@ def test_toxicity_tells_frequent_from_stray_marks():
     assert ((model.scores([text(y).encode() for y in fresh]) >= 0.7) == fresh).mean() > 0.95
 
 
+def test_training_sample_is_bounded_by_characters():
+    rows = pd.DataFrame({"turn": [0.3, 0.1, 0.2, 0.4], "text": ["x" * 50, None, "x" * 40, "x"]})
+    assert toxicity.within(rows, 60)["turn"].tolist() == [0.1, 0.2] and len(toxicity.within(rows, 91)) == 4
+
+
 def test_toxicity_without_labels(spark):
     docs = frame(spark, ODD_TEXTS)
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
