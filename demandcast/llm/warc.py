@@ -136,7 +136,8 @@ def read(names: DataFrame, folder: str, bodies: bool = True) -> DataFrame:
                             out, held = [], 0
                 yield pd.DataFrame(out, columns=COLUMNS)
 
-    return names.repartition("name").mapInPandas(records, RECORD)
+    # A stated number of partitions: the names are so short that Spark would otherwise give all archives to one task.
+    return names.repartition(max(names.count(), 1), "name").mapInPandas(records, RECORD)
 
 
 COLUMNS = [c.split()[0] for c in RECORD.split(", ")]

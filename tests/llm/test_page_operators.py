@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.llm import extraction, url_filter, warc
 from demandcast.session import work_dir
@@ -69,6 +70,14 @@ def test_archives_round_trip(spark):
     assert all(r.request.type == "request" and r.metadata.type == "metadata" for r in found)
 
 
+def test_archives_are_read_by_several_tasks(spark):
+    folder = work_dir(spark, "warc-test")
+    one = lambda i: warc.write(spark.createDataFrame([(i, "http://a/", f"<p>{i}")], SCHEMA), folder)
+    names = one(0).union(one(1)).union(one(2)).union(one(3)).union(one(4))
+    read = warc.read(names, folder, bodies=False).select("capture_id", F.spark_partition_id().alias("task"))
+    assert read.select("capture_id").distinct().count() == 5 and read.select("task").distinct().count() > 1
+
+
 def test_main_text_without_surroundings():
     page = ("<html><head><title>t</title></head><body><header>Top</header><nav><a>Menu</a></nav><article><h1>A&amp;B</h1><p>One <b>t</b>wo<br>three"
             "<p class='ad'>Buy<p>four<div class='comments'><p>me too</div></article><aside>s</aside><form>f</form><footer>&copy;</footer></body>")
