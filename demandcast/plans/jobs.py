@@ -19,6 +19,7 @@ from demandcast.operators.weekly import weekly_sales
 from demandcast.plans.backtest import GRID_MODELS as CANDIDATES
 from demandcast.plans.forecast import forecast_ewma, history
 from demandcast.session import saved, work_dir
+from demandcast.sources import publications
 from demandcast.sources.catalog import transaction_tables
 from demandcast.sources.delimited import (delivery_text, folder_below, read_forecast_csv, read_report_csv,
                                           write_forecast_csv, write_report_csv)
@@ -161,6 +162,26 @@ def run_champion_forecast(spark: SparkSession, input_dir: str, out_dir: str, n_w
     return forecast
 
 
+def publish_submissions(spark: SparkSession, lines: DataFrame, root: str,
+                        max_weeks: int = validation.MAX_WEEKS) -> DataFrame:
+    """Publish every valid submission of ``lines`` as a delivery below ``root``; returns the published rows.
+
+    Integers are written plainly (``3.0`` and ``003`` become ``3``).  The written texts are checked before
+    they are published together; if anything fails before that, the earlier deliveries stay in place.
+    """
+    valid = saved(validation.passing(validation.submission_figures(lines, max_weeks)), "valid_submissions")
+    rows = validation.parsed_lines(lines, max_weeks).join(valid, "submission_id", "left_semi")
+    publication = publications.next_publication(spark, root)
+    texts = publications.texts_path(root, publication)
+    publications.write_texts(rows, valid, texts)
+    expected = valid.select(F.concat(F.lit("submission_id="), F.col("submission_id").cast("string")).alias("delivery"))
+    failed = validate_deliveries(spark, texts, expected, max_weeks).where("NOT passed").first()
+    if failed:
+        raise ValidationFailed(f"{failed['delivery']} fails {', '.join(failed['failed_checks'])}; nothing was published")
+    publications.mark_published(spark, root, publication)
+    return publications.read_published(spark, root)
+
+
 def run_ingest(spark: SparkSession, pos_path: str, text_path: str, out_dir: str) -> DataFrame:
     """Ingest both feeds into kept and quarantined rows, written in one pass; returns the kept rows."""
     pos = spark.read.schema(POS_SCHEMA).parquet(pos_path)
@@ -255,6 +276,12 @@ def submission_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/verdicts")
 
 
+def delivery_publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid submission published as a delivery of its own; the published rows."""
+    lines = read_table(spark, data_dir, "submission_lines").select("submission_id", "line_no", "line")
+    return publish_submissions(spark, lines, f"{work_dir(spark, 'delivery_publish_run')}/deliveries")
+
+
 def transactions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of both feeds that the ingest quarantines, with their raw date text and reason."""
     pos = spark.read.schema(POS_SCHEMA).parquet(table_path(data_dir, "pos_transactions"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.operators import folds, reports, shifts
+from demandcast.operators import folds, reports, shifts, silences
 from demandcast.plans.forecast import history, pos_transactions
 from demandcast.tables import read_table
 
@@ -58,3 +58,8 @@ def distinct_series_per_week_approx(spark: SparkSession, data_dir: str) -> DataF
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of steady sales of every series; a level shift lies between two of them."""
     return shifts.level_shifts(history(spark, data_dir))
+
+
+def silent_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time a product stopped selling in a store for four weeks, and when it sold again."""
+    return silences.due_alerts(silences.series_silences(pos_transactions(spark, data_dir)))

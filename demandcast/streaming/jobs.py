@@ -1,4 +1,4 @@
-"""Streaming jobs: weekly sales, EWMA levels, weekly loads and feed ingest.
+"""Streaming jobs: weekly sales, EWMA levels, weekly loads, feed ingest and alerts for silent series.
 
 Each job reads the files landing in a folder, keeps its progress in a
 checkpoint folder and upserts what changed into a table folder (see
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from demandcast.functions.calendar import HISTORY_YEAR
 from demandcast.operators.ingest import classify_feeds, kept_rows, quarantined_rows
 from demandcast.operators.models import level_ewma
+from demandcast.operators.silences import SILENCE_SCHEMA, SILENCE_VALUES, SILENT_DAYS, due_alerts, series_silences
 from demandcast.operators.weekly import WEEKLY_COLUMNS, WEEKLY_KEYS, merge_weekly, weekly_sales
 from demandcast.sources.transactions import POS_SCHEMA, TEXT_FEED_SCHEMA, select_transactions
 from demandcast.streaming.upserts import BATCH, batch_writer, read_changes, read_latest
@@ -125,6 +126,29 @@ def read_level_table(spark: SparkSession, table_path: str) -> DataFrame:
     return read_latest(spark, f"{table_path}/levels", LEVEL_KEYS, ["q_hat"], LEVEL_SCHEMA)
 
 
+def silent_series_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str, days: int = SILENT_DAYS,
+                         max_files: int | None = None, available_now: bool = True,
+                         compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    """Keep the silences of every store-product series current as transactions land.
+
+    A late row can end, move or split a silence, so a batch rewrites the silences of the series it
+    touches.  Read the alerts with ``read_silence_alerts`` and the same ``days``.
+    """
+    silences = series_silences(select_transactions(_read_stream(spark, source, POS_SCHEMA, max_files)), days)
+    write = batch_writer(table_path, LEVEL_KEYS, SILENCE_VALUES, compact_every, SILENCE_SCHEMA)
+    return _finish(_start(silences, write, checkpoint, "update", available_now), available_now)
+
+
+def read_silence_alerts(spark: SparkSession, table_path: str, days: int = SILENT_DAYS) -> DataFrame:
+    """The alerts due by now, which is the latest sale date that has arrived from any series.
+
+    Alerts fall due by reading, so a series that sends no more rows gets its alert without any work
+    in the stream.  New alerts since an earlier look are those with a later ``alert_date``, and those
+    that late rows moved.
+    """
+    return due_alerts(read_latest(spark, table_path, LEVEL_KEYS, SILENCE_VALUES, SILENCE_SCHEMA), days)
+
+
 def transactions_stream_ingest(spark: SparkSession, pos_source: str, text_source: str, table_path: str,
                                checkpoint: str, max_files: int | None = None,
                                available_now: bool = True) -> StreamingQuery:

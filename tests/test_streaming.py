@@ -73,3 +73,29 @@ def test_weekly_stream_restart_counts_each_file_once(spark, tmp_path):
     jobs.weekly_sales_stream(spark, f"{base}/in", f"{base}/t", f"{base}/c", **run)
     got = [tuple(r) for r in jobs.read_weekly_table(spark, f"{base}/t").collect()]
     assert got == [(1, 1, 2022, 1, 8.0, 8.0)]
+
+
+def test_late_rows_move_the_alerts_of_silent_series(spark, tmp_path):
+    import datetime as dt
+
+    from demandcast.streaming import jobs
+
+    def sale(day, product, qty=1.0, store=1):
+        """A transaction made up for the test."""
+        return (day, store, product, 1, qty, qty, qty, dt.datetime(2022, 6, 1))
+
+    def alerts():
+        jobs.silent_series_stream(spark, f"{base}/in", f"{base}/t", f"{base}/c", compact_every=1)
+        return sorted(tuple(r) for r in jobs.read_silence_alerts(spark, f"{base}/t").collect())
+
+    base, day, late = str(tmp_path), dt.date(2022, 1, 3), dt.timedelta(days=28)
+    # Product 2 sells again on the 28th day, which is no silence; a return is no sale.
+    _land(spark, [sale(day, 1), sale(day, 1), sale(day, 2), sale(day + late, 2), sale(day + late, 1, -1.0)], f"{base}/in/a")
+    assert alerts() == [(1, 1, day, day + late, None)]
+    assert alerts() == [(1, 1, day, day + late, None)]
+    # A late sale moves the alert of product 1; a row without a store makes it fall due, as that of product 2.
+    moved, end = day + dt.timedelta(days=10), day + 2 * late
+    _land(spark, [sale(moved, 1), sale(end, 9, store=None)], f"{base}/in/b")
+    assert alerts() == [(1, 1, moved, moved + late, None), (1, 2, day + late, end, None)]
+    _land(spark, [sale(end, 1)], f"{base}/in/c")
+    assert alerts() == [(1, 1, moved, moved + late, end), (1, 2, day + late, end, None)]
