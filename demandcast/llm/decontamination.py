@@ -10,7 +10,8 @@ The window set is shared with all tasks only up to ``MAX_WINDOWS`` windows; a la
 benchmark is cut into blocks of that size, each scanned in turn and the hits merged.
 
 Null and empty texts have no words and no hits; such items have no windows.  Equal
-items all count as found.  An empty benchmark leaves every document clean.
+items all count as found; one without an id marks words but is not named or counted.  Repeated
+documents keep their own rows.  An empty benchmark leaves every document clean.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm import words
+from demandcast.llm.stored import stored
 from demandcast.tables import read_table
 
 WINDOW = 10
@@ -35,7 +38,7 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 class Windows:
     """A hash set of benchmark windows with the items that hold each."""
 
-    def __init__(self, items: list[tuple[str, bytes]]):
+    def __init__(self, items: list[tuple[str | None, bytes]]):
         texts = [text for _, text in items]
         found = words.split(texts)
         self.vocabulary: dict[bytes, int] = {}
@@ -49,7 +52,8 @@ class Windows:
         for (item, _), a, b in zip(items, found.bounds[:-1], found.bounds[1:], strict=True):
             size = min(WINDOW, int(b - a))
             for i in range(a, b - size + 1 if size else a):
-                holders.setdefault(size, {}).setdefault(tuple(numbers[i : i + size].tolist()), set()).add(item)
+                held_by = holders.setdefault(size, {}).setdefault(tuple(numbers[i : i + size].tolist()), set())
+                held_by.update([] if item is None else [item])
         self.by_size = {}
         for size, windows in holders.items():
             rows = np.array(list(windows), np.int64)
@@ -108,7 +112,7 @@ def window_hashes(numbers: np.ndarray, size: int) -> np.ndarray:
 HITS = "n_words long, starts array<int>, sizes array<int>, items array<string>"
 
 
-def scan(docs: DataFrame, items: list[tuple[str, bytes]], keys: list[str]) -> DataFrame:
+def scan(docs: DataFrame, items: list[tuple[str | None, bytes]], keys: list[str]) -> DataFrame:
     """Columns ``keys`` of every document with its number of words and its hit windows."""
     shared = docs.sparkSession.sparkContext.broadcast(Windows(items))
 
@@ -140,28 +144,38 @@ def covered(spans) -> int:
     return total
 
 
-def hits(docs: DataFrame, benchmark: DataFrame, max_windows: int = MAX_WINDOWS) -> DataFrame:
-    """For every document: n_words and its hit windows (starts, sizes, items).
-
-    ``benchmark`` has item_id and text.  It passes through the driver in blocks of at most
-    ``max_windows`` words, which also bounds what is broadcast.
-    """
-    parts, block, held = [], [], 0
-    for row in benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("item IS NOT NULL").toLocalIterator():
+def blocks_of(benchmark: DataFrame, max_windows: int) -> Iterator[list[tuple[str | None, bytes]]]:
+    """The benchmark's items and their texts in blocks of at most ``max_windows`` words; one empty block if it has none."""
+    block, held = [], 0
+    for row in benchmark.select(F.col("item_id").cast("string").alias("item"), "text").toLocalIterator():
         text = (row["text"] or "").encode("utf-8", "replace")
         size = len(text) // 2 + 1
         if block and held + size > max_windows:
-            parts.append(scan(docs, block, ["doc_id"]))
+            yield block
             block, held = [], 0
         block.append((row["item"], text))
         held += size
-    parts.append(scan(docs, block, ["doc_id"]))
-    if len(parts) == 1:
-        return parts[0]
-    return reduce(DataFrame.unionByName, parts).groupBy("doc_id").agg(
+    yield block
+
+
+def hits(docs: DataFrame, benchmark: DataFrame, max_windows: int = MAX_WINDOWS) -> DataFrame:
+    """For every row of ``docs``: doc_id, n_words and its hit windows (starts, sizes, items).
+
+    ``benchmark`` has item_id and text.  It passes through the driver in blocks of at most
+    ``max_windows`` words, which also bounds what is broadcast.  With several blocks the rows get a
+    stored number first, by which their hits are put together.
+    """
+    blocks = blocks_of(benchmark, max_windows)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return scan(docs, first, ["doc_id"])
+    numbered = stored(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    # A block is scanned before the next one is read, so one at a time is held.
+    parts = [stored(scan(numbered, block, ["row", "doc_id"]), "benchmark-hits") for block in chain([first, second], blocks)]
+    return reduce(DataFrame.unionByName, parts).groupBy("row", "doc_id").agg(
         F.max("n_words").alias("n_words"), F.flatten(F.collect_list("starts")).alias("starts"),
         F.flatten(F.collect_list("sizes")).alias("sizes"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")).drop("row")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, whole: bool = True) -> DataFrame:

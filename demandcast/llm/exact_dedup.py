@@ -15,7 +15,7 @@ The index holds one entry per distinct text under its 64-bit key:
 Null texts are empty texts, and all empty texts are copies of each other.  Of equal
 texts the row with the most characters stays, then the smallest ``doc_id``.  An empty
 table gives an empty result.  Other columns of the input are carried through
-unread; those named like a column of the result must be renamed before.
+unread; those named like a column of the result are replaced by it.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ BLANKS = r"[\x20\x09-\x0D]+"
 CAPACITY = 4096
 MAX_DEPTH = 16
 ID_RANGE = "18446744073709551616"
+RESULT = ["keep_id", "group_size", "kept", "text_sha256"]
 
 
 def normalised(text: Column) -> Column:
@@ -92,9 +93,10 @@ def groups(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     key large on this side; adaptive execution splits such a key over several tasks.
     """
     body = normalised(F.col("text"))
-    keyed = docs.withColumns({"key": F.xxhash64(body), "text_sha256": F.sha2(body.cast("binary"), 256)})
-    index = build_index(docs, capacity).select("key", "text_sha256", "group_size", "keep_id")
-    return keyed.join(index, ["key", "text_sha256"]).drop("key").withColumn("kept", F.col("doc_id") == F.col("keep_id"))
+    names = [c for c in docs.columns if c.lower() not in RESULT]
+    keyed = docs.select(*names, F.xxhash64(body).alias("_key"), F.sha2(body.cast("binary"), 256).alias("text_sha256"))
+    index = build_index(docs, capacity).select(F.col("key").alias("_key"), "text_sha256", "group_size", "keep_id")
+    return keyed.join(index, ["_key", "text_sha256"]).withColumn("kept", F.col("doc_id") == F.col("keep_id")).select(*names, *RESULT)
 
 
 def without_copies(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -57,11 +57,11 @@ def without_boilerplate(docs: DataFrame, site: str, max_share: float = MAX_SHARE
     names = [c for c in docs.columns if c != "lines_dropped"]
     site_name = F.coalesce(F.col(site).cast("string"), F.lit(""))
     common = stored(boilerplate(docs.select(site_name.alias("site"), "text"), max_share, min_pages), "boilerplate")
-    spread = common.select(F.col("site").alias("_site"), "common", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"))
+    spread = common.select(F.col("site").alias("_site"), F.col("common").alias("_common"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"))
     keyed = docs.select(*names, site_name.alias("_site"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int").alias("_part"))
     lines = lines_of(F.col("text"))
-    left = F.filter(lines, lambda line: ~F.array_contains("common", F.trim(line)))
-    found = keyed.join(spread, ["_site", "_part"], "left").withColumn("_left", F.when(F.col("common").isNotNull(), left))
+    left = F.filter(lines, lambda line: ~F.array_contains("_common", F.trim(line)))
+    found = keyed.join(spread, ["_site", "_part"], "left").withColumn("_left", F.when(F.col("_common").isNotNull(), left))
     dropped = F.coalesce(F.size(lines) - F.size("_left"), F.lit(0))
     return found.withColumn("lines_dropped", F.when(F.col("_left").isNull(), 0).otherwise(dropped)) \
         .withColumn("text", F.when(F.col("lines_dropped") > 0, F.array_join("_left", "\n")).otherwise(F.col("text"))) \

@@ -115,6 +115,21 @@ def test_benchmark_windows_match_brute_force(spark, block):
         assert decontamination.covered(zip(row.starts, row.sizes, strict=True)) == len(hit)
 
 
+@pytest.mark.parametrize("block", [4, decontamination.MAX_WINDOWS])
+def test_repeated_documents_and_unnamed_items_keep_their_hits(spark, block):
+    docs = spark.createDataFrame([(1, "a short item"), (1, "a short item"), (1, "clean"), (2, "no name here")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("1", "short item"), (None, "no name")], "item_id string, text string")
+    found = sorted((r.doc_id, r.n_words, list(r.starts), list(r["items"])) for r in decontamination.hits(docs, benchmark, max_windows=block).collect())
+    assert found == [(1, 1, [], []), (1, 3, [1], ["1"]), (1, 3, [1], ["1"]), (2, 3, [0], [])]
+
+
+def test_columns_named_like_those_of_the_operators(spark):
+    docs = spark.createDataFrame([(1, "a", "s", 5, 6, 7), (2, "a ", "s", 5, 6, 7)], "doc_id long, text string, source string, key int, common int, group_size int")
+    groups = exact_dedup.groups(docs).orderBy("doc_id").collect()
+    assert [(r.key, r.common, r.group_size, r.keep_id) for r in groups] == [(5, 6, 2, 2)] * 2
+    assert [r.common for r in line_dedup.without_boilerplate(docs, "source").collect()] == [6, 6]
+
+
 def test_benchmark_spans_are_cut(spark):
     docs = frame(spark, ["before, short item after", "clean", None])
     benchmark = spark.createDataFrame([("1", "short item")], "item_id string, text string")
