@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.metrics import metric_columns
-from demandcast.operators import backtest, boosting, folds, models, reports
+from demandcast.operators import backtest, boosting, folds, models, recurrent, reports
 from demandcast.operators.joins import require_unique
 from demandcast.operators.weekly import WEEKLY_KEYS, merge_weekly
 from demandcast.plans.forecast import history
@@ -124,3 +124,13 @@ def gradient_boosted_leaderboard(spark: SparkSession, data_dir: str) -> DataFram
     weekly = saved(history(spark, data_dir), "weekly_sales")
     pairs = backtest.aligned(weekly).unionByName(boosting.aligned(weekly, folds.observed_weeks(weekly)))
     return backtest.leaderboard(backtest.scores(pairs))
+
+
+def recurrent_net_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recurrent network ranked beside the trailing mean and the EWMA on the same folds.
+
+    It learns once, from the weeks up to the first fold's origin, so never from a tested week.
+    """
+    weekly = saved(history(spark, data_dir), "weekly_sales")
+    known = backtest.fold_series(weekly).where("fold = 1").select(F.col("train").alias("xs"))
+    return backtest.leaderboard(backtest.scores(backtest.aligned(weekly, (*models.DEFAULT_MODELS, recurrent.fit(known)))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions import calendar
 from demandcast.functions.numeric import to_units
-from demandcast.operators import boosting, folds, models, scoring, weekly
+from demandcast.operators import boosting, folds, models, recurrent, scoring, weekly
 from demandcast.session import saved
 from demandcast.sources.transactions import read_transactions
 from demandcast.sources.transactions import transactions_in_year as in_year
@@ -134,3 +134,10 @@ def gradient_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """January forecast of gradient-boosted trees, learned from all series before the forecast weeks."""
     weekly_table = saved(history_before_horizon(spark, data_dir), "weekly_sales")
     return boosting.forecast(weekly_table, folds.observed_weeks(weekly_table), calendar.horizon_weeks(n_weeks=N_STEPS))
+
+
+def recurrent_net_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January forecast of a recurrent network, learned from all series before the forecast weeks."""
+    weekly_table = saved(history_before_horizon(spark, data_dir), "weekly_sales")
+    series = models.series_history(weekly_table).select(models.quantities(F.col("h")).alias("xs"))
+    return models.forecast(weekly_table, recurrent.fit(series), N_STEPS)
