@@ -99,6 +99,15 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, size: int, weights: np.
     return darts.reshape(-1, size)
 
 
+def matched(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """``left.join(right, on, how)`` by sorting both sides, never by a broadcast.
+
+    Ids and keys that repeat make small files of large tables.  Spark takes the size of the
+    files for that of the rows, and would gather such a table on the driver to broadcast it.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def profiles(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """doc_id, size and sorted elements of its set, a key of the whole set and one key per band."""
 
@@ -147,30 +156,30 @@ def components(links: DataFrame) -> DataFrame:
                         .select(F.col("a").alias("id"), F.least("first", order("a"))["id"].alias("root")), "merges")
         merges.append(merged)
         for side in ("a", "b"):
-            open_links = open_links.join(merged.withColumnRenamed("id", side), side).drop(side).withColumnRenamed("root", side)
+            open_links = matched(open_links, merged.withColumnRenamed("id", side), side).drop(side).withColumnRenamed("root", side)
         open_links = stored(open_links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
     if not merges:
         return links.select(F.col("a").alias("id"), F.col("b").alias("root")).limit(0)
     out = merges[-1]
     for merged in reversed(merges[:-1]):
         later = out.select(F.col("id").alias("root"), F.col("root").alias("last"))
-        out = merged.join(later, "root", "left").select("id", F.coalesce("last", "root").alias("root"))
+        out = matched(merged, later, "root", "left").select("id", F.coalesce("last", "root").alias("root"))
     return stored(out, "components")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those of the distinct pairs (a, b) whose sets are similar enough."""
     for side in ("b", "a"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("elements").alias(f"{side}_set")), side)
+        pairs = matched(pairs, sets.select(F.col("doc_id").alias(side), F.col("elements").alias(f"{side}_set")), side)
     likeness = F.pandas_udf(jaccard, "double")
     return pairs.where(likeness("a_set", "b_set") >= threshold).select("a", "b")
 
 
 def mixed(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Those of ``members`` (bucket, doc_id, size) whose bucket holds several roots, with their root."""
-    held = members.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    held = matched(members, roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     several = held.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    return held.join(several, "bucket", "left_semi")
+    return matched(held, several, "bucket", "left_semi")
 
 
 def size_class(size: Column) -> Column:
@@ -188,11 +197,11 @@ def possible(docs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """
     numbers = F.pandas_udf(lambda column: pd.Series([np.frombuffer(e, "<i4") for e in column]), "array<int>")
     least = lambda size, share: F.ceil(size * share - 1e-9)
-    held = docs.join(sets, "doc_id").select("doc_id", "root", (F.length("elements") / 4).cast("int").alias("size"),
+    held = matched(docs, sets, "doc_id").select("doc_id", "root", (F.length("elements") / 4).cast("int").alias("size"),
                                             F.explode(numbers("elements")).alias("element"))
     common = held.groupBy("element").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")) \
         .where("low != high").select("element", "n")
-    ordered = held.join(common, "element").groupBy("doc_id", "root", "size").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("own"))
+    ordered = matched(held, common, "element").groupBy("doc_id", "root", "size").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("own"))
     early = ordered.withColumn("spare", F.size("own") - least(F.col("size"), threshold)).where("spare >= 0") \
         .select("doc_id", "root", "size", (F.col("size") - F.size("own")).alias("before"), F.posexplode(F.slice("own", 1, (F.col("spare") + 1).cast("int")))) \
         .select("doc_id", "root", "size", F.col("col.element").alias("element"), (F.col("before") + F.col("pos")).alias("place"))
@@ -206,8 +215,8 @@ def possible(docs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     # Roots meet before documents do, so the members of one large group are never paired with each other.
     key = ["element", "sizes"]
     name = lambda rows, side: rows.select(*key, *(F.col(c).alias(f"{side}_{c}") for c in rows.columns if c not in key))
-    meet = name(first.select(*key, "root").distinct(), "a").join(name(early.select(*key, "root").distinct(), "b"), key).where("a_root != b_root")
-    pairs = meet.join(name(first, "a"), [*key, "a_root"]).join(name(early, "b"), [*key, "b_root"])
+    meet = matched(name(first.select(*key, "root").distinct(), "a"), name(early.select(*key, "root").distinct(), "b"), key).where("a_root != b_root")
+    pairs = matched(matched(meet, name(first, "a"), [*key, "a_root"]), name(early, "b"), [*key, "b_root"])
     both = least(F.col("a_size") + F.col("b_size"), threshold / (1 + threshold))
     fits = (F.struct("a_size", "a_doc_id") < F.struct("b_size", "b_doc_id")) & (F.col("a_size") >= threshold * F.col("b_size")) \
         & (F.col("a_place") <= F.col("a_size") - both) & (F.col("b_place") <= F.col("b_size") - both)
@@ -219,19 +228,19 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS,
     known = stored(profiles(docs.select("doc_id", "text"), bands, rows), "profiles")
     worded = known.where("size > 0")
     sets = worded.groupBy("set_key").agg(F.min("doc_id").alias("same_id"))
-    members = stored(worded.select("doc_id", "set_key").join(sets, "set_key").select("doc_id", "same_id"), "set-members")
-    single = worded.select("doc_id", "size", "bands").join(members.where("doc_id = same_id").select("doc_id"), "doc_id", "left_semi")
+    members = stored(matched(worded.select("doc_id", "set_key"), sets, "set_key").select("doc_id", "same_id"), "set-members")
+    single = matched(worded.select("doc_id", "size", "bands"), members.where("doc_id = same_id").select("doc_id"), "doc_id", "left_semi")
     in_bands = single.select("doc_id", "size", F.posexplode("bands").alias("band", "key"))
     shared = in_bands.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").select("band", "key")
-    buckets = stored(in_bands.join(shared, ["band", "key"]).select(F.xxhash64("band", "key").alias("bucket"), "doc_id", "size"), "buckets")
+    buckets = stored(matched(in_bands, shared, ["band", "key"]).select(F.xxhash64("band", "key").alias("bucket"), "doc_id", "size"), "buckets")
     # The sets are wide: they move once, and only those of documents that share a bucket are used again.
-    compared = stored(known.select("doc_id", "elements").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "compared-sets")
+    compared = stored(matched(known.select("doc_id", "elements"), buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "compared-sets")
     links, opened, left = None, buckets.withColumn("root", F.col("doc_id")), buckets.count()
     for number in count():
         # The first leader is the same in all bands of a group, so most pairs coincide.
         order = F.col("doc_id") if number == 0 else F.xxhash64("doc_id", "bucket", F.lit(number))
         leaders = opened.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "doc_id", "size", "root")).alias("l"))
-        led = opened.join(leaders, "bucket").where("doc_id != l.doc_id")
+        led = matched(opened, leaders, "bucket").where("doc_id != l.doc_id")
         pairs = led.where((F.col("root") != F.col("l.root")) & (F.least("size", "l.size") >= threshold * F.greatest("size", "l.size")))
         pairs = pairs.select(F.least("doc_id", "l.doc_id").alias("a"), F.greatest("doc_id", "l.doc_id").alias("b")).distinct()
         found = stored(similar(pairs, compared, threshold), "similar")
@@ -244,16 +253,16 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS,
     if left:
         pairs = possible(opened.select("doc_id", "root").distinct(), compared, threshold)
         roots = components(links.unionByName(stored(similar(pairs, compared, threshold), "similar")))
-    grouped = members.join(roots.withColumnRenamed("id", "same_id"), "same_id", "left").select("doc_id", F.coalesce("root", "same_id").alias("root"))
+    grouped = matched(members, roots.withColumnRenamed("id", "same_id"), "same_id", "left").select("doc_id", F.coalesce("root", "same_id").alias("root"))
     summed = grouped.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    placed = grouped.join(summed, "root").drop("root")
+    placed = matched(grouped, summed, "root").drop("root")
     alone = known.where("size = 0").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size"))
     return placed.unionByName(alone)
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with the one document of each class that has the smallest doc_id."""
-    return docs.join(classes(docs).where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    return matched(docs, classes(docs).where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,19 @@ def test_near_pairs_within_a_template_are_found(spark):
     assert [found[i] for i in range(400)] == [i - i % 2 for i in range(400)]
 
 
+def test_near_duplicates_gather_no_table_on_the_driver(spark):
+    docs = frame(spark, ["one two three four five six"] * 3 + ["seven", None])
+    sets = near_dedup.profiles(docs)
+    roots = spark.createDataFrame([(0, 0), (1, 0), (2, 2)], "id long, root long")
+    members = spark.createDataFrame([(1, 0, 2), (1, 1, 2), (1, 2, 2)], "bucket long, doc_id long, size int")
+    opened = roots.withColumnRenamed("id", "doc_id")
+    pairs = near_dedup.possible(opened, sets, 0.8)
+    for found in (near_dedup.classes(docs), near_dedup.mixed(members, roots), pairs, near_dedup.similar(pairs, sets, 0.8)):
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     elements = rng.integers(0, 2**63, 300).astype(np.uint64)
