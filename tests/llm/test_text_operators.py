@@ -249,8 +249,22 @@ def test_toxicity_tells_frequent_from_stray_marks():
 
 
 def test_training_sample_is_bounded_by_characters():
+    # What is held at once is bounded; no row is left out.
     rows = pd.DataFrame({"turn": [0.3, 0.1, 0.2, 0.4], "text": ["x" * 50, None, "x" * 40, "x"]})
-    assert toxicity.within(rows, 60)["turn"].tolist() == [0.1, 0.2] and len(toxicity.within(rows, 91)) == 4
+    turns = lambda characters: [part["turn"].tolist() for part in toxicity.within(rows, characters)]
+    assert turns(60) == [[0.3, 0.1], [0.2, 0.4]] and turns(91) == [[0.3, 0.1, 0.2, 0.4]] and sum(turns(1), []) == [0.3, 0.1, 0.2, 0.4]
+
+
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
+    # Made-up texts; "grolk7" stands for an insult that 12 of 12,000 labelled texts hold.
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "'en' AS lang", "concat('w', id % 97, ' w', id % 89, IF(id % 1000 = 5, ' grolk7', '')) AS text")
+    told = []
+    learned = toxicity.learned
+    monkeypatch.setattr(toxicity, "learned", lambda summed: (told.append(summed(toxicity.count_texts, None)), learned(summed))[1])
+    model = toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 1000 = 5) AS toxic"))
+    assert told[0].set_index("at").loc[toxicity.BUCKETS, toxicity.VALUES[:4]].sum() == 12_000
+    dirty, clean = model.scores([b"w1 w2 grolk7", b"w1 w2"])
+    assert dirty > 0.7 > 0.3 > clean
 
 
 def test_toxicity_without_labels(spark):
