@@ -35,7 +35,9 @@ def parse_integer(text: Column) -> Column:
     core = strip(text)
     # The pattern allows only zeros after a '.', so the integer is the part before it.
     digits = F.substring_index(core, ".", 1)
-    return F.when(core.rlike(INTEGER_TEXT), digits.try_cast("long"))
+    # Most fields read exactly as their number is printed; only the others need the pattern.
+    plain = text.try_cast("long")
+    return F.when(plain.cast("string") == text, plain).otherwise(F.when(core.rlike(INTEGER_TEXT), digits.try_cast("long")))
 
 
 def parse_text_date(text: Column) -> Column:

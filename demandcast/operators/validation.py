@@ -62,24 +62,24 @@ def parse_lines(lines: DataFrame, max_weeks: int = MAX_WEEKS, sep: str = SEPARAT
     Written with plain column expressions (no per-field lambdas), so the whole
     projection runs in generated code: a line with other than four fields is
     already an integer violation, so only the first four fields need parsing,
-    and a blank field anywhere is found by one pattern on the line.
+    and a blank field anywhere is found by one pattern on the line.  A line of
+    four integers, as nearly all are, needs neither that pattern nor a look at its texts.
     """
     data = lines.select("submission_id", "line_no", "line",
                         F.split(F.col("line"), re.escape(sep), -1).alias("fields"))
     raw = {name: _field(F.col("fields"), i + 1) for i, name in enumerate(HEADER_FIELDS)}
     parsed = data.select(
         "submission_id", "line_no", "line", F.size("fields").alias("n_fields"),
-        F.col("line").rlike(_blank_field(sep)).alias("has_empty"),
         *[raw[n].alias(f"raw_{n}") for n in HEADER_FIELDS],
         *[parse_integer(raw[n]).alias(n) for n in HEADER_FIELDS])
-    bad_field = F.lit(False)
+    bad_field, whole = F.lit(False), F.col("n_fields") == 4
     for n in HEADER_FIELDS:
-        bad_field = bad_field | (F.col(f"raw_{n}").isNotNull() & ~is_blank(F.col(f"raw_{n}"))
-                                 & F.col(n).isNull())
+        bad_field = bad_field | (F.col(n).isNull() & F.col(f"raw_{n}").isNotNull() & ~is_blank(F.col(f"raw_{n}")))
+        whole = whole & F.col(n).isNotNull()
     return parsed.select(
         "submission_id", "line_no", "line", *HEADER_FIELDS,
         ((F.col("n_fields") != 4) | bad_field).alias("bad_integer"),
-        "has_empty",
+        F.when(whole, False).otherwise(F.col("line").rlike(_blank_field(sep))).alias("has_empty"),
         (F.col("semana").isNotNull() & ~F.col("semana").between(1, max_weeks)).alias("bad_step"),
         (F.col("quantidade").isNotNull() & (F.col("quantidade") < 0)).alias("bad_sign"))
 
