@@ -6,8 +6,9 @@ checkpoint folder and upserts what changed into a table folder (see
 landed and stops, which suits scheduled runs; otherwise it keeps running.
 
 State sizes: the weekly aggregations keep one state row per store-product-week
-key; EWMA levels are recomputed from these sums.  For large state use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``).
+key.  For large state use the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
+The EWMA levels need no state: each batch stores the weekly sums that it adds, and the levels of the
+series it touches are recomputed from the stored sums.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from demandcast.operators.models import level_ewma
 from demandcast.operators.silences import SILENCE_SCHEMA, SILENCE_VALUES, SILENT_DAYS, due_alerts, series_silences
 from demandcast.operators.weekly import WEEKLY_COLUMNS, WEEKLY_KEYS, merge_weekly, weekly_sales
 from demandcast.sources.transactions import POS_SCHEMA, TEXT_FEED_SCHEMA, select_transactions
-from demandcast.streaming.upserts import BATCH, batch_writer, read_changes, read_latest
+from demandcast.streaming.upserts import BATCH, batch_writer, read_changes, read_latest, read_totals
 
 WEEKLY_LOADS_SCHEMA = ("load_id bigint, pdv bigint, produto bigint, ano_iso int, semana_iso int, "
                        "quantidade double, faturamento double, loaded_at timestamp_ntz")
 WEEKLY_SCHEMA = "pdv bigint, produto bigint, ano_iso int, semana_iso int, quantidade double, faturamento double"
+QUANTITY_SCHEMA = "pdv bigint, produto bigint, ano_iso int, semana_iso int, quantidade double"
 LEVEL_KEYS = ["pdv", "produto"]
 LEVEL_SCHEMA = "pdv bigint, produto bigint, q_hat double"
 WEEKLY_VALUES = WEEKLY_COLUMNS[len(WEEKLY_KEYS):]
@@ -95,21 +97,21 @@ def read_weekly_table(spark: SparkSession, table_path: str) -> DataFrame:
     return read_latest(spark, table_path, WEEKLY_KEYS, WEEKLY_VALUES, WEEKLY_SCHEMA).select(*WEEKLY_COLUMNS)
 
 
-def _level_writer(table_path: str, alpha: float, compact_every: int | None):
-    """A ``foreachBatch`` function: store the changed weekly sums, then the levels of their series.
+def _level_writer(table_path: str, alpha: float, year: int, compact_every: int | None):
+    """A ``foreachBatch`` function: store the weekly sums that a batch of transactions adds, then the levels of its series.
 
     Levels are recomputed from all weeks of a changed series, so a late row revises its level.
     """
     weekly_path, levels_path = f"{table_path}/weekly", f"{table_path}/levels"
-    store_weeks = batch_writer(weekly_path, WEEKLY_KEYS, WEEKLY_VALUES, compact_every, WEEKLY_SCHEMA)
+    store_weeks = batch_writer(weekly_path, WEEKLY_KEYS, ["quantidade"], compact_every, QUANTITY_SCHEMA, added=True)
     store_levels = batch_writer(levels_path, LEVEL_KEYS, ["q_hat"], compact_every, LEVEL_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store_weeks(batch, batch_id)
+        store_weeks(weekly_sales(batch, year).drop("faturamento"), batch_id)
         spark = batch.sparkSession
-        changed = read_changes(spark, weekly_path, WEEKLY_SCHEMA).where(F.col(BATCH) == batch_id).select(*LEVEL_KEYS)
-        weekly = read_weekly_table(spark, weekly_path).join(changed.distinct(), LEVEL_KEYS, "left_semi")
-        store_levels(level_ewma(weekly, alpha), batch_id)
+        changed = read_changes(spark, weekly_path, QUANTITY_SCHEMA).where(F.col(BATCH) == batch_id).select(*LEVEL_KEYS)
+        weekly = read_totals(spark, weekly_path, WEEKLY_KEYS, ["quantidade"], QUANTITY_SCHEMA)
+        store_levels(level_ewma(weekly.join(changed.distinct(), LEVEL_KEYS, "left_semi"), alpha), batch_id)
     return write
 
 
@@ -117,8 +119,8 @@ def ewma_level_stream(spark: SparkSession, source: str, table_path: str, checkpo
                       alpha: float = 0.5, year: int = HISTORY_YEAR, max_files: int | None = None,
                       available_now: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep each series' EWMA level current as transactions land, late rows revising it."""
-    weekly = weekly_sales(select_transactions(_read_stream(spark, source, POS_SCHEMA, max_files)), year)
-    return _finish(_start(weekly, _level_writer(table_path, alpha, compact_every), checkpoint, "update", available_now),
+    rows = select_transactions(_read_stream(spark, source, POS_SCHEMA, max_files))
+    return _finish(_start(rows, _level_writer(table_path, alpha, year, compact_every), checkpoint, "append", available_now),
                    available_now)
 
 

@@ -3,6 +3,7 @@
 ``write_batch`` stores one micro-batch's changed rows under ``changes/batch_id=<n>``;
 rerunning the same batch overwrites exactly that partition.  ``read_latest``
 resolves the current table: per key, the values of the highest batch id.
+``read_totals`` does so for tables whose batches hold what they add: per key, the sums over all batches.
 
 ``compact`` writes the resolved table as ``snapshots/upto=<n>`` (n = the last
 batch it covers).  Readers then take the newest snapshot and only the batches
@@ -37,8 +38,8 @@ def read_changes(spark: SparkSession, table_path: str, schema: str | None = None
 
 
 def _resolved(spark: SparkSession, table_path: str, keys: Sequence[str], values: Sequence[str],
-              schema: str | None = None) -> DataFrame:
-    """Per key, the latest ``values`` and the batch that wrote them."""
+              schema: str | None = None, added: bool = False) -> DataFrame:
+    """Per key, the latest ``values`` (with ``added`` their sums) and the last batch that wrote some."""
     changes = read_changes(spark, table_path, schema)
     try:
         snapshots = spark.read.parquet(f"{table_path}/snapshots")
@@ -47,6 +48,8 @@ def _resolved(spark: SparkSession, table_path: str, keys: Sequence[str], values:
         changes = changes.where(F.col(BATCH) > newest).unionByName(snapshot)
     except AnalysisException:
         pass
+    if added:
+        return changes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values], F.max(BATCH).alias(BATCH))
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in [*values, BATCH]])
 
@@ -57,20 +60,29 @@ def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str],
     return _resolved(spark, table_path, keys, values, schema).drop(BATCH)
 
 
+def read_totals(spark: SparkSession, table_path: str, keys: Sequence[str],
+                values: Sequence[str], schema: str | None = None) -> DataFrame:
+    """The current table of batches that hold increments: for every key, the sums of the values."""
+    return _resolved(spark, table_path, keys, values, schema, added=True).drop(BATCH)
+
+
 def compact(spark: SparkSession, table_path: str, keys: Sequence[str], values: Sequence[str],
-            upto: int, schema: str | None = None) -> None:
+            upto: int, schema: str | None = None, added: bool = False) -> None:
     """Write the table resolved through batch ``upto`` as a new snapshot partition."""
-    resolved = _resolved(spark, table_path, keys, values, schema).where(F.col(BATCH) <= upto)
+    resolved = _resolved(spark, table_path, keys, values, schema, added).where(F.col(BATCH) <= upto)
     (resolved.withColumn(UPTO, F.lit(int(upto)).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(UPTO).parquet(f"{table_path}/snapshots"))
 
 
 def batch_writer(table_path: str, keys: Sequence[str] | None = None, values: Sequence[str] | None = None,
-                 compact_every: int | None = None, schema: str | None = None):
-    """A ``foreachBatch`` function: store the batch, and compact every ``compact_every`` batches."""
+                 compact_every: int | None = None, schema: str | None = None, added: bool = False):
+    """A ``foreachBatch`` function: store the batch, and compact every ``compact_every`` batches.
+
+    ``added`` says that batches hold increments, to be read with ``read_totals``.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, table_path)
         if compact_every and keys and (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, table_path, keys, values or [], batch_id, schema)
+            compact(batch.sparkSession, table_path, keys, values or [], batch_id, schema, added)
     return write

@@ -1,6 +1,6 @@
 """The upsert-by-key sink: replays replace, the latest batch wins, compaction changes nothing."""
 
-from demandcast.streaming.upserts import compact, read_latest, write_batch
+from demandcast.streaming.upserts import batch_writer, compact, read_latest, read_totals, write_batch
 from tests.compare import assert_same_rows
 
 SCHEMA = "k long, v double"
@@ -32,6 +32,17 @@ def test_compaction_keeps_the_resolved_table(spark, tmp_path):
     assert sorted(map(tuple, before.itertuples(index=False))) == [(1, 1.0), (2, 7.0)]
 
 
+def test_increments_add_up_across_replays_and_snapshots(spark, tmp_path):
+    table = str(tmp_path / "t")
+    write = batch_writer(table, ["k"], ["v"], 2, SCHEMA, added=True)
+    write(spark.createDataFrame([(1, 1.0), (2, 2.0)], SCHEMA), 0)
+    for _ in range(2):
+        write(spark.createDataFrame([(2, 5.0), (3, 3.0)], SCHEMA), 1)
+    write(spark.createDataFrame([(3, 4.0)], SCHEMA), 2)
+    got = sorted(tuple(r) for r in read_totals(spark, table, ["k"], ["v"], SCHEMA).collect())
+    assert got == [(1, 1.0), (2, 7.0), (3, 7.0)]
+
+
 def _land(spark, rows, folder):
     from demandcast.sources.transactions import POS_SCHEMA
 
@@ -61,6 +72,18 @@ def test_ewma_stream_revises_level_for_late_rows(spark, tmp_path):
     assert second == {1: 0.5 * (0.5 * 10.0 + 0.5 * 20.0) + 0.5 * 30.0, 2: 4.0}
 
 
+def test_ewma_stream_adds_up_a_week_over_restarts_without_state(spark, tmp_path):
+    from demandcast.streaming import jobs
+
+    base = str(tmp_path)
+    for part, quantity in (("a", 1.0), ("b", 2.0), ("c", 4.0)):
+        _land(spark, [_row(3, 1, 1, quantity, 1), _row(10, 1, 1, 1.0, 1)], f"{base}/in/{part}")
+        jobs.ewma_level_stream(spark, f"{base}/in", f"{base}/t", f"{base}/c", compact_every=2)
+    assert [tuple(r) for r in jobs.read_level_table(spark, f"{base}/t").collect()] == [(1, 1, 5.0)]
+    # Sums of all weeks in the memory of the executors would grow with the history.
+    assert not (tmp_path / "c" / "state").exists()
+
+
 def test_weekly_stream_restart_counts_each_file_once(spark, tmp_path):
     from demandcast.streaming import jobs
 
