@@ -9,7 +9,7 @@ from demandcast.functions.metrics import metric_columns
 from demandcast.operators import backtest, boosting, folds, models, recurrent, reports
 from demandcast.operators.joins import require_unique
 from demandcast.operators.weekly import WEEKLY_KEYS, merge_weekly
-from demandcast.plans.forecast import history
+from demandcast.plans.forecast import history, saved_quantities
 from demandcast.session import saved
 from demandcast.tables import read_table
 
@@ -121,7 +121,7 @@ def scores_of_table(weekly: DataFrame) -> DataFrame:
 
 def gradient_boosted_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees ranked beside the trailing mean and the EWMA on the same folds."""
-    weekly = saved(history(spark, data_dir), "weekly_sales")
+    weekly = saved_quantities(history(spark, data_dir))
     pairs = backtest.aligned(weekly).unionByName(boosting.aligned(weekly, folds.observed_weeks(weekly)))
     return backtest.leaderboard(backtest.scores(pairs))
 
@@ -131,6 +131,6 @@ def recurrent_net_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It learns once, from the weeks up to the first fold's origin, so never from a tested week.
     """
-    weekly = saved(history(spark, data_dir), "weekly_sales")
+    weekly = saved_quantities(history(spark, data_dir))
     known = backtest.fold_series(weekly).where("fold = 1").select(F.col("train").alias("xs"))
     return backtest.leaderboard(backtest.scores(backtest.aligned(weekly, (*models.DEFAULT_MODELS, recurrent.fit(known)))))

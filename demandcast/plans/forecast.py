@@ -27,6 +27,11 @@ def history(spark: SparkSession, data_dir: str, year: int = HISTORY_YEAR) -> Dat
     return weekly.weekly_sales(pos_transactions(spark, data_dir), year)
 
 
+def saved_quantities(weekly_table: DataFrame) -> DataFrame:
+    """The weekly table written for several uses, without the revenue, which no model reads."""
+    return saved(weekly_table.drop("faturamento"), "weekly_sales")
+
+
 def history_before_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales of the history year before the first forecast week, which starts in that year."""
     year, week, _ = calendar.horizon_weeks(n_weeks=1)[0]
@@ -132,12 +137,12 @@ def forecast_holdout_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gradient_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """January forecast of gradient-boosted trees, learned from all series before the forecast weeks."""
-    weekly_table = saved(history_before_horizon(spark, data_dir), "weekly_sales")
+    weekly_table = saved_quantities(history_before_horizon(spark, data_dir))
     return boosting.forecast(weekly_table, folds.observed_weeks(weekly_table), calendar.horizon_weeks(n_weeks=N_STEPS))
 
 
 def recurrent_net_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """January forecast of a recurrent network, learned from all series before the forecast weeks."""
-    weekly_table = saved(history_before_horizon(spark, data_dir), "weekly_sales")
+    weekly_table = saved_quantities(history_before_horizon(spark, data_dir))
     series = models.series_history(weekly_table).select(models.quantities(F.col("h")).alias("xs"))
     return models.forecast(weekly_table, recurrent.fit(series), N_STEPS)

@@ -17,7 +17,7 @@ from demandcast.operators import backtest, features, folds, models, validation
 from demandcast.operators.ingest import classify_feeds, kept_rows, quarantined_rows
 from demandcast.operators.weekly import weekly_sales
 from demandcast.plans.backtest import GRID_MODELS as CANDIDATES
-from demandcast.plans.forecast import forecast_ewma, history
+from demandcast.plans.forecast import forecast_ewma, history, saved_quantities
 from demandcast.session import saved, work_dir
 from demandcast.sources import publications
 from demandcast.sources.catalog import transaction_tables
@@ -106,7 +106,7 @@ def run_backtest(spark: SparkSession, input_dir: str, out_dir: str, horizon: int
     written report, so the backtest plan runs once.
     """
     # The backtest reads the weekly table twice: for the week axis and for the series.
-    weekly = saved(history_from_folder(spark, input_dir), "weekly_sales")
+    weekly = saved_quantities(history_from_folder(spark, input_dir))
     pairs = backtest.aligned(weekly, (models.naive(4), models.ewma_model(alpha)), horizon, n_folds,
                              min_train_weeks)
     folds_path, summary_path = f"{out_dir}/folds", f"{out_dir}/summary"
@@ -149,7 +149,7 @@ def run_champion_forecast(spark: SparkSession, input_dir: str, out_dir: str, n_w
     Series that no fold tested get the production model.  The table with the chosen ``model`` goes to
     ``out_dir/forecast``, the checked delivery text to ``out_dir/predictions``.
     """
-    weekly = saved(history_from_folder(spark, input_dir), "weekly_sales")
+    weekly = saved_quantities(history_from_folder(spark, input_dir))
     best = backtest.best_model_per_series(backtest.aligned(weekly, CANDIDATES), CANDIDATES)
     steps = len(calendar.horizon_weeks(n_weeks=n_weeks))
     forecast = models.forecast_by_choice(weekly, best, CANDIDATES, models.ewma_model(), steps)
@@ -244,7 +244,7 @@ def champion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_features_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags, means and gaps before every weekly row, written as the table from which models learn."""
-    weekly = saved(history(spark, data_dir), "weekly_sales")
+    weekly = saved_quantities(history(spark, data_dir))
     return saved(features.sales_features(weekly, folds.observed_weeks(weekly)).drop("idx"), "sales_features")
 
 

@@ -2,7 +2,7 @@
 
 from demandcast.operators import backtest
 from demandcast.plans import backtest as backtest_jobs
-from demandcast.plans import forecast, validation
+from demandcast.plans import forecast, jobs, validation
 
 
 def plan_of(df) -> str:
@@ -61,3 +61,14 @@ def test_bucketed_weekly_table_skips_the_series_shuffle(spark, sf0001, tmp_path)
     assert "Exchange" not in plan_of(levels)
     assert_same_rows(levels.toPandas(), models.level_ewma(forecast.history(spark, sf0001)).toPandas())
     spark.sql("DROP TABLE weekly_bucketed_test")
+
+
+def test_models_keep_no_revenue(spark, sf0001):
+    weekly = forecast.saved_quantities(forecast.history(spark, sf0001))
+    assert weekly.columns == ["pdv", "produto", "ano_iso", "semana_iso", "quantidade"]
+
+
+def test_delivery_checks_sort_no_lines(spark, tmp_path):
+    (tmp_path / "part.csv").write_text("semana;pdv;produto;quantidade\n1;1;1;1\n")
+    verdict = jobs.validate_delivery(spark, str(tmp_path))
+    assert verdict.first()["passed"] and "SortAggregate" not in plan_of(verdict)
