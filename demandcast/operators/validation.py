@@ -133,14 +133,16 @@ def delivery_verdicts(files: DataFrame, lines: DataFrame, expected: DataFrame, m
     repeated in another file is a duplicate.  A delivery without files, or with a file that could not
     be read to its end, fails the check ``file`` and counts no rows.  Files of no bytes count as absent.
     """
+    # The first line is the header if no line stands before the first header.
+    position = F.when(F.col("block_start") == 0, F.col("position"))
     per_file = lines.groupBy("file").agg(
-        F.min_by("line", F.when(F.col("block_start") == 0, F.col("position"))).alias("first"),
+        F.min(position).alias("first"), F.min(F.when(F.col("line") == F.lit(sep.join(HEADER_FIELDS)), position)).alias("header"),
         F.sum("n_bytes").alias("n_bytes"))
     # A byte order mark at the start of a file belongs to no line.
     whole = F.coalesce(F.col("ended"), F.col("n_bytes") >= F.col("length") - BYTE_ORDER_MARK, F.lit(False))
     heads = files.join(per_file, "file", "left").groupBy(F.col("delivery").alias("submission_id")).agg(
         F.bool_and(whole).alias("readable"), F.count(F.lit(1)).alias("n_files"),
-        F.bool_and(F.coalesce(F.col("first") == F.lit(sep.join(HEADER_FIELDS)), F.lit(False))).alias("header_ok"))
+        F.bool_and(F.coalesce(F.col("first") == F.col("header"), F.lit(False))).alias("header_ok"))
     texts = lines.select(F.col("delivery").alias("submission_id"), F.lit(1).alias("line_no"), "line")
     counts = line_counts(parse_lines(texts, max_weeks, sep), sep).drop("header_ok")
     # A right header is no data line: as one, it would count once as text that is no integer.
