@@ -95,6 +95,20 @@ def test_boosted_trees_forecast_every_series_and_step(spark):
     assert all(abs(r.quantidade - r.pdv) <= 0.35 * r.pdv + 1 for r in found)
 
 
+def test_boosted_trees_compute_their_inputs_once(spark):
+    weekly = spark.createDataFrame([(s, 1, 2022, w, float(s), 0.0) for s in range(1, 11) for w in range(1, 12)], WEEKLY)
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    rows = features.sales_features(weekly, folds.observed_weeks(weekly)).where("n_before > 0")
+    boosting.fit(rows.withColumn("naive4", counted("naive4")), trees=2, depth=2)
+    assert computed.value == 100
+
+
 def test_holdout_models_do_not_see_the_scored_weeks(spark, sf0001):
     year, week = 2022, 52
     seen = forecast.history_before_horizon(spark, sf0001)
