@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,22 +28,38 @@ RATE = 0.03
 SEED = 7
 #: Below this share of a series' mean an error counts as its square, so that the gradient is smooth.
 SMOOTH = 0.1
+#: Series whose examples are made together, and examples whose states fit a processor's cache together.
+SERIES_AT_ONCE = 1_000
+ROWS_AT_ONCE = 2_500
 
 
-def window(values: Column) -> Column:
-    """``struct(x, mean)``: the last weeks of an array as distances from their mean, with zeros before short ones."""
-    n = F.least(F.size(values), F.lit(STEPS))
-    last = F.slice(values, -F.greatest(n, F.lit(1)), n)
-    mean = F.greatest(F.aggregate(last, F.lit(0.0), lambda total, q: total + F.abs(q)) / F.greatest(n, F.lit(1)), F.lit(1.0))
-    return F.struct(F.concat(F.array_repeat(F.lit(0.0), STEPS - n), F.transform(last, lambda q: q / mean - 1)).alias("x"), mean.alias("mean"))
+def earlier_weeks(values: np.ndarray, first: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place ``at`` the weeks just before it as distances from their mean, with zeros before short ones, and that mean.
+
+    ``values`` holds the quantities of many series one after another; ``first`` is where a place's series begins.
+    """
+    places = at[:, None] - np.arange(STEPS, 0, -1)
+    known = places >= first[:, None]
+    last = np.where(known, np.append(values, 0.0)[np.maximum(places, 0)], 0.0)
+    mean = np.maximum(np.abs(last).sum(axis=1) / np.maximum(known.sum(axis=1), 1), 1.0)
+    return np.where(known, last / mean[:, None] - 1, 0.0), mean
 
 
 def examples(series: DataFrame) -> DataFrame:
     """``(x, mean, y)`` for every week of the arrays ``xs`` that has an earlier one; ``y`` is its distance from the mean."""
-    weeks = series.where(F.size("xs") > 1).select("xs", F.explode(F.sequence(F.lit(1), F.size("xs") - 1)).alias("at"))
-    before = F.slice("xs", F.greatest(F.col("at") - STEPS, F.lit(0)) + 1, F.least("at", F.lit(STEPS)))
-    known = weeks.select(before.alias("before"), F.get("xs", F.col("at")).alias("q")).select(window(F.col("before")).alias("w"), "q")
-    return known.select("w.x", "w.mean", (F.col("q") / F.col("w.mean") - 1).alias("y"))
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), SERIES_AT_ONCE):
+                xs = batch.column("xs").slice(start, SERIES_AT_ONCE)
+                ends, values = xs.offsets.to_numpy(), xs.values.to_numpy(zero_copy_only=False)
+                first, at = np.repeat(ends[:-1], np.diff(ends)), np.arange(ends[0], ends[-1])
+                first, at = first[at > first], at[at > first]
+                x, mean = earlier_weeks(values, first, at)
+                weeks = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * STEPS, x.astype(np.float32).ravel())
+                yield pa.RecordBatch.from_pydict({"x": weeks, "mean": mean.astype(np.float32),
+                                                  "y": (values[at] / mean - 1).astype(np.float32)})
+
+    return series.where(F.size("xs") > 1).select("xs").mapInArrow(per_task, "x array<float>, mean float, y float")
 
 
 def layers(weights: np.ndarray) -> list[np.ndarray]:
@@ -58,31 +73,32 @@ N_WEIGHTS = HIDDEN * (HIDDEN + 3) + 1
 
 
 def states(weights: np.ndarray, x: np.ndarray) -> list[np.ndarray]:
-    """The network's state before the first week and after each."""
+    """The network's state before the first week and after each, with one column for each row of ``x``."""
     enter, again, offset, _, _ = layers(weights)
-    out = [np.zeros((len(x), HIDDEN))]
+    out = [np.zeros((HIDDEN, len(x)), x.dtype)]
     for week in x.T:
-        out.append(np.tanh(week[:, None] * enter + out[-1] @ again + offset))
+        out.append(np.tanh(again.T @ out[-1] + enter[:, None] * week + offset[:, None]))
     return out
 
 
 def gradient(weights: np.ndarray, x: np.ndarray, y: np.ndarray, size: np.ndarray) -> tuple[float, np.ndarray]:
     """The error summed over the rows, each weighted by its ``size``, and its gradient."""
+    weights = weights.astype(x.dtype)
     _, again, _, leave, end = layers(weights)
     passed, slope = states(weights, x), np.zeros(N_WEIGHTS)
     to_enter, to_again, to_offset, to_leave, to_end = layers(slope)
-    error = passed[-1] @ leave + end - y
+    error = leave @ passed[-1] + end - y
     distance = np.sqrt(error**2 + SMOOTH**2)
     pull = size * error / distance
-    to_leave += pull @ passed[-1]
+    to_leave += passed[-1] @ pull
     to_end += pull.sum()
-    back = pull[:, None] * leave
+    back = leave[:, None] * pull
     for t in range(x.shape[1], 0, -1):
-        back = back * (1 - passed[t] ** 2)
-        to_enter += x[:, t - 1] @ back
-        to_again += passed[t - 1].T @ back
-        to_offset += back.sum(axis=0)
-        back = back @ again.T
+        back *= 1 - passed[t] ** 2
+        to_enter += back @ x[:, t - 1]
+        to_again += passed[t - 1] @ back.T
+        to_offset += back.sum(axis=1)
+        back = again @ back
     return float(size @ distance), slope
 
 
@@ -93,7 +109,9 @@ def summed_gradient(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
         for batch in batches:
             y, size = (batch.column(c).to_numpy() for c in ("y", "mean"))
             x = batch.column("x").flatten().to_numpy().reshape(-1, STEPS)
-            total += np.append(gradient(weights, x, y, size)[1], size.sum())
+            for start in range(0, len(y), ROWS_AT_ONCE):
+                rows = slice(start, start + ROWS_AT_ONCE)
+                total += np.append(gradient(weights, np.asfortranarray(x[rows]), y[rows], size[rows])[1], size[rows].sum(dtype=float))
         yield pa.RecordBatch.from_pydict({"at": np.arange(len(total), dtype=np.int32), "value": total})
 
     out = np.zeros(N_WEIGHTS + 1)
@@ -113,13 +131,15 @@ class RecurrentNet:
         """The level after a week-ordered array of quantities."""
         weights = np.array(self.weights)
 
-        @F.pandas_udf("double")
-        def distance(x: pd.Series) -> pd.Series:
+        @F.arrow_udf("double")
+        def level(last: pa.Array) -> pa.Array:
             *_, leave, end = layers(weights)
-            return pd.Series(states(weights, np.stack(x.to_list()))[-1] @ leave + end)
+            ends = last.offsets.to_numpy()
+            x, mean = earlier_weeks(last.values.to_numpy(zero_copy_only=False), ends[:-1], ends[1:])
+            return pa.array(mean * (1 + leave @ states(weights, x)[-1] + end))
 
-        known = window(values)
-        return known["mean"] * (1 + distance(known["x"]))
+        n = F.least(F.size(values), F.lit(STEPS))
+        return level(F.slice(values, -F.greatest(n, F.lit(1)), n))
 
 
 def fit(series: DataFrame, passes: int = PASSES) -> RecurrentNet:

@@ -29,6 +29,14 @@ def test_examples_and_sums_do_not_depend_on_the_tasks(spark):
     assert np.allclose(one, many) and one[-1] == pytest.approx(sum(f[0] for f in found))
 
 
+def test_examples_of_many_series_take_four_bytes_a_number(spark):
+    n = recurrent.SERIES_AT_ONCE + 5
+    series = spark.createDataFrame([([float(k), 3.0 * k],) for k in range(1, n + 1)], "xs array<double>").coalesce(1)
+    rows = recurrent.examples(series)
+    assert rows.dtypes == [("x", "array<float>"), ("mean", "float"), ("y", "float")]
+    assert sorted((r.mean, r.y) for r in rows.collect()) == [(float(k), 2.0) for k in range(1, n + 1)]
+
+
 def test_it_learns_what_means_cannot(spark):
     # Made-up series that sell 10 and 30 in turn: the next week is what the last one was not.
     series = spark.createDataFrame([([10.0 * k, 30.0 * k] * 8 + [10.0 * k] * (k % 2),) for k in range(1, 9)], "xs array<double>")
