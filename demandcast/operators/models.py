@@ -114,12 +114,21 @@ def quantities(history: Column) -> Column:
     return F.transform(history, lambda e: e["q"])
 
 
+def series_quantities(weekly: DataFrame) -> DataFrame:
+    """``(pdv, produto, xs)``: the week-ordered quantities of every series."""
+    return series_history(weekly).select(*SERIES_KEYS, quantities(F.col("h")).alias("xs"))
+
+
 def levels(weekly: DataFrame, model: Model) -> DataFrame:
     """``(pdv, produto, q_hat)``: the model's level for every series with a weekly row."""
     # The quantity array is its own column, so it is built once per series however
     # often the level expression refers to it.
-    values = series_history(weekly).select(*SERIES_KEYS, quantities(F.col("h")).alias("xs"))
-    return values.select(*SERIES_KEYS, model.level(F.col("xs")).alias("q_hat"))
+    return series_levels(series_quantities(weekly), model)
+
+
+def series_levels(series: DataFrame, model: Model) -> DataFrame:
+    """The same from the table of ``series_quantities``."""
+    return series.select(*SERIES_KEYS, model.level(F.col("xs")).alias("q_hat"))
 
 
 def level_ewma(weekly: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:

@@ -143,6 +143,5 @@ def gradient_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recurrent_net_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """January forecast of a recurrent network, learned from all series before the forecast weeks."""
-    weekly_table = saved_quantities(history_before_horizon(spark, data_dir))
-    series = models.series_history(weekly_table).select(models.quantities(F.col("h")).alias("xs"))
-    return models.forecast(weekly_table, recurrent.fit(series), N_STEPS)
+    series = saved(models.series_quantities(history_before_horizon(spark, data_dir)), "series_quantities")
+    return models.flat_forecast(models.series_levels(series, recurrent.fit(series)), N_STEPS)

@@ -1,6 +1,6 @@
 """Plan shapes: filters reach the scan, only used columns are read, no Python in the hot path."""
 
-from demandcast.operators import backtest
+from demandcast.operators import backtest, recurrent
 from demandcast.plans import backtest as backtest_jobs
 from demandcast.plans import forecast, jobs, validation
 
@@ -72,3 +72,8 @@ def test_delivery_checks_sort_no_lines(spark, tmp_path):
     (tmp_path / "part.csv").write_text("semana;pdv;produto;quantidade\n1;1;1;1\n")
     verdict = jobs.validate_delivery(spark, str(tmp_path))
     assert verdict.first()["passed"] and "SortAggregate" not in plan_of(verdict)
+
+
+def test_recurrent_forecast_gathers_the_series_once(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(recurrent, "fit", lambda series: recurrent.RecurrentNet((0.0,) * recurrent.N_WEIGHTS))
+    assert "Exchange" not in plan_of(forecast.recurrent_net_forecast(spark, sf0001))
