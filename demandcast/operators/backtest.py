@@ -34,13 +34,15 @@ TIE = 1e-9
 
 
 def fold_series(weekly: DataFrame, horizon: int = HORIZON, n_folds: int = N_FOLDS,
-                min_train_weeks: int = MIN_TRAIN_WEEKS, iso_years: Sequence[int] | None = None) -> DataFrame:
+                min_train_weeks: int = MIN_TRAIN_WEEKS, iso_years: Sequence[int] | None = None,
+                axis: DataFrame | None = None) -> DataFrame:
     """One row per (fold, series) with ``train`` (week-ordered quantities) and ``test`` (structs).
 
     Columns: ``fold, origin_idx, n_test_weeks, pdv, produto, train, test``; ``test``
-    items carry ``idx, ano_iso, semana_iso, q``.
+    items carry ``idx, ano_iso, semana_iso, q``.  ``axis`` is the table of ``observed_weeks``, if the
+    caller has it.
     """
-    axis = observed_weeks(weekly, iso_years)
+    axis = observed_weeks(weekly, iso_years) if axis is None else axis
     folds = fold_array(axis, horizon, n_folds, min_train_weeks)
     # The axis has one row per ISO week, so broadcasting it is bounded by the calendar.
     indexed = weekly.join(F.broadcast(axis), WEEK_KEYS)
@@ -67,10 +69,10 @@ def _model_forecasts(models: Sequence[Model]) -> Column:
 
 
 def aligned(weekly: DataFrame, models: Sequence[Model] = DEFAULT_MODELS, horizon: int = HORIZON,
-            n_folds: int = N_FOLDS, min_train_weeks: int = MIN_TRAIN_WEEKS) -> DataFrame:
+            n_folds: int = N_FOLDS, min_train_weeks: int = MIN_TRAIN_WEEKS, axis: DataFrame | None = None) -> DataFrame:
     """``(fold, model, semana, pdv, produto, y, yhat)``: every actual of every fold's test window
     paired with each model's forecast from that fold's training rows."""
-    fs = fold_series(weekly, horizon, n_folds, min_train_weeks).where(F.size("test") > 0)
+    fs = fold_series(weekly, horizon, n_folds, min_train_weeks, axis=axis).where(F.size("test") > 0)
     with_models = fs.select("fold", "origin_idx", *SERIES_KEYS, "test",
                             F.explode(_model_forecasts(models)).alias("m"))
     pairs = with_models.select("fold", "origin_idx", *SERIES_KEYS, "m",

@@ -32,6 +32,17 @@ def saved_quantities(weekly_table: DataFrame) -> DataFrame:
     return saved(weekly_table.drop("faturamento"), "weekly_sales")
 
 
+def by_series(weekly_table: DataFrame) -> DataFrame:
+    """The weekly table dealt out by series, for several uses that then share one shuffle.
+
+    Adaptive execution merges shuffle partitions by their compressed size, but gathered series take
+    many times that in memory.  A shuffle with a given number of partitions is left as it is.
+    """
+    # No key of a weekly table is null.  Said here, all uses read it with the same filters.
+    rows = weekly_table.where(" AND ".join(f"{key} IS NOT NULL" for key in weekly.WEEKLY_KEYS))
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *weekly.SERIES_KEYS)
+
+
 def history_before_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales of the history year before the first forecast week, which starts in that year."""
     year, week, _ = calendar.horizon_weeks(n_weeks=1)[0]

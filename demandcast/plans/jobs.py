@@ -17,7 +17,7 @@ from demandcast.operators import backtest, features, folds, models, validation
 from demandcast.operators.ingest import classify_feeds, kept_rows, quarantined_rows
 from demandcast.operators.weekly import weekly_sales
 from demandcast.plans.backtest import GRID_MODELS as CANDIDATES
-from demandcast.plans.forecast import forecast_ewma, history, saved_quantities
+from demandcast.plans.forecast import by_series, forecast_ewma, history, saved_quantities
 from demandcast.session import saved, work_dir
 from demandcast.sources import publications
 from demandcast.sources.catalog import transaction_tables
@@ -53,9 +53,10 @@ def validate_delivery(spark: SparkSession, path: str, max_weeks: int = validatio
 
     A missing, empty or unreadable delivery fails the check ``file``.
     """
-    files, lines = [frame.withColumn("delivery", F.lit(path)) for frame in delivery_text(spark, path)]
-    expected = spark.createDataFrame([(path,)], "delivery string")
-    return validation.delivery_verdicts(files, lines, expected, max_weeks, sep)
+    # The check keeps the delivery's name with each forecast key, so the long path is put in afterwards.
+    files, lines = [frame.withColumn("delivery", F.lit("")) for frame in delivery_text(spark, path)]
+    expected = spark.createDataFrame([("",)], "delivery string")
+    return validation.delivery_verdicts(files, lines, expected, max_weeks, sep).withColumn("delivery", F.lit(path))
 
 
 def validate_deliveries(spark: SparkSession, folder: str, expected: DataFrame, max_weeks: int = validation.MAX_WEEKS,
@@ -150,9 +151,11 @@ def run_champion_forecast(spark: SparkSession, input_dir: str, out_dir: str, n_w
     ``out_dir/forecast``, the checked delivery text to ``out_dir/predictions``.
     """
     weekly = saved_quantities(history_from_folder(spark, input_dir))
-    best = backtest.best_model_per_series(backtest.aligned(weekly, CANDIDATES), CANDIDATES)
+    series = by_series(weekly)
+    pairs = backtest.aligned(series, CANDIDATES, axis=folds.observed_weeks(weekly))
+    best = backtest.best_model_per_series(pairs, CANDIDATES)
     steps = len(calendar.horizon_weeks(n_weeks=n_weeks))
-    forecast = models.forecast_by_choice(weekly, best, CANDIDATES, models.ewma_model(), steps)
+    forecast = models.forecast_by_choice(series, best, CANDIDATES, models.ewma_model(), steps)
     table = f"{out_dir}/forecast"
     check_replaceable(spark, table)
     forecast.write.mode("overwrite").parquet(table)

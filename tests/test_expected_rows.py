@@ -142,3 +142,12 @@ def test_streams_without_a_matching_row_give_empty_tables(spark, tmp_path):
     assert streams.read_weekly_table(spark, f"{base}/t").count() == 0
     streams.ewma_level_stream(spark, f"{base}/in", f"{base}/t2", f"{base}/c2")
     assert streams.read_level_table(spark, f"{base}/t2").count() == 0
+
+
+def test_champion_forecast_of_rows_with_nulls_and_copies(spark, tmp_path):
+    """Transactions made up for the test: without a key they count nowhere, copies add up, a missing quantity is 0."""
+    day, loaded = dt.date(2022, 3, 1), dt.datetime(2022, 3, 2)
+    rows = [sale(day, 1, 1, 3.0, loaded)] * 2 + [sale(day, 1, 2, None, loaded), sale(day, None, 1, 9.0, loaded), sale(day, 1, None, 9.0, loaded), sale(None, 1, 3, 9.0, loaded)]
+    spark.createDataFrame(rows, POS_SCHEMA).write.parquet(f"{tmp_path}/pos_transactions.parquet")
+    found = jobs.champion_forecast(spark, str(tmp_path)).where("semana = 4")
+    assert sorted(map(tuple, found.collect())) == [(4, 1, 1, 6, "ewma_a0.5"), (4, 1, 2, 0, "ewma_a0.5")]

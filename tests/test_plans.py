@@ -1,6 +1,6 @@
 """Plan shapes: filters reach the scan, only used columns are read, no Python in the hot path."""
 
-from demandcast.operators import backtest, recurrent
+from demandcast.operators import backtest, models, recurrent
 from demandcast.plans import backtest as backtest_jobs
 from demandcast.plans import forecast, jobs, validation
 
@@ -52,7 +52,7 @@ def test_sample_limits_each_submission_before_the_shuffle(spark, sf0001):
 
 
 def test_bucketed_weekly_table_skips_the_series_shuffle(spark, sf0001, tmp_path):
-    from demandcast.operators import models, weekly
+    from demandcast.operators import weekly
     from tests.compare import assert_same_rows
 
     table = weekly.save_bucketed(forecast.history(spark, sf0001), "weekly_bucketed_test",
@@ -77,3 +77,23 @@ def test_delivery_checks_sort_no_lines(spark, tmp_path):
 def test_recurrent_forecast_gathers_the_series_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(recurrent, "fit", lambda series: recurrent.RecurrentNet((0.0,) * recurrent.N_WEIGHTS))
     assert "Exchange" not in plan_of(forecast.recurrent_net_forecast(spark, sf0001))
+
+
+def test_champions_are_chosen_and_forecast_from_one_shuffle_of_the_series(spark, sf0001, monkeypatch):
+    frames, real = [], models.forecast_by_choice
+    monkeypatch.setattr(models, "forecast_by_choice", lambda *args: frames.append(real(*args)) or frames[-1])
+    written = jobs.champion_forecast(spark, sf0001)
+    assert frames[0].exceptAll(written).count() == 0 and len(frames[0].collect()) == written.count()
+    plan = plan_of(frames[0])
+    # Merged partitions could hold more gathered series than a task has memory for.
+    assert "ReusedExchange" in plan and "REPARTITION_BY_NUM" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning(pdv" in line and "ENSURE_REQUIREMENTS" in line]
+
+
+def test_delivery_checks_keep_no_path_with_each_key(spark, tmp_path):
+    (tmp_path / "part.csv").write_text("semana;pdv;produto;quantidade\n1;1;1;1\n1;1;1;2\n")
+    verdict = jobs.validate_delivery(spark, str(tmp_path))
+    assert tuple(verdict.first()) == (str(tmp_path), False, ["duplicate_keys"], 2)
+    keys = [line for line in plan_of(verdict).splitlines() if line.startswith("Keys") and "semana" in line]
+    assert keys and not any(str(tmp_path) in line for line in keys)
+    assert tuple(jobs.validate_delivery(spark, f"{tmp_path}/none").first()) == (f"{tmp_path}/none", False, ["file"], 0)
