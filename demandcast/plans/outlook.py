seasonal_forecast_run: keep the series in partitions that are not merged

Symptom: seasonal_forecast_run spilled 847 MB to disk over 288 MB of transactions (30 million rows, 6 cores, 2 GB of heap).
Evidence: 310 MB of it came from the series means and from joining them to the weekly sales, in 7 merged partitions; the rest is the weekly sum and the delivery check.
Fix: The means and the join read the weekly table dealt out by series, in partitions that adaptive execution leaves as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1456 -> 917 s, shuffle 4.83 -> 4.32 GB, spill 0.55 -> 0.00 GB, read 7.28 -> 7.12 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 940 -> 470 MB; at 6 GB of input CPU 7357 -> 4578 s, shuffle 28.20 -> 25.26 GB, spill 12.00 -> 0.00 GB, read 44.52 -> 43.33 GB, longest task 60 -> 24 s, peak JVM execution memory of a task 876 -> 470 MB; with hot keys, at 1 GB of input CPU 1063 -> 800 s, shuffle 3.55 -> 3.22 GB, spill 0.51 -> 0.00 GB, read 5.55 -> 5.43 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 876 -> 470 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandcast.functions import calendar
 from demandcast.operators import backtest, cold_start, hierarchy, models, ranges, reports, seasonal
 from demandcast.operators.history import sales_history
-from demandcast.plans.forecast import N_STEPS, history, saved_quantities
+from demandcast.plans.forecast import N_STEPS, by_series, history, saved_quantities
 from demandcast.plans.jobs import history_from_folder, require_valid
 from demandcast.session import saved, work_dir
 from demandcast.sources.delimited import write_forecast_csv
@@ -45,7 +45,7 @@ def coherent_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The January forecast from each series' mean and the yearly curve of its category, delivered as text."""
-    weekly = saved_quantities(history_from_folder(spark, data_dir))
+    weekly = by_series(saved_quantities(history_from_folder(spark, data_dir)))
     categories = reports.product_categories(read_table(spark, data_dir, "product_dim"))
     rows = saved(seasonal.forecast(weekly, categories, calendar.horizon_weeks(n_weeks=N_STEPS)), "seasonal_forecast")
     deliver(spark, rows, "seasonal_forecast_run")

@@ -2,7 +2,7 @@
 
 from demandcast.operators import backtest, models, recurrent
 from demandcast.plans import backtest as backtest_jobs
-from demandcast.plans import forecast, jobs, validation
+from demandcast.plans import forecast, jobs, outlook, validation
 
 
 def plan_of(df) -> str:
@@ -97,3 +97,12 @@ def test_delivery_checks_keep_no_path_with_each_key(spark, tmp_path):
     keys = [line for line in plan_of(verdict).splitlines() if line.startswith("Keys") and "semana" in line]
     assert keys and not any(str(tmp_path) in line for line in keys)
     assert tuple(jobs.validate_delivery(spark, f"{tmp_path}/none").first()) == (f"{tmp_path}/none", False, ["file"], 0)
+
+
+def test_seasonal_forecast_merges_no_partitions_of_series(spark, sf0001, monkeypatch):
+    plans, saved = [], outlook.saved
+    monkeypatch.setattr(outlook, "saved", lambda frame, job: plans.append(plan_of(frame)) or saved(frame, job))
+    outlook.seasonal_forecast_run(spark, sf0001)
+    series = [line for line in plans[-1].splitlines() if "hashpartitioning(pdv" in line]
+    # The means and the sales that they are joined to use the same division.
+    assert series and all("REPARTITION_BY_NUM" in line for line in series)
