@@ -32,9 +32,12 @@ def series_silences(transactions: DataFrame, days: int = SILENT_DAYS) -> DataFra
     return series.select(*SERIES_KEYS, "latest", silent.alias("silences"))
 
 
-def due_alerts(silences: DataFrame, days: int = SILENT_DAYS) -> DataFrame:
-    """``(pdv, produto, last_sale, alert_date, resumed_on)``: the alerts due by the latest date of any series."""
-    today = silences.agg(F.max("latest")).scalar()
+def due_alerts(silences: DataFrame, days: int = SILENT_DAYS, dates: DataFrame | None = None) -> DataFrame:
+    """``(pdv, produto, last_sale, alert_date, resumed_on)``: the alerts due by the latest date of any series.
+
+    ``dates`` is a table with the same greatest ``latest`` that is cheaper to read, if there is one.
+    """
+    today = (silences if dates is None else dates).agg(F.max("latest")).scalar()
     alert = F.date_add("s.last_sale", days)
     return silences.where("pdv IS NOT NULL AND produto IS NOT NULL").select(*SERIES_KEYS, F.explode("silences").alias("s")) \
         .where(alert <= today).select(*SERIES_KEYS, "s.last_sale", alert.alias("alert_date"), "s.resumed_on")

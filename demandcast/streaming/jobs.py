@@ -23,7 +23,7 @@ from demandcast.operators.models import level_ewma
 from demandcast.operators.silences import SILENCE_SCHEMA, SILENCE_VALUES, SILENT_DAYS, due_alerts, series_silences
 from demandcast.operators.weekly import WEEKLY_COLUMNS, WEEKLY_KEYS, merge_weekly, weekly_sales
 from demandcast.sources.transactions import POS_SCHEMA, TEXT_FEED_SCHEMA, select_transactions
-from demandcast.streaming.upserts import BATCH, batch_writer, read_changes, read_latest, read_totals
+from demandcast.streaming.upserts import BATCH, batch_writer, read_changes, read_latest, read_stored, read_totals
 
 WEEKLY_LOADS_SCHEMA = ("load_id bigint, pdv bigint, produto bigint, ano_iso int, semana_iso int, "
                        "quantidade double, faturamento double, loaded_at timestamp_ntz")
@@ -148,7 +148,9 @@ def read_silence_alerts(spark: SparkSession, table_path: str, days: int = SILENT
     in the stream.  New alerts since an earlier look are those with a later ``alert_date``, and those
     that late rows moved.
     """
-    return due_alerts(read_latest(spark, table_path, LEVEL_KEYS, SILENCE_VALUES, SILENCE_SCHEMA), days)
+    # The latest date of a series never goes back, so the stored rows have the same greatest date as the current table.
+    stored = read_stored(spark, table_path, SILENCE_SCHEMA)
+    return due_alerts(read_latest(spark, table_path, LEVEL_KEYS, SILENCE_VALUES, SILENCE_SCHEMA), days, stored)
 
 
 def transactions_stream_ingest(spark: SparkSession, pos_source: str, text_source: str, table_path: str,

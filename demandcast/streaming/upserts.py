@@ -37,9 +37,8 @@ def read_changes(spark: SparkSession, table_path: str, schema: str | None = None
     return reader.parquet(f"{table_path}/changes")
 
 
-def _resolved(spark: SparkSession, table_path: str, keys: Sequence[str], values: Sequence[str],
-              schema: str | None = None, added: bool = False) -> DataFrame:
-    """Per key, the latest ``values`` (with ``added`` their sums) and the last batch that wrote some."""
+def read_stored(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame:
+    """The newest snapshot and the batches after it, which make up the current table; a key can have several rows."""
     changes = read_changes(spark, table_path, schema)
     try:
         snapshots = spark.read.parquet(f"{table_path}/snapshots")
@@ -48,6 +47,13 @@ def _resolved(spark: SparkSession, table_path: str, keys: Sequence[str], values:
         changes = changes.where(F.col(BATCH) > newest).unionByName(snapshot)
     except AnalysisException:
         pass
+    return changes
+
+
+def _resolved(spark: SparkSession, table_path: str, keys: Sequence[str], values: Sequence[str],
+              schema: str | None = None, added: bool = False) -> DataFrame:
+    """Per key, the latest ``values`` (with ``added`` their sums) and the last batch that wrote some."""
+    changes = read_stored(spark, table_path, schema)
     if added:
         return changes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values], F.max(BATCH).alias(BATCH))
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("v"))

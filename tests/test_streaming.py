@@ -122,3 +122,19 @@ def test_late_rows_move_the_alerts_of_silent_series(spark, tmp_path):
     assert alerts() == [(1, 1, moved, moved + late, None), (1, 2, day + late, end, None)]
     _land(spark, [sale(end, 1)], f"{base}/in/c")
     assert alerts() == [(1, 1, moved, moved + late, end), (1, 2, day + late, end, None)]
+
+
+def test_silence_alerts_resolve_the_table_once(spark, tmp_path):
+    import datetime as dt
+
+    from demandcast.streaming import jobs
+    from tests.test_plans import plan_of
+
+    base, day = str(tmp_path), dt.date(2022, 1, 3)
+    # Transactions made up for the test: an undated one, one without a product, and a copy.
+    _land(spark, [_row(3, 1, 1, 1.0, 1)] * 2 + [(None, *_row(3, 1, 1, 1.0, 1)[1:]), _row(31, 1, None, 1.0, 1)], f"{base}/in/a")
+    jobs.silent_series_stream(spark, f"{base}/in", f"{base}/t", f"{base}/c")
+    alerts = jobs.read_silence_alerts(spark, f"{base}/t")
+    # The current date comes from the stored rows, not from a second resolved table.
+    assert plan_of(alerts).count("hashpartitioning(pdv") == 1
+    assert [tuple(r) for r in alerts.collect()] == [(1, 1, day, day + dt.timedelta(days=28), None)]
